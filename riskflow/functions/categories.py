@@ -34,13 +34,14 @@ def canonical_category(c: Column) -> Column:
 
     The cleaned value is looked up among the aliases; failing that, the first
     alias in list order that contains the value or is contained in it decides.
-    Pass an already cleaned column (see ``clean_category_text``) with
-    ``cleaned=True`` semantics by calling ``canonical_from_clean``.
+    For large inputs, project ``clean_category_text`` as a column first and
+    pass that column to ``canonical_from_clean``, so the cleaning runs once.
     """
     return canonical_from_clean(clean_category_text(c))
 
 
 def canonical_from_clean(cleaned: Column) -> Column:
+    """Canonical category of an already cleaned value."""
     return F.coalesce(_exact(cleaned), _overlap(cleaned))
 
 

@@ -39,10 +39,10 @@ def standardize_records(raw: DataFrame) -> DataFrame:
     reason and the typed output reuse it instead of re-running the regular
     expressions.
     """
-    cleaned = raw.select(
+    cleaned = raw.withColumn("_category_text", clean_category_text(F.col("category"))).select(
         "*",
         standardize_company(F.col("company_name")).alias("_company"),
-        canonical_from_clean(clean_category_text(F.col("category"))).alias("_category"),
+        canonical_from_clean(F.col("_category_text")).alias("_category"),
         coerce_severity(F.col("severity")).alias("_severity"),
         coerce_confidence(F.col("confidence")).alias("_confidence"),
         standardize_timestamp(F.col("published_at")).alias("_published"),
@@ -60,7 +60,7 @@ def standardize_records(raw: DataFrame) -> DataFrame:
         .when(F.col("published_at").isNull() | (F.col("published_at") == ""), F.lit(R.MSG_DATE_MISSING))
         .when(F.col("_published").isNull(), _quoted(R.MSG_DATE_UNSUPPORTED, "published_at"))
     )
-    return cleaned.withColumn("rejection_reason", reason)
+    return cleaned.withColumn("rejection_reason", reason).drop("_category_text")
 
 
 def valid_records(standardized: DataFrame, extra=("run_requested_at",)) -> DataFrame:

@@ -18,29 +18,38 @@ from riskflow.operators.profiles import build_profiles
 from riskflow.operators.quality import rejected_records, standardize_records, valid_records
 from riskflow.operators.scoring import as_of_date, score_events
 from riskflow.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from riskflow.session import land
+from riskflow.session import input_fingerprint, land, land_once
 from riskflow.sources.collect import collect_records
-from riskflow.sources.tables import InputTables, load_tables
+from riskflow.sources.tables import TABLE_NAMES, InputTables, load_tables
 
 
 class IngestJob:
     """All runs of the input tables ingested together as one batch."""
 
     def __init__(self, spark: SparkSession, tables: InputTables, as_of: str = DEFAULT_AS_OF,
-                 rules: Rules = DEFAULT_RULES):
+                 rules: Rules = DEFAULT_RULES, fingerprint: str | None = None):
         self.spark = spark
         self.tables = tables
         self.as_of: Column = as_of_date(as_of)
         self.rules = rules
+        # Identity of the input files; when known, landed stages are reused
+        # across jobs over the same inputs instead of being recomputed.
+        self.fingerprint = fingerprint
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, **kw) -> "IngestJob":
-        return cls(spark, load_tables(spark, root), **kw)
+        paths = [f"{root.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
+        return cls(spark, load_tables(spark, root), fingerprint=input_fingerprint(spark, paths), **kw)
+
+    def _land(self, build, name: str) -> DataFrame:
+        if self.fingerprint is None:
+            return land(build(), name)
+        return land_once(build, self.spark, name, self.fingerprint)
 
     @cached_property
     def raw(self) -> DataFrame:
         """Every collected raw record (landed)."""
-        return land(collect_records(self.tables), "raw_records")
+        return self._land(lambda: collect_records(self.tables), "raw_records")
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -57,7 +66,7 @@ class IngestJob:
     @cached_property
     def kept(self) -> DataFrame:
         """The deduplicated clean events (landed)."""
-        return land(deduplicate(self.valid), "clean_events")
+        return self._land(lambda: deduplicate(self.valid), "clean_events")
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PACKAGE_DIR = Path(__file__).resolve().parent
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -36,3 +40,61 @@ def land(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def _code_version() -> str:
+    h = hashlib.sha256()
+    for p in sorted(_PACKAGE_DIR.rglob("*.py")):
+        h.update(p.relative_to(_PACKAGE_DIR).as_posix().encode())
+        h.update(p.read_bytes())
+    return h.hexdigest()[:16]
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], *params: str) -> str:
+    """Identity of a set of input files (names, sizes, modification times),
+    the engine's code and any parameters, used to reuse landed stages."""
+    h = hashlib.sha256(_code_version().encode())
+    for p in sorted(paths):
+        hpath, fs = _hadoop_path(spark, p)
+        h.update(p.encode())
+        if not fs.exists(hpath):
+            h.update(b"missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        stats = []
+        while files.hasNext():
+            st = files.next()
+            stats.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        for line in sorted(stats):
+            h.update(line.encode())
+    for x in params:
+        h.update(x.encode())
+    return h.hexdigest()[:24]
+
+
+def land_once(df_builder, spark: SparkSession, name: str, fingerprint: str) -> DataFrame:
+    """Land the DataFrame built by ``df_builder()`` once per fingerprint.
+
+    The table is written to ``<work>/riskflow/<name>-<fingerprint>``; when a
+    finished copy (with Spark's _SUCCESS marker) already exists it is read
+    instead of being recomputed.  A writer goes to a unique folder first and
+    the finished folder is renamed into place, so a reader never sees a
+    partial table.
+    """
+    final = f"{work_dir(spark)}/riskflow/{name}-{fingerprint}"
+    hfinal, fs = _hadoop_path(spark, final)
+    jvm = spark.sparkContext._jvm
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(final + "/_SUCCESS")):
+        return spark.read.parquet(final)
+    tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+    df_builder().write.mode("error").parquet(tmp)
+    htmp, _ = _hadoop_path(spark, tmp)
+    if not fs.exists(hfinal) and fs.rename(htmp, hfinal):
+        return spark.read.parquet(final)
+    return spark.read.parquet(tmp)
