@@ -1,9 +1,9 @@
 """One ingest over a set of input tables, with its stages built once.
 
 ``IngestJob`` wires the stages together: collected raw records are landed
-before any cleaning, then standardised, split into valid and rejected
-records, deduplicated (the clean table is landed too, since every report
-branches from it), scored and profiled.  Properties are built lazily and
+before any cleaning, then standardised (landed, since valid and rejected
+records branch from it), deduplicated (the clean table is landed too, since
+every report branches from it), scored and profiled.  Properties are built lazily and
 cached on the object, so a job that needs several stages shares them.
 """
 
@@ -53,7 +53,13 @@ class IngestJob:
 
     @cached_property
     def standardized(self) -> DataFrame:
-        return standardize_records(self.raw)
+        """Raw values, standardised values and rejection reason of every record (landed).
+
+        Valid and rejected records branch from here.  Landing it also keeps
+        the optimizer from pushing the validity filter below the projection,
+        which would evaluate every regular expression twice.
+        """
+        return self._land(lambda: standardize_records(self.raw), "standardized_records")
 
     @cached_property
     def valid(self) -> DataFrame:

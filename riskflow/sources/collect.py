@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators.sequence import exclusive_prefix_sum
 from riskflow.rules import RAW_FIELDS
-from riskflow.sources.csv_drop import parse_csv_lines
+from riskflow.sources.csv_drop import parse_record_lines, record_lines
 from riskflow.sources.feed import first_usable_pages, flatten_pages, run_feed_decisions
 from riskflow.sources.snapshots import latest_snapshots, parse_bodies
 from riskflow.sources.tables import InputTables
@@ -34,7 +34,10 @@ def collect_records(tables: InputTables) -> DataFrame:
     Columns: run_id, seq, origin, the nine raw fields and run_requested_at
     (the run's request time, used to order runs by receipt).
     """
-    pages = first_usable_pages(tables.pages)
+    # The first usable attempt of every page is referenced by several branches
+    # below (completion, offsets, records, counts); checkpointing it computes
+    # the page selection once and cuts the lineage at that point.
+    pages = first_usable_pages(tables.pages).checkpoint(eager=True)
     decisions = run_feed_decisions(tables.runs, pages)
 
     # Feed records of runs whose feed is complete: seq = records on earlier pages + position.
@@ -68,10 +71,15 @@ def collect_records(tables: InputTables) -> DataFrame:
 
     # CSV records: seq = api records + records on earlier lines + 1.
     # Files of a run are taken in name order (a run normally has one file).
-    parsed = parse_csv_lines(tables.csv_lines).withColumn("_one", F.lit(1))
-    numbered = exclusive_prefix_sum(parsed, ["run_id", "file_name"], "line_no", "_one", "line_offset")
+    # Lines are numbered first, on their keys only, and parsed once afterwards.
+    lines = record_lines(tables.csv_lines).withColumn("_one", F.lit(1))
+    numbered = parse_record_lines(
+        exclusive_prefix_sum(lines, ["run_id", "file_name"], "line_no", "_one", "line_offset"),
+        tables.csv_lines,
+        keep=("line_offset",),
+    )
     earlier_files = Window.partitionBy("run_id").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    file_offsets = parsed.groupBy("run_id", "file_name").agg(F.count(F.lit(1)).alias("_n")).select(
+    file_offsets = lines.groupBy("run_id", "file_name").agg(F.count(F.lit(1)).alias("_n")).select(
         "run_id", "file_name", F.coalesce(F.sum("_n").over(earlier_files), F.lit(0)).alias("file_offset")
     )
     csv = (

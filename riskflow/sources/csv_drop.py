@@ -37,11 +37,15 @@ def file_headers(csv_lines: DataFrame) -> DataFrame:
     ).dropDuplicates(["file_name"])
 
 
-def parse_csv_lines(csv_lines: DataFrame) -> DataFrame:
-    """One row per record line: run_id, file_name, line_no and the nine fields."""
-    records = csv_lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+def record_lines(csv_lines: DataFrame) -> DataFrame:
+    """The lines that hold records: after line 1 and not empty."""
+    return csv_lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+
+
+def parse_record_lines(records: DataFrame, csv_lines: DataFrame, keep=()) -> DataFrame:
+    """Parse record lines (with their ``line``) into the nine fields, by the file's header."""
     cells = records.select(
-        "run_id", "file_name", "line_no", F.from_csv(F.col("line"), _CELLS, _CSV_OPTIONS).alias("_c")
+        "run_id", "file_name", "line_no", *keep, F.from_csv(F.col("line"), _CELLS, _CSV_OPTIONS).alias("_c")
     )
     with_header = cells.join(file_headers(csv_lines), "file_name", "left")
     cell_array = F.array(*[F.col("_c")[f"c{i}"] for i in range(_MAX_CELLS)])
@@ -50,7 +54,12 @@ def parse_csv_lines(csv_lines: DataFrame) -> DataFrame:
         pos = F.coalesce(F.array_position(F.col("header"), name), F.lit(0))
         return F.coalesce(F.when(pos > 0, F.try_element_at(cell_array, pos.cast("int"))), F.lit("")).alias(name)
 
-    return with_header.select("run_id", "file_name", "line_no", *[field(f) for f in RAW_FIELDS])
+    return with_header.select("run_id", "file_name", "line_no", *keep, *[field(f) for f in RAW_FIELDS])
+
+
+def parse_csv_lines(csv_lines: DataFrame) -> DataFrame:
+    """One row per record line: run_id, file_name, line_no and the nine fields."""
+    return parse_record_lines(record_lines(csv_lines), csv_lines)
 
 
 def audit_csv_files(csv_lines: DataFrame) -> DataFrame:
