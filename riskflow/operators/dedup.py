@@ -12,6 +12,8 @@ sends at most one row per map task to the reducer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,16 +41,20 @@ def best_first() -> list[Column]:
     ]
 
 
-def rank_within_key(keyed: DataFrame, keep: int) -> DataFrame:
-    """Rows ranked 1..keep within their duplicate key, with ``dup_rank``."""
-    w = Window.partitionBy(*KEY).orderBy(*best_first())
+def rank_within_key(keyed: DataFrame, keep: int, scope: Sequence[str] = ()) -> DataFrame:
+    """Rows ranked 1..keep within their duplicate key, with ``dup_rank``.
+
+    ``scope`` names extra columns that separate independent ingests (for
+    example run_id when every run is deduplicated on its own).
+    """
+    w = Window.partitionBy(*scope, *KEY).orderBy(*best_first())
     return keyed.withColumn("dup_rank", F.row_number().over(w)).filter(F.col("dup_rank") <= keep)
 
 
-def deduplicate(valid: DataFrame) -> DataFrame:
+def deduplicate(valid: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The kept record of every duplicate key (all input columns kept)."""
     keyed = with_duplicate_key(valid)
-    return rank_within_key(keyed, 1).drop("dup_rank", "company_key", "desc_key")
+    return rank_within_key(keyed, 1, scope).drop("dup_rank", "company_key", "desc_key")
 
 
 def duplicate_totals(valid: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ integer hundredths and rounded half up; its level bands the rounded score.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,60 +24,68 @@ def risk_level(cents: Column, rules: ScoringRules = DEFAULT_RULES.scoring) -> Co
     )
 
 
-def top_events(scored: DataFrame, k: int = DEFAULT_RULES.scoring.top_k) -> DataFrame:
+def top_events(scored: DataFrame, k: int = DEFAULT_RULES.scoring.top_k, scope: Sequence[str] = ()) -> DataFrame:
     """Each company's k highest-scoring events with their rank (1 = highest).
 
     Equal scores are ordered by run_id and seq so the result is repeatable.
     The rank filter lets Spark limit each group before the shuffle.
     """
-    w = Window.partitionBy("company_name").orderBy(
+    w = Window.partitionBy(*scope, "company_name").orderBy(
         F.col("event_risk_score").desc(), F.col("run_id"), F.col("seq")
     )
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def company_scores(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring) -> DataFrame:
+def company_scores(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring,
+                   scope: Sequence[str] = ()) -> DataFrame:
     """company_name, risk_score, risk_level and risk_cents per company."""
-    top = top_events(scored.select("company_name", "event_risk_score", "score_cents", "run_id", "seq"), rules.top_k)
-    sums = top.groupBy("company_name").agg(
+    cols = list(dict.fromkeys([*scope, "company_name", "event_risk_score", "score_cents", "run_id", "seq"]))
+    top = top_events(scored.select(*cols), rules.top_k, scope)
+    sums = top.groupBy(*scope, "company_name").agg(
         F.sum("score_cents").alias("_s"), F.count(F.lit(1)).alias("_n")
     )
     # round half up of s / n for non-negative s: floor((2s + n) / 2n)
     cents = F.floor((2 * F.col("_s") + F.col("_n")) / (2 * F.col("_n"))).cast("long")
     return sums.select(
-        "company_name",
+        *scope, "company_name",
         (cents / F.lit(100.0)).alias("risk_score"),
         risk_level(cents, rules).alias("risk_level"),
         cents.alias("risk_cents"),
     )
 
 
-def category_counts(scored: DataFrame) -> DataFrame:
+def category_counts(scored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Events per (company_name, category)."""
-    return scored.groupBy("company_name", "category").agg(F.count(F.lit(1)).cast("long").alias("events"))
+    return scored.groupBy(*scope, "company_name", "category").agg(F.count(F.lit(1)).cast("long").alias("events"))
 
 
-def ranked_categories(counts: DataFrame, n: int = DEFAULT_RULES.scoring.top_categories) -> DataFrame:
+def ranked_categories(counts: DataFrame, n: int = DEFAULT_RULES.scoring.top_categories,
+                      scope: Sequence[str] = ()) -> DataFrame:
     """Each company's n most frequent categories: count descending, then name."""
-    w = Window.partitionBy("company_name").orderBy(F.col("events").desc(), F.col("category").asc())
+    w = Window.partitionBy(*scope, "company_name").orderBy(F.col("events").desc(), F.col("category").asc())
     return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n).select(
-        "company_name", F.col("rank").cast("int"), "category", "events"
+        *scope, "company_name", F.col("rank").cast("int"), "category", "events"
     )
 
 
 def build_profiles(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring,
-                   keep_cents: bool = False) -> DataFrame:
-    """One profile per company: company_name, risk_score, risk_level, event_count, top_categories."""
-    counts = category_counts(scored.select("company_name", "category"))
-    totals = counts.groupBy("company_name").agg(F.sum("events").cast("long").alias("event_count"))
-    top_cats = ranked_categories(counts, rules.top_categories).groupBy("company_name").agg(
+                   keep_cents: bool = False, scope: Sequence[str] = ()) -> DataFrame:
+    """One profile per company: company_name, risk_score, risk_level, event_count, top_categories.
+
+    ``scope`` names extra columns that separate independent ingests; the
+    profile is then one per (scope, company_name).
+    """
+    keys = [*scope, "company_name"]
+    counts = category_counts(scored.select(*keys, "category"), scope)
+    totals = counts.groupBy(*keys).agg(F.sum("events").cast("long").alias("event_count"))
+    top_cats = ranked_categories(counts, rules.top_categories, scope).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("rank", "category"))).alias("_tc")
-    ).select("company_name", F.transform("_tc", lambda x: x["category"]).alias("top_categories"))
-    scores = company_scores(scored, rules)
-    cols = ["company_name", "risk_score", "risk_level", "event_count", "top_categories"]
+    ).select(*keys, F.transform("_tc", lambda x: x["category"]).alias("top_categories"))
+    scores = company_scores(scored, rules, scope)
+    cols = [*keys, "risk_score", "risk_level", "event_count", "top_categories"]
     if keep_cents:
         cols.append("risk_cents")
-    return scores.join(totals, "company_name", "left").join(top_cats, "company_name", "left").select(*cols)
+    return scores.join(totals, keys, "left").join(top_cats, keys, "left").select(*cols)
 
 
 def score_statistics(profiles: DataFrame) -> DataFrame:
