@@ -28,18 +28,14 @@ def _with_origin_default(df: DataFrame, origin: str) -> DataFrame:
     return df.withColumn("origin", F.lit(origin)).withColumn("source", src)
 
 
-def collect_records(tables: InputTables) -> DataFrame:
-    """All raw records of all runs.
+def api_records(pages: DataFrame, decisions: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Feed or snapshot records of the decided runs, numbered from 1 per run.
 
-    Columns: run_id, seq, origin, the nine raw fields and run_requested_at
-    (the run's request time, used to order runs by receipt).
+    ``pages`` holds the first usable attempt per page (``first_usable_pages``),
+    ``decisions`` one row per run with feed_used and last_page.  Returns the
+    records (run_id, seq, origin and the nine fields, source defaulted) and
+    the number of such records per run (run_id, api_count).
     """
-    # The first usable attempt of every page is referenced by several branches
-    # below (completion, offsets, records, counts); checkpointing it computes
-    # the page selection once and cuts the lineage at that point.
-    pages = first_usable_pages(tables.pages).checkpoint(eager=True)
-    decisions = run_feed_decisions(tables.runs, pages)
-
     # Feed records of runs whose feed is complete: seq = records on earlier pages + position.
     used_pages = (
         pages.join(decisions.filter("feed_used").select("run_id", "last_page"), "run_id")
@@ -55,21 +51,33 @@ def collect_records(tables: InputTables) -> DataFrame:
 
     # Snapshot records of runs that fall back: seq = position in the array.
     fallback_runs = decisions.filter(~F.col("feed_used")).select("run_id")
-    latest = latest_snapshots(parse_bodies(tables.snapshots)).join(fallback_runs, "run_id")
+    latest = latest_snapshots(parse_bodies(snapshots)).join(fallback_runs, "run_id")
     snap = latest.select("run_id", F.posexplode("records").alias("_pos", "_r")).select(
         "run_id", (F.col("_pos") + 1).cast("long").alias("seq"), *[F.col("_r")[f].alias(f) for f in RAW_FIELDS]
     )
 
     api = _with_origin_default(feed.unionByName(snap), API)
-
-    # Records per run that come before the CSV file.
-    feed_counts = (
+    counts = (
         used_pages.groupBy("run_id").agg(F.sum("n_records").alias("n"))
         .unionByName(latest.select("run_id", F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("n")))
         .groupBy("run_id").agg(F.sum("n").alias("api_count"))
     )
+    return api, counts
+
+
+def collect_records(tables: InputTables) -> DataFrame:
+    """All raw records of all runs.
+
+    Columns: run_id, seq, origin, the nine raw fields and run_requested_at
+    (the run's request time, used to order runs by receipt).
+    """
+    # The first usable attempt of every page is referenced by several branches
+    # (completion, offsets, records, counts); checkpointing it computes the
+    # page selection once and cuts the lineage at that point.
+    pages = first_usable_pages(tables.pages).checkpoint(eager=True)
+    decisions = run_feed_decisions(tables.runs, pages)
+    api, feed_counts = api_records(pages, decisions, tables.snapshots)
 
-    # CSV records: seq = api records + records on earlier lines + 1.
     # Files of a run are taken in name order (a run normally has one file).
     # Lines are numbered first, on their keys only, and parsed once afterwards.
     lines = record_lines(tables.csv_lines).withColumn("_one", F.lit(1))
