@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.session import ship_package
+
 
 def approx_distinct_by(df: DataFrame, group_col: str, value_col: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``value_col`` values per ``group_col`` (relative standard deviation ``rsd``)."""
@@ -52,6 +54,7 @@ def heavy_hitters(df: DataFrame, item_col: str, k: int) -> DataFrame:
 
     Each estimate is within N / (k + 1) below the true count.
     """
+    ship_package(df.sparkSession)
     items = df.select(F.col(item_col).alias("item"))
     local = items.mapInPandas(_misra_gries(k), "item string, n long")
     merged = local.groupBy("item").agg(F.sum("n").alias("n"))

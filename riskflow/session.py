@@ -98,3 +98,37 @@ def land_once(df_builder, spark: SparkSession, name: str, fingerprint: str) -> D
     if not fs.exists(hfinal) and fs.rename(htmp, hfinal):
         return spark.read.parquet(final)
     return spark.read.parquet(tmp)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Operators that run Python on executors (``mapInPandas``,
+    ``applyInPandasWithState``) pickle functions by reference to this
+    package.  When the package is not installed on the executors, a zip of
+    it is written to the work folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    base = work_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    if "://" in local:
+        # A remote work folder: the package is expected on the executors' path.
+        _SHIPPED.add(sc.applicationId)
+        return
+    import zipfile
+
+    target = Path(local) / "riskflow" / f"package-{_code_version()}.zip"
+    if not target.exists():
+        target.parent.mkdir(parents=True, exist_ok=True)
+        tmp = target.with_name(f"{target.name}.{uuid.uuid4().hex}")
+        with zipfile.ZipFile(tmp, "w") as zf:
+            for p in sorted(_PACKAGE_DIR.rglob("*.py")):
+                zf.write(p, Path("riskflow") / p.relative_to(_PACKAGE_DIR))
+        tmp.replace(target)
+    sc.addPyFile(str(target))
+    _SHIPPED.add(sc.applicationId)

@@ -30,7 +30,28 @@ def land_as_arrivals(df: DataFrame, name: str, fingerprint: str, order_cols: Seq
         lambda: df.repartitionByRange(files, *order_cols).sortWithinPartitions(*order_cols),
         spark, f"arrivals-{name}", fingerprint,
     )
-    return landed.inputFiles()[0].rsplit("/", 1)[0]
+    folder = landed.inputFiles()[0].rsplit("/", 1)[0]
+    _stamp_in_order(spark, folder)
+    return folder
+
+
+def _stamp_in_order(spark: SparkSession, folder: str) -> None:
+    """Give the part files increasing modification times in part order.
+
+    A file stream source picks files up oldest first; the range-partitioned
+    parts are numbered in arrival order, so stamping them in that order makes
+    the stream see the input in arrival order.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted(
+        (st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith("part-")),
+        key=lambda q: q.getName(),
+    )
+    base = 1_000_000_000_000
+    for i, part in enumerate(parts):
+        fs.setTimes(part, base + i * 1000, -1)
 
 
 def run_available(writer: DataStreamWriter) -> StreamingQuery:
