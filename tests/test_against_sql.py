@@ -1,12 +1,13 @@
 """The Spark jobs against the reference DuckDB statements on the small and odd tables."""
 
 import datetime as dt
+import decimal
 import os
 
 import duckdb
 import pytest
 
-from riskflow.plans import core, scans
+from riskflow.plans import core, fields, ingest, reports, routes, scans
 from riskflow.plans import duckdb_sql as SQL
 
 PAIRS = [
@@ -21,15 +22,55 @@ PAIRS = [
     (core.top_companies, SQL.TOP_COMPANIES_SQL),
     (scans.scan_paged_feed, SQL.PAGE_RECORDS_SQL),
     (scans.scan_csv_files, SQL.CSV_RECORDS_SQL),
+    (fields.standardize_company, SQL.COMPANY_NAMES_SQL),
+    (fields.description_key, SQL.DESCRIPTION_KEYS_SQL),
+    (fields.standardize_timestamp, SQL.PUBLICATION_TIMES_SQL),
+    (fields.coerce_severity, SQL.SEVERITIES_SQL),
+    (fields.coerce_confidence, SQL.CONFIDENCES_SQL),
+    (fields.canonical_category, SQL.CATEGORIES_SQL),
+    (fields.canonical_country, SQL.COUNTRIES_SQL),
+    (fields.fill_optional_text, SQL.OPTIONAL_TEXT_SQL),
+    (fields.category_spelling_audit, SQL.CATEGORY_SPELLINGS_SQL),
+    (fields.company_spelling_variants, SQL.COMPANY_SPELLINGS_SQL),
+    (core.company_risk_scores, SQL.COMPANY_RISK_SCORES_SQL),
+    (core.company_category_counts, SQL.CATEGORY_COUNTS_SQL),
+    (core.rank_company_categories, SQL.RANKED_CATEGORIES_SQL),
+    (core.top_events_per_company, SQL.TOP_EVENTS_SQL),
+    (reports.risk_level_distribution, SQL.LEVEL_DISTRIBUTION_SQL),
+    (reports.country_risk_summary, SQL.COUNTRY_SUMMARY_SQL),
+    (reports.monthly_category_trend, SQL.MONTHLY_TREND_SQL),
+    (reports.category_mix_by_country, SQL.CATEGORY_MIX_SQL),
+    (reports.company_event_timeline, SQL.EVENT_TIMELINE_SQL),
+    (reports.company_countries, SQL.COMPANY_COUNTRIES_SQL),
+    (reports.stale_companies, SQL.STALE_COMPANIES_SQL),
+    (reports.rejection_reason_counts, SQL.REJECTION_KINDS_SQL),
+    (reports.source_quality, SQL.SOURCE_QUALITY_SQL),
+    (reports.late_arrivals_by_run, SQL.LATE_ARRIVALS_SQL),
+    (reports.repeated_raw_records, SQL.REPEATED_RAW_SQL),
+    (reports.duplicate_groups, SQL.DUPLICATE_GROUPS_SQL),
+    (reports.dedup_decisions, SQL.DEDUP_DECISIONS_SQL),
+    (reports.event_id_cross_source, SQL.CROSS_SOURCE_IDS_SQL),
+    (reports.event_id_reuse, SQL.REUSED_IDS_SQL),
+    (reports.new_companies_by_run, SQL.NEW_COMPANIES_SQL),
+    (scans.feed_fetch_outcomes, SQL.FETCH_OUTCOMES_SQL),
+    (scans.csv_file_audit, SQL.CSV_AUDIT_SQL),
+    (reports.request_volume_by_day, SQL.REQUEST_VOLUME_SQL),
+    (ingest.risk_ingest, SQL.RUN_SUMMARY_SQL),
+    (routes.filter_companies, SQL.FILTER_COMPANIES_SQL),
+    (routes.companies_in_country, SQL.COMPANIES_IN_COUNTRY_SQL),
+    (routes.lookup_company, SQL.LOOKUP_COMPANY_SQL),
+    (routes.search_events, SQL.SEARCH_EVENTS_SQL),
+    (routes.events_in_range, SQL.EVENTS_IN_RANGE_SQL),
+    (routes.limit_companies, SQL.LIMIT_COMPANIES_SQL),
 ]
 
 
 def norm(v):
-    if isinstance(v, float):
-        return round(v, 6)
+    if isinstance(v, (float, decimal.Decimal)):
+        return round(float(v), 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, list):
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
 
