@@ -6,29 +6,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.operators.profiles import score_statistics
+from riskflow.operators.profiles import build_profiles, score_statistics
 from riskflow.plans.context import IngestJob
 from riskflow.schemas import CLEAN_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, SCORED_COLUMNS
 from riskflow.session import work_dir
 from riskflow.sources import published
 
 
-def summary(job: IngestJob) -> DataFrame:
+def summary(job: IngestJob, profiles: DataFrame | None = None) -> DataFrame:
     """One row: status and the received, valid, rejected, duplicate and company counts.
 
     received = valid + rejected + duplicate always holds; empty input gives zeros.
     """
+    profiles = job.profiles if profiles is None else profiles
+    zero = F.lit(0).cast("long")
     std = job.standardized.agg(
-        F.count(F.lit(1)).alias("received"),
-        F.count("rejection_reason").alias("rejected"),
-    ).select(F.lit("std").alias("part"), "received", "rejected", F.lit(0).cast("long").alias("kept"),
-             F.lit(0).cast("long").alias("companies"))
+        F.count(F.lit(1)).alias("received"), F.count("rejection_reason").alias("rejected"),
+    ).select("received", "rejected", zero.alias("kept"), zero.alias("companies"))
     kept = job.kept.agg(F.count(F.lit(1)).alias("kept")).select(
-        F.lit("kept").alias("part"), F.lit(0).cast("long").alias("received"), F.lit(0).cast("long").alias("rejected"),
-        "kept", F.lit(0).cast("long").alias("companies"))
-    comp = job.profiles.agg(F.count(F.lit(1)).alias("companies")).select(
-        F.lit("profiles").alias("part"), F.lit(0).cast("long").alias("received"),
-        F.lit(0).cast("long").alias("rejected"), F.lit(0).cast("long").alias("kept"), "companies")
+        zero.alias("received"), zero.alias("rejected"), "kept", zero.alias("companies"))
+    comp = profiles.agg(F.count(F.lit(1)).alias("companies")).select(
+        zero.alias("received"), zero.alias("rejected"), zero.alias("kept"), "companies")
     total = std.unionByName(kept).unionByName(comp).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("received", "rejected", "kept", "companies")]
     )
@@ -45,14 +43,19 @@ def summary(job: IngestJob) -> DataFrame:
 def publish(job: IngestJob, out_root: str) -> str:
     """Write every output of ``job`` as a new version under ``out_root`` and make it current."""
     version = published.new_version_path(out_root)
+
+    def profiles_from(scored: DataFrame) -> DataFrame:
+        cents = scored.withColumn("score_cents", F.round(F.col("event_risk_score") * 100).cast("long"))
+        return build_profiles(cents, job.rules.scoring).select(*PROFILE_COLUMNS)
+
     published.write_outputs(
         version,
         clean=job.kept.select(*CLEAN_COLUMNS),
         rejects=job.rejects.select(*RAW_COLUMNS, "rejection_reason"),
         scored=job.scored.select(*SCORED_COLUMNS),
-        profiles=job.profiles.select(*PROFILE_COLUMNS),
-        statistics=score_statistics(job.profiles),
-        summary=summary(job),
+        build_profiles=profiles_from,
+        build_statistics=score_statistics,
+        build_summary=lambda profiles: summary(job, profiles),
     )
     published.point_current(job.spark, out_root, version)
     return version

@@ -31,9 +31,11 @@ def _strip_bom(c):
 
 
 def file_headers(csv_lines: DataFrame) -> DataFrame:
-    """One row per file: file_name and its header names as an array."""
+    """One row per file: file_name and, per field, its 1-based position in the header (0 if absent)."""
+    names = F.split(_strip_bom(F.col("line")), ",")
     return csv_lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.split(_strip_bom(F.col("line")), ",").alias("header")
+        "file_name",
+        *[F.array_position(names, f).cast("int").alias(f"_pos_{f}") for f in RAW_FIELDS],
     ).dropDuplicates(["file_name"])
 
 
@@ -43,16 +45,21 @@ def record_lines(csv_lines: DataFrame) -> DataFrame:
 
 
 def parse_record_lines(records: DataFrame, csv_lines: DataFrame, keep=()) -> DataFrame:
-    """Parse record lines (with their ``line``) into the nine fields, by the file's header."""
+    """Parse record lines (with their ``line``) into the nine fields, by the file's header.
+
+    The header positions are worked out once per file; each line is parsed
+    once into an array of cells, and each field picks its cell by position.
+    """
+    parsed = F.from_csv(F.col("line"), _CELLS, _CSV_OPTIONS)
     cells = records.select(
-        "run_id", "file_name", "line_no", *keep, F.from_csv(F.col("line"), _CELLS, _CSV_OPTIONS).alias("_c")
+        "run_id", "file_name", "line_no", *keep,
+        F.array(*[parsed[f"c{i}"] for i in range(_MAX_CELLS)]).alias("_cells"),
     )
     with_header = cells.join(file_headers(csv_lines), "file_name", "left")
-    cell_array = F.array(*[F.col("_c")[f"c{i}"] for i in range(_MAX_CELLS)])
 
     def field(name: str):
-        pos = F.coalesce(F.array_position(F.col("header"), name), F.lit(0))
-        return F.coalesce(F.when(pos > 0, F.try_element_at(cell_array, pos.cast("int"))), F.lit("")).alias(name)
+        pos = F.coalesce(F.col(f"_pos_{name}"), F.lit(0))
+        return F.coalesce(F.when(pos > 0, F.try_element_at(F.col("_cells"), pos)), F.lit("")).alias(name)
 
     return with_header.select("run_id", "file_name", "line_no", *keep, *[field(f) for f in RAW_FIELDS])
 
