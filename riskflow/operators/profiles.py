@@ -77,15 +77,24 @@ def build_profiles(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scorin
     """
     keys = [*scope, "company_name"]
     counts = category_counts(scored.select(*keys, "category"), scope)
-    totals = counts.groupBy(*keys).agg(F.sum("events").cast("long").alias("event_count"))
-    top_cats = ranked_categories(counts, rules.top_categories, scope).groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("rank", "category"))).alias("_tc")
-    ).select(*keys, F.transform("_tc", lambda x: x["category"]).alias("top_categories"))
+    # One pass over the (company, category) counts - at most six rows per
+    # company - gives both the event total and the ranked categories.
+    per_company = Window.partitionBy(*keys)
+    ranked = counts.select(
+        *keys, "category", "events",
+        F.row_number().over(per_company.orderBy(F.col("events").desc(), F.col("category").asc())).alias("rank"),
+        F.sum("events").over(per_company).alias("_total"),
+    )
+    n = rules.top_categories
+    summary = ranked.groupBy(*keys).agg(
+        F.max("_total").cast("long").alias("event_count"),
+        F.array_sort(F.collect_list(F.when(F.col("rank") <= n, F.struct("rank", "category")))).alias("_tc"),
+    ).select(*keys, "event_count", F.transform("_tc", lambda x: x["category"]).alias("top_categories"))
     scores = company_scores(scored, rules, scope)
     cols = [*keys, "risk_score", "risk_level", "event_count", "top_categories"]
     if keep_cents:
         cols.append("risk_cents")
-    return scores.join(totals, keys, "left").join(top_cats, keys, "left").select(*cols)
+    return scores.join(summary, keys, "left").select(*cols)
 
 
 def score_statistics(profiles: DataFrame) -> DataFrame:
