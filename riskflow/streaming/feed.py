@@ -74,9 +74,9 @@ def _track_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
         "page_records": [sum(e[4] for e in ok.values())],
         "decided": [decided],
         "complete": [complete],
-        "last_page": [last_page],
+        "last_page": pd.array([last_page], dtype="Int32"),
         "newly_decided": [newly],
-    }).astype({"last_page": "Int32"})
+    })
 
 
 def track_runs(pages_stream: DataFrame) -> DataFrame:
