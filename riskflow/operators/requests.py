@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.functions import canonical_category, canonical_country, parse_bound
+from riskflow.functions import canonical_category, canonical_country, parse_bound, utc_date
 from riskflow.functions.numbers import DECIMAL_LITERAL
 from riskflow.operators.search import DEFAULT_LIMIT, company_country_index, name_key
 
@@ -104,13 +104,8 @@ def answer_company_filters(requests: DataFrame, profiles: DataFrame, scored: Dat
     return joined.select("request_id", "valid", F.when(F.col("valid"), returned).cast("long").alias("returned"))
 
 
-def _event_cells(scored: DataFrame) -> DataFrame:
-    """Scored events counted per (company key, category, country, time, score),
-    listed under every combination of 'any' (null) for the three equality keys."""
-    cells = scored.groupBy(
-        name_key(F.col("company_name")).alias("ck"), "category", F.lower("country").alias("ctry"),
-        "published_at", "score_cents",
-    ).agg(F.count(F.lit(1)).alias("n"))
+def _with_key_variants(cells: DataFrame, rest: list[str]) -> DataFrame:
+    """Each cell listed under every combination of 'any' (null) for the three equality keys."""
     none = F.lit(None).cast("string")
     variants = F.array(*[
         F.struct(
@@ -120,13 +115,39 @@ def _event_cells(scored: DataFrame) -> DataFrame:
         )
         for a in (True, False) for b in (True, False) for c in (True, False)
     ])
-    return cells.select(F.explode(variants).alias("_v"), "published_at", "score_cents", "n").select(
-        "_v.ck", "_v.cat", "_v.ctry", "published_at", "score_cents", "n"
+    return cells.select(F.explode(variants).alias("_v"), *rest).select("_v.ck", "_v.cat", "_v.ctry", *rest)
+
+
+def _event_cells(scored: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scored events counted per key variant and (day, score), and per (second, score).
+
+    Only key variants that some request uses are kept.  Both tables are
+    bounded by the calendar span and the score range, not by the number of
+    events: a day has at most 10,001 score values and 86,400 seconds.
+    """
+    base = scored.select(
+        name_key(F.col("company_name")).alias("ck"), "category", F.lower("country").alias("ctry"),
+        "published_at", "score_cents",
     )
+    keys = ["ck", "cat", "ctry"]
+    by_second = base.groupBy("ck", "category", "ctry", "published_at", "score_cents").agg(
+        F.count(F.lit(1)).alias("n"))
+    seconds = _with_key_variants(by_second, ["published_at", "score_cents", "n"])
+    seconds = seconds.join(used, [seconds[k].eqNullSafe(used[k]) for k in keys], "left_semi")
+    seconds = seconds.withColumn("day", utc_date(F.col("published_at")))
+    days = seconds.groupBy(*keys, "day", "score_cents").agg(F.sum("n").alias("n"))
+    return days, seconds
 
 
 def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
-    """One row per event-search request: filters given, accepted, matching events."""
+    """One row per event-search request: filters given, accepted, matching events.
+
+    A request's date range is split into whole days, counted from per-day
+    cells, and at most two partial days (bounds with a time of day), counted
+    from per-second cells of that day only.  The work per request is bounded
+    by the length of its range and the score range, whatever the volume of
+    events.
+    """
     reqs = requests.filter(F.col("route") == "/events")
     filters = (
         sum(F.col(c).isNotNull().cast("int") for c in ("company", "category", "min_score", "country"))
@@ -147,21 +168,45 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
         F.when(F.col("start_date") != "", start).alias("s"),
         F.when(F.col("end_date") != "", end).alias("e"),
     )
-    tuple_cols = ["ck", "cat", "ctry", "t", "s", "e"]
+    keys = ["ck", "cat", "ctry"]
+    tuple_cols = keys + ["t", "s", "e"]
+    day_us = 86_400_000_000
     asked = shaped.filter("accepted").select(*tuple_cols).distinct()
-    cells = _event_cells(scored)
-    cond = (
-        asked["ck"].eqNullSafe(cells["ck"]) & asked["cat"].eqNullSafe(cells["cat"])
-        & asked["ctry"].eqNullSafe(cells["ctry"])
-    )
-    in_range = (
-        (cells["score_cents"] >= asked["t"])
-        & (asked["s"].isNull() | (cells["published_at"] >= asked["s"]))
-        & (asked["e"].isNull() | (cells["published_at"] <= asked["e"]))
+    s_day, e_day = utc_date(F.col("s")), utc_date(F.col("e"))
+    s_partial = F.col("s").isNotNull() & (F.unix_micros("s") % day_us != 0)
+    e_partial = F.col("e").isNotNull() & (F.unix_micros("e") % day_us != day_us - 1)
+    asked = asked.select(
+        *tuple_cols,
+        F.when(F.col("s").isNull(), F.lit(None)).when(s_partial, F.date_add(s_day, 1)).otherwise(s_day).alias("lo"),
+        F.when(F.col("e").isNull(), F.lit(None)).when(e_partial, F.date_sub(e_day, 1)).otherwise(e_day).alias("hi"),
+        s_partial.alias("s_part"),
+        (e_partial & ~(s_partial & (s_day == e_day))).alias("e_part"),
+        s_day.alias("s_day"), e_day.alias("e_day"),
     )
-    counted = asked.join(cells, cond & in_range, "left").groupBy(
-        *[asked[c] for c in tuple_cols]
-    ).agg(F.coalesce(F.sum(cells["n"]), F.lit(0)).cast("long").alias("matches"))
+    days, seconds = _event_cells(scored, asked.select(*keys).distinct())
+
+    def on_keys(a, c):
+        return [a[k].eqNullSafe(c[k]) for k in keys]
+
+    full = asked.join(days, on_keys(asked, days) + [
+        days["score_cents"] >= asked["t"],
+        asked["lo"].isNull() | (days["day"] >= asked["lo"]),
+        asked["hi"].isNull() | (days["day"] <= asked["hi"]),
+    ]).groupBy(*[asked[c] for c in tuple_cols]).agg(F.sum(days["n"]).alias("n"))
+    first = asked.filter("s_part")
+    first_n = first.join(seconds, on_keys(first, seconds) + [
+        seconds["day"] == first["s_day"], seconds["score_cents"] >= first["t"],
+        seconds["published_at"] >= first["s"],
+        first["e"].isNull() | (seconds["published_at"] <= first["e"]),
+    ]).groupBy(*[first[c] for c in tuple_cols]).agg(F.sum(seconds["n"]).alias("n"))
+    last = asked.filter("e_part")
+    last_n = last.join(seconds, on_keys(last, seconds) + [
+        seconds["day"] == last["e_day"], seconds["score_cents"] >= last["t"],
+        seconds["published_at"] <= last["e"],
+        last["s"].isNull() | (seconds["published_at"] >= last["s"]),
+    ]).groupBy(*[last[c] for c in tuple_cols]).agg(F.sum(seconds["n"]).alias("n"))
+    counted = full.unionByName(first_n).unionByName(last_n).groupBy(*tuple_cols).agg(
+        F.sum("n").cast("long").alias("matches"))
     out = shaped.join(counted, [shaped[c].eqNullSafe(counted[c]) for c in tuple_cols], "left")
     return out.select(
         shaped["request_id"], "filters", "accepted",

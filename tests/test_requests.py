@@ -121,3 +121,33 @@ def test_event_searches(world):
         if bounds[1] is not None:
             rows = [e for e in rows if e.published_at <= bounds[1]]
         assert got[r.request_id] == (filters, True, len(rows)), r
+
+
+def test_event_searches_with_times_of_day(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up scored events and requests for the test: bounds inside days,
+    # on day edges and across several days.
+    t = dt.datetime
+    events = spark.createDataFrame([
+        ("Acme", "financial", "Germany", t(2026, 6, 1, 0, 0, 0), 50.0),
+        ("Acme", "financial", "Germany", t(2026, 6, 1, 12, 0, 0), 60.0),
+        ("Acme", "financial", "Germany", t(2026, 6, 2, 8, 30, 0), 70.0),
+        ("Acme", "leadership", "", t(2026, 6, 3, 23, 59, 59), 80.0),
+        ("Beta", "financial", "Germany", t(2026, 6, 2, 9, 0, 0), 30.0),
+        ("Beta", "financial", "Germany", t(2026, 6, 5, 0, 0, 0), 90.0),
+    ], "company_name string, category string, country string, published_at timestamp, event_risk_score double")
+    events = events.withColumn("score_cents", F.round(F.col("event_risk_score") * 100).cast("long"))
+    reqs = spark.createDataFrame([
+        (1, "Acme", None, "55", None, "2026-06-01T06:00:00", "2026-06-02T08:30:00"),
+        (2, None, "financial", "0", None, "2026-06-01T12:00:00", "2026-06-01T12:00:00"),
+        (3, None, None, "40", "germany", "2026-06-01", "2026-06-02"),
+        (4, None, "leadership", None, None, "2026-06-03T23:59:59Z", None),
+        (5, "beta", "finance", "30", None, None, "2026-06-04T23:00:00+02:00"),
+        (6, "acme", "cyber", None, None, "2026-06-01", None),
+    ], "request_id long, company string, category string, min_score string, country string, "
+       "start_date string, end_date string").select(
+        "request_id", F.lit("/events").alias("route"), "company", "category", "min_score", "country",
+        "start_date", "end_date")
+    got = {r.request_id: r.matches for r in Q.answer_event_searches(reqs, events).collect()}
+    assert got == {1: 2, 2: 1, 3: 3, 4: 1, 5: 1, 6: 0}
