@@ -11,7 +11,6 @@ from riskflow.rules import LEGAL_FORM_PATTERN
 # four ASCII information separators.  (?U) makes \s Unicode-aware in Java.
 _SPACE = r"[\s\x1c-\x1f]"
 _SPACE_RUN = r"(?U)" + _SPACE + "+"
-_OUTER_SPACE = r"(?U)^" + _SPACE + "+|" + _SPACE + "+$"
 
 
 def collapse_space(c: Column) -> Column:
@@ -19,9 +18,17 @@ def collapse_space(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, _SPACE_RUN, " "))
 
 
+# Every character Python's str.strip() removes: ASCII white space, the four
+# information separators and the Unicode space characters.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_space(c: Column) -> Column:
     """Remove white space from both ends, leaving inner text untouched."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def _strip_trailing_punct(c: Column) -> Column:
@@ -51,10 +58,13 @@ def standardize_company(c: Column) -> Column:
 
 
 def description_key(c: Column) -> Column:
-    """Match key of a description: lower case, only a-z, 0-9 and single spaces."""
-    lowered = F.lower(c)
-    only_plain = F.regexp_replace(lowered, r"(?U)[^a-z0-9\s\x1c-\x1f]", " ")
-    return F.coalesce(collapse_space(only_plain), F.lit(""))
+    """Match key of a description: lower case, only a-z, 0-9 and single spaces.
+
+    Every run of characters outside a-z and 0-9 (white space included)
+    becomes one space, which equals replacing the other characters by
+    spaces and then collapsing white space, in a single pass.
+    """
+    return F.coalesce(F.trim(F.regexp_replace(F.lower(c), "[^a-z0-9]+", " ")), F.lit(""))
 
 
 def fill_optional_text(c: Column) -> Column:

@@ -17,48 +17,60 @@ _Y4 = r"([0-9]{4})"
 _FULL_MONTH_BODY = "(" + "|".join(MONTH_NAMES) + ")"
 _ABBR_MONTH_BODY = "(" + "|".join(MONTH_ABBREVIATIONS) + ")"
 
-# The accepted spellings, tried in this order; the first full match that is a
-# real calendar time wins.  Each entry: (pattern, group index of year, month,
-# day, hour, minute, second).  0 means absent (zero); a (names, group) pair
-# reads a month name from that group.
+# The accepted spellings, tried in this order.  Each entry is a full-match
+# pattern and a template that rewrites a match as "year month day hour minute
+# second" (the month may still be a name).  Shapes that can match the same
+# text give the same date, so the first matching shape decides, and a shape
+# that matches an impossible date gives null.
 _FORMATS = (
     # yyyy-mm-ddThh:mm:ssZ
-    (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + "[Tt]" + _D12 + ":" + _D12 + ":" + _D12 + "[Zz]$", (1, 2, 3, 4, 5, 6)),
+    (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + "[Tt]" + _D12 + ":" + _D12 + ":" + _D12 + "[Zz]$",
+     "$1 $2 $3 $4 $5 $6"),
     # yyyy-mm-ddThh:mm:ss with a +hh:mm, +hhmm, -hh:mm, -hhmm or Z offset, which is dropped
     (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + "[Tt]" + _D12 + ":" + _D12 + ":" + _D12
-     + r"([+-][0-9]{2}:?[0-5][0-9]|Z)$", (1, 2, 3, 4, 5, 6)),
+     + r"([+-][0-9]{2}:?[0-5][0-9]|Z)$", "$1 $2 $3 $4 $5 $6"),
     # yyyy-mm-dd hh:mm:ss
-    (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + " " + _D12 + ":" + _D12 + ":" + _D12 + "$", (1, 2, 3, 4, 5, 6)),
+    (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + " " + _D12 + ":" + _D12 + ":" + _D12 + "$", "$1 $2 $3 $4 $5 $6"),
     # yyyy/mm/dd hh:mm
-    (r"^" + _Y4 + "/" + _D12 + "/" + _D12 + " " + _D12 + ":" + _D12 + "$", (1, 2, 3, 4, 5, 0)),
+    (r"^" + _Y4 + "/" + _D12 + "/" + _D12 + " " + _D12 + ":" + _D12 + "$", "$1 $2 $3 $4 $5 0"),
     # dd-mm-yyyy
-    (r"^" + _D12 + "-" + _D12 + "-" + _Y4 + "$", (3, 2, 1, 0, 0, 0)),
+    (r"^" + _D12 + "-" + _D12 + "-" + _Y4 + "$", "$3 $2 $1 0 0 0"),
     # Month d, yyyy (full month name)
-    (r"^(?i)" + _FULL_MONTH_BODY + " " + _D12 + ", " + _Y4 + "$", (3, (MONTH_NAMES, 1), 2, 0, 0, 0)),
+    (r"^(?i)" + _FULL_MONTH_BODY + " " + _D12 + ", " + _Y4 + "$", "$3 $1 $2 0 0 0"),
     # d Mon yyyy (abbreviated month name)
-    (r"^(?i)" + _D12 + " " + _ABBR_MONTH_BODY + " " + _Y4 + "$", (3, (MONTH_ABBREVIATIONS, 2), 1, 0, 0, 0)),
+    (r"^(?i)" + _D12 + " " + _ABBR_MONTH_BODY + " " + _Y4 + "$", "$3 $2 $1 0 0 0"),
     # Mon d, yyyy (abbreviated month name)
-    (r"^(?i)" + _ABBR_MONTH_BODY + " " + _D12 + ", " + _Y4 + "$", (3, (MONTH_ABBREVIATIONS, 1), 2, 0, 0, 0)),
+    (r"^(?i)" + _ABBR_MONTH_BODY + " " + _D12 + ", " + _Y4 + "$", "$3 $1 $2 0 0 0"),
     # yyyy-mm-dd
-    (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + "$", (1, 2, 3, 0, 0, 0)),
+    (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + "$", "$1 $2 $3 0 0 0"),
 )
 
 
-def _group(s: Column, pattern: str, idx) -> Column:
-    if idx == 0:
-        return F.lit(0)
-    if isinstance(idx, tuple):
-        names, grp = idx
-        listed = F.array(*[F.lit(m) for m in names])
-        return F.array_position(listed, F.lower(F.regexp_extract(s, pattern, grp))).cast("int")
-    return F.regexp_extract(s, pattern, idx).cast("int")
+def parse_timestamp_text(s: Column) -> Column:
+    """UTC timestamp of publication-time text whose white space is already collapsed.
 
-
-def _build(s: Column, pattern: str, parts) -> Column:
-    y, m, d, hh, mi, ss = (_group(s, pattern, p) for p in parts)
-    ts = F.try_make_timestamp(y, m, d, hh, mi, ss, F.lit("UTC"))
+    Pass a projected column (``collapse_space`` of the raw value) so that the
+    cleaning runs once per row rather than once per shape.
+    """
+    parts_text = None
+    for pattern, template in _FORMATS:
+        arm = F.regexp_replace(s, pattern, template)
+        parts_text = F.when(s.rlike(pattern), arm) if parts_text is None else parts_text.when(s.rlike(pattern), arm)
+    parts = F.split(parts_text, " ")
+    month_text = F.lower(parts[1])
+    # array_position gives 0 for a name it does not hold, hence nullif.
+    month = F.coalesce(
+        month_text.try_cast("int"),
+        F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_text), F.lit(0)).cast("int"),
+        F.nullif(F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month_text), F.lit(0))
+        .cast("int"),
+    )
     # make_timestamp turns second 60 into the next minute; a time must not.
-    return F.when(ss < 60, ts)
+    second = F.when(parts[5].cast("int") < 60, parts[5].cast("int"))
+    # No outer condition: every use of the split parts is an argument, so
+    # Spark evaluates the shape matching and the split once per row.
+    return F.try_make_timestamp(parts[0].cast("int"), month, parts[2].cast("int"), parts[3].cast("int"),
+                                parts[4].cast("int"), second, F.lit("UTC"))
 
 
 def standardize_timestamp(c: Column) -> Column:
@@ -67,12 +79,7 @@ def standardize_timestamp(c: Column) -> Column:
     White space is collapsed first; a missing time is midnight; an offset is
     dropped, not applied (the wall time is read as UTC).
     """
-    s = collapse_space(c)
-    out = None
-    for pattern, parts in _FORMATS:
-        cand = F.when(s.rlike(pattern), _build(s, pattern, parts))
-        out = cand if out is None else F.coalesce(out, cand)
-    return F.when(s != "", out)
+    return parse_timestamp_text(collapse_space(c))
 
 
 def utc_date(ts: Column) -> Column:

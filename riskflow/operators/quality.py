@@ -17,10 +17,11 @@ from riskflow.functions import (
     coerce_confidence,
     coerce_severity,
     fill_optional_text,
+    collapse_space,
     standardize_company,
-    standardize_timestamp,
     strip_space,
 )
+from riskflow.functions.timestamps import parse_timestamp_text
 from riskflow.functions.categories import canonical_from_clean, clean_category_text
 from riskflow.rules import RAW_FIELDS
 
@@ -39,13 +40,17 @@ def standardize_records(raw: DataFrame) -> DataFrame:
     reason and the typed output reuse it instead of re-running the regular
     expressions.
     """
-    cleaned = raw.withColumn("_category_text", clean_category_text(F.col("category"))).select(
+    cleaned = raw.select(
+        "*",
+        clean_category_text(F.col("category")).alias("_category_text"),
+        collapse_space(F.col("published_at")).alias("_published_text"),
+    ).select(
         "*",
         standardize_company(F.col("company_name")).alias("_company"),
         canonical_from_clean(F.col("_category_text")).alias("_category"),
         coerce_severity(F.col("severity")).alias("_severity"),
         coerce_confidence(F.col("confidence")).alias("_confidence"),
-        standardize_timestamp(F.col("published_at")).alias("_published"),
+        parse_timestamp_text(F.col("_published_text")).alias("_published"),
     )
     company = F.col("company_name")
     blank_company = company.isNull() | (strip_space(company) == "") | (F.col("_company") == "")
@@ -60,7 +65,7 @@ def standardize_records(raw: DataFrame) -> DataFrame:
         .when(F.col("published_at").isNull() | (F.col("published_at") == ""), F.lit(R.MSG_DATE_MISSING))
         .when(F.col("_published").isNull(), _quoted(R.MSG_DATE_UNSUPPORTED, "published_at"))
     )
-    return cleaned.withColumn("rejection_reason", reason).drop("_category_text")
+    return cleaned.withColumn("rejection_reason", reason).drop("_category_text", "_published_text")
 
 
 def valid_records(standardized: DataFrame, extra=("run_requested_at",)) -> DataFrame:
