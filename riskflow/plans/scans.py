@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.sources import csv_drop, feed, snapshots
+from riskflow.rules import RAW_FIELDS
+from riskflow.sources.collect import api_records
 from riskflow.sources.tables import load_tables
 
 
@@ -47,3 +49,12 @@ def feed_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
         "run_id", F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("snapshot_records")
     )
     return feed.fetch_outcomes(t.runs, t.pages, counts)
+
+
+def scan_with_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's feed records, or its latest snapshot's records when the feed
+    is unhealthy or incomplete, numbered from 1 per run."""
+    t = load_tables(spark, root)
+    pages = feed.first_usable_pages(t.pages)
+    records, _ = api_records(pages, feed.run_feed_decisions(t.runs, pages), t.snapshots)
+    return records.select("run_id", F.col("seq").cast("long"), "origin", *RAW_FIELDS)

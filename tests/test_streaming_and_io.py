@@ -122,3 +122,8 @@ def test_published_outputs_and_reload(spark, small):
     assert missing.count() == 0
     csv = spark.read.option("header", "true").csv(f"{version}/company_profiles_csv")
     assert csv.count() == reloaded.count()
+
+
+def test_scan_with_fallback_is_the_feed_part_of_collection(spark, odd):
+    got = scans.scan_with_fallback(spark, odd)
+    assert rows(got) == rows(core.collect_raw_events(spark, odd).filter("origin = 'API'"), got.columns)
