@@ -1,4 +1,4 @@
-"""The Spark jobs against the reference DuckDB statements on the small and odd tables."""
+"""The Spark jobs against independent DuckDB statements on the small and odd tables."""
 
 import datetime as dt
 import decimal

@@ -1,4 +1,7 @@
-"""Literal cases for each standardisation rule, run through the real column functions."""
+"""Literal cases for each standardisation rule, run through the real column functions.
+
+The names, dates and values below are made up for the tests.
+"""
 
 import datetime as dt
 

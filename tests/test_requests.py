@@ -20,7 +20,7 @@ def world(spark, odd):
     from pyspark.sql import functions as F
 
     reqs = job.tables.requests
-    # Reference keys for every argument, computed with the same column rules.
+    # Lookup keys for every argument, computed with the same column rules.
     keyed = reqs.select(
         "*",
         F.lower(RF.standardize_company(F.col("name"))).alias("name_k"),

@@ -1,4 +1,7 @@
-"""Scoring, company scores, bands, statistics and deduplication on small built rows."""
+"""Scoring, company scores, bands, statistics and deduplication on small built rows.
+
+The companies, scores and records below are made up for the tests.
+"""
 
 import datetime as dt
 
