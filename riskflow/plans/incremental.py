@@ -26,7 +26,7 @@ from riskflow.operators.profiles import build_profiles
 from riskflow.operators.quality import rejected_records, valid_records
 from riskflow.operators.scoring import score_events
 from riskflow.plans.context import IngestJob
-from riskflow.schemas import PROFILE_COLUMNS, RAW_COLUMNS
+from riskflow.schemas import PROFILE, PROFILE_COLUMNS, RAW_COLUMNS
 from riskflow.session import work_dir
 from riskflow.streaming.common import idempotent_batches
 from riskflow.streaming.records import current_kept, current_profiles
@@ -38,6 +38,13 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _profiles_batch(spark: SparkSession, state_root: str, pos: int) -> DataFrame:
+    """The profiles written after run ``pos`` (empty before the first run)."""
+    if pos < 0:
+        return spark.createDataFrame([], PROFILE)
+    return spark.read.schema(PROFILE).parquet(f"{state_root}/profiles/batch={pos}")
+
+
 def run_order(job: IngestJob) -> list[tuple[int, int]]:
     """(position, run_id) of every run, by request time then run id.
 
@@ -69,25 +76,32 @@ def ingest_incrementally(job: IngestJob, state_root: str, stop_after: int | None
         write_rejects(rejected_records(std).select(*RAW_COLUMNS, "rejection_reason"), pos)
 
         run_best = D.deduplicate(valid_records(std))
-        before = current_kept(spark, f"{state_root}/clean", valid_schema, upto=pos - 1)
-        contenders = D.with_duplicate_key(before).join(
-            D.with_duplicate_key(run_best).select(*D.KEY), list(D.KEY), "left_semi"
-        ).drop("company_key", "desc_key")
-        winners = D.with_duplicate_key(D.deduplicate(contenders.unionByName(run_best)))
-        changes = winners.filter(F.col("run_id") == F.lit(run_id)).select(
-            "company_key", "desc_key", *valid_schema.fieldNames()).persist()
+        # The clean table before this run, read once and reused below.
+        before = current_kept(spark, f"{state_root}/clean", valid_schema, upto=pos - 1).persist()
+        changes = None
         try:
+            contenders = D.with_duplicate_key(before).join(
+                D.with_duplicate_key(run_best).select(*D.KEY), list(D.KEY), "left_semi"
+            ).drop("company_key", "desc_key")
+            winners = D.with_duplicate_key(D.deduplicate(contenders.unionByName(run_best)))
+            changes = winners.filter(F.col("run_id") == F.lit(run_id)).select(
+                "company_key", "desc_key", *valid_schema.fieldNames()).persist()
             write_clean(changes, pos)
-            replaced = D.with_duplicate_key(before).join(changes.select(*D.KEY), list(D.KEY), "left_semi")
+            keyed_before = D.with_duplicate_key(before)
+            replaced = keyed_before.join(changes.select(*D.KEY), list(D.KEY), "left_semi")
             touched = changes.select("company_name").unionByName(replaced.select("company_name")).distinct()
-            kept = current_kept(spark, f"{state_root}/clean", valid_schema, upto=pos)
+            # The clean table after this run: the rows before it, minus replaced keys, plus the changes.
+            kept = keyed_before.join(changes.select(*D.KEY), list(D.KEY), "left_anti").unionByName(
+                changes.select(*keyed_before.columns)).drop("company_key", "desc_key")
             fresh = build_profiles(score_events(kept.join(touched, "company_name", "left_semi"), job.as_of),
                                    job.rules.scoring)
-            previous = current_profiles(spark, f"{state_root}/profiles", upto=pos - 1)
+            previous = _profiles_batch(spark, state_root, pos - 1)
             write_profiles(previous.join(touched, "company_name", "left_anti").unionByName(
                 fresh.select(*PROFILE_COLUMNS)), pos)
         finally:
-            changes.unpersist()
+            before.unpersist()
+            if changes is not None:
+                changes.unpersist()
         out = fs.create(marker, True)
         out.close()
         done += 1
