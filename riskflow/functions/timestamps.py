@@ -28,7 +28,7 @@ _FORMATS = (
      "$1 $2 $3 $4 $5 $6"),
     # yyyy-mm-ddThh:mm:ss with a +hh:mm, +hhmm, -hh:mm, -hhmm or Z offset, which is dropped
     (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + "[Tt]" + _D12 + ":" + _D12 + ":" + _D12
-     + r"([+-][0-9]{2}:?[0-5][0-9]|Z)$", "$1 $2 $3 $4 $5 $6"),
+     + r"([+-][0-9]{2}:?[0-5][0-9]|Z)$", "$1 $2 $3 $4 $5 $6 $7"),
     # yyyy-mm-dd hh:mm:ss
     (r"^" + _Y4 + "-" + _D12 + "-" + _D12 + " " + _D12 + ":" + _D12 + ":" + _D12 + "$", "$1 $2 $3 $4 $5 $6"),
     # yyyy/mm/dd hh:mm
@@ -46,11 +46,13 @@ _FORMATS = (
 )
 
 
-def parse_timestamp_text(s: Column) -> Column:
+def parse_timestamp_text(s: Column, convert_offsets: bool = False) -> Column:
     """UTC timestamp of publication-time text whose white space is already collapsed.
 
     Pass a projected column (``collapse_space`` of the raw value) so that the
-    cleaning runs once per row rather than once per shape.
+    cleaning runs once per row rather than once per shape.  By default a UTC
+    offset is dropped and the wall time is read as UTC; ``convert_offsets``
+    applies the offset instead (10:00+02:00 becomes 08:00 UTC).
     """
     parts_text = None
     for pattern, template in _FORMATS:
@@ -69,17 +71,25 @@ def parse_timestamp_text(s: Column) -> Column:
     second = F.when(parts[5].cast("int") < 60, parts[5].cast("int"))
     # No outer condition: every use of the split parts is an argument, so
     # Spark evaluates the shape matching and the split once per row.
-    return F.try_make_timestamp(parts[0].cast("int"), month, parts[2].cast("int"), parts[3].cast("int"),
+    wall = F.try_make_timestamp(parts[0].cast("int"), month, parts[2].cast("int"), parts[3].cast("int"),
                                 parts[4].cast("int"), second, F.lit("UTC"))
+    if not convert_offsets:
+        return wall
+    offset = F.regexp_replace(F.coalesce(F.try_element_at(parts, F.lit(7)), F.lit("Z")), ":", "")
+    minutes = F.when(offset == "Z", F.lit(0)).otherwise(
+        F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 4, 2).cast("int")))
+    return F.timestamp_micros(F.unix_micros(wall) - minutes.cast("long") * F.lit(60_000_000))
 
 
-def standardize_timestamp(c: Column) -> Column:
+def standardize_timestamp(c: Column, convert_offsets: bool = False) -> Column:
     """UTC timestamp of a publication-time spelling, or null when none fits.
 
     White space is collapsed first; a missing time is midnight; an offset is
-    dropped, not applied (the wall time is read as UTC).
+    dropped, not applied (the wall time is read as UTC), unless
+    ``convert_offsets`` is set.
     """
-    return parse_timestamp_text(collapse_space(c))
+    return parse_timestamp_text(collapse_space(c), convert_offsets)
 
 
 def utc_date(ts: Column) -> Column:

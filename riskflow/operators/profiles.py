@@ -97,6 +97,17 @@ def build_profiles(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scorin
     return scores.join(summary, keys, "left").select(*cols)
 
 
+def merge_name_case(scored: DataFrame) -> DataFrame:
+    """Give names that differ only in case one display name: the least of them.
+
+    The name map has one row per lower-cased name and is built with a partial
+    aggregation, so a company with very many events costs no single task.
+    """
+    names = scored.groupBy(F.lower("company_name").alias("_lk")).agg(F.min("company_name").alias("_display"))
+    return scored.join(names, F.lower(scored["company_name"]) == names["_lk"]).withColumn(
+        "company_name", F.col("_display")).drop("_lk", "_display")
+
+
 def score_statistics(profiles: DataFrame) -> DataFrame:
     """Mean, median, population deviation and 90th percentile of risk scores.
 

@@ -33,7 +33,7 @@ def _quoted(prefix_msg: str, raw: str):
     return F.concat(F.lit(head), F.col(raw), F.lit(tail))
 
 
-def standardize_records(raw: DataFrame) -> DataFrame:
+def standardize_records(raw: DataFrame, convert_offsets: bool = False) -> DataFrame:
     """Add the standardised values and ``rejection_reason`` (null when valid).
 
     Each cleaned value is projected once as its own column so that the
@@ -50,7 +50,7 @@ def standardize_records(raw: DataFrame) -> DataFrame:
         canonical_from_clean(F.col("_category_text")).alias("_category"),
         coerce_severity(F.col("severity")).alias("_severity"),
         coerce_confidence(F.col("confidence")).alias("_confidence"),
-        parse_timestamp_text(F.col("_published_text")).alias("_published"),
+        parse_timestamp_text(F.col("_published_text"), convert_offsets).alias("_published"),
     )
     company = F.col("company_name")
     blank_company = company.isNull() | (strip_space(company) == "") | (F.col("_company") == "")

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskflow.operators.dedup import deduplicate
-from riskflow.operators.profiles import build_profiles
+from riskflow.operators.profiles import build_profiles, merge_name_case
 from riskflow.operators.quality import rejected_records, standardize_records, valid_records
 from riskflow.operators.scoring import as_of_date, score_events
 from riskflow.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
@@ -39,7 +39,9 @@ class IngestJob:
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, **kw) -> "IngestJob":
         paths = [f"{root.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
-        return cls(spark, load_tables(spark, root), fingerprint=input_fingerprint(spark, paths), **kw)
+        rules = kw.get("rules", DEFAULT_RULES)
+        fingerprint = input_fingerprint(spark, paths, repr(rules))
+        return cls(spark, load_tables(spark, root), fingerprint=fingerprint, **kw)
 
     def _land(self, build, name: str) -> DataFrame:
         if self.fingerprint is None:
@@ -59,7 +61,8 @@ class IngestJob:
         the optimizer from pushing the validity filter below the projection,
         which would evaluate every regular expression twice.
         """
-        return self._land(lambda: standardize_records(self.raw), "standardized_records")
+        return self._land(lambda: standardize_records(self.raw, self.rules.convert_offsets),
+                          "standardized_records")
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -76,7 +79,8 @@ class IngestJob:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return score_events(self.kept, self.as_of, self.rules.scoring)
+        scored = score_events(self.kept, self.as_of, self.rules.scoring)
+        return merge_name_case(scored) if self.rules.merge_name_case else scored
 
     @cached_property
     def profiles(self) -> DataFrame:

@@ -132,6 +132,10 @@ class FeedRules:
 class Rules:
     scoring: ScoringRules = field(default_factory=ScoringRules)
     feed: FeedRules = field(default_factory=FeedRules)
+    # Apply a timestamp's UTC offset instead of dropping it.
+    convert_offsets: bool = False
+    # Profile names that differ only in case ('ACME', 'Acme') as one company.
+    merge_name_case: bool = False
 
 
 DEFAULT_RULES = Rules()

@@ -93,3 +93,14 @@ def test_job_matches_sql(spark, data_dir, which, job, sql):
     want = sorted((tuple(norm(x) for x in r) for r in cur.fetchall()), key=repr)
     assert df.columns == [c[0] for c in cur.description]
     assert got == want
+
+
+def test_event_search_filters_reach_the_scan(spark, data_dir):
+    from riskflow.operators import search as S
+    from riskflow.plans.context import IngestJob
+
+    job = IngestJob.from_root(spark, os.path.join(data_dir, "sf0.001"))
+    df = S.search_events(job.scored, category="CYBER_SECURITY", min_score=30)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(category), EqualTo(category,cybersecurity)" in plan
+    assert "PythonUDF" not in plan

@@ -135,3 +135,10 @@ def test_fill_optional_text(spark):
 def test_parse_bound(spark, bound, end, expected):
     df = spark.createDataFrame([(bound,)], "v string")
     assert df.select(RF.parse_bound(F.col("v"), end)).first()[0] == expected
+
+
+def test_timestamp_offsets_can_be_applied(spark):
+    df = spark.createDataFrame([("2026-07-20T01:30:00+05:30",), ("2026-07-20T10:00:00-0400",),
+                                ("2026-07-20T10:00:00Z",), ("2026-07-20",)], "v string")
+    got = [r[0] for r in df.select(RF.standardize_timestamp(F.col("v"), convert_offsets=True)).collect()]
+    assert got == [ts(2026, 7, 19, 20, 0), ts(2026, 7, 20, 14, 0), ts(2026, 7, 20, 10, 0), ts(2026, 7, 20)]

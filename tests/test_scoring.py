@@ -124,3 +124,16 @@ def test_dedup_plan_limits_groups_before_shuffle(spark):
     plan = D.deduplicate(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_merge_name_case(spark):
+    df = scored_rows(spark, [("ACME", 80.0), ("Acme", 20.0), ("Beta", 50.0)])
+    merged = P.merge_name_case(df)
+    got = {r.company_name: (r.risk_score, r.event_count) for r in P.build_profiles(merged).collect()}
+    assert got == {"ACME": (50.0, 2), "Beta": (50.0, 1)}
+
+
+def test_top_ten_is_limited_before_the_shuffle(spark):
+    df = scored_rows(spark, [("Acme", 10.0)])
+    plan = P.top_events(df)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
