@@ -19,6 +19,13 @@ from riskflow.sources.tables import load_tables
 HIGH_SCORE = 70.0
 
 
+def exact_mean_score(cents_col: str = "score_cents"):
+    """Mean of 2-decimal scores from their integer hundredths: the sum is exact
+    and the one division is correctly rounded, so the result does not depend
+    on how rows are partitioned or ordered."""
+    return F.sum(cents_col) / (F.count(cents_col) * F.lit(100.0))
+
+
 def _job(spark: SparkSession, root: str) -> IngestJob:
     return IngestJob.from_root(spark, root)
 
@@ -162,10 +169,11 @@ def new_companies_by_run(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_level_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Companies, events and mean score in each risk level."""
-    return _job(spark, root).profiles.groupBy("risk_level").agg(
+    profiles = _job(spark, root).profiles.withColumn("_cents", F.round(F.col("risk_score") * 100).cast("long"))
+    return profiles.groupBy("risk_level").agg(
         F.count(F.lit(1)).cast("long").alias("companies"),
         F.sum("event_count").cast("long").alias("events"),
-        F.avg("risk_score").alias("mean_score"),
+        exact_mean_score("_cents").alias("mean_score"),
     )
 
 
@@ -174,7 +182,7 @@ def country_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     return _job(spark, root).scored.groupBy("country").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.count_distinct("company_name").cast("long").alias("companies"),
-        F.avg("event_risk_score").alias("mean_score"),
+        exact_mean_score().alias("mean_score"),
         F.max("event_risk_score").alias("max_score"),
     )
 
@@ -186,7 +194,7 @@ def monthly_category_trend(spark: SparkSession, root: str) -> DataFrame:
     return scored.groupBy(month.alias("month"), "category").agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.count_distinct("company_name").cast("long").alias("companies"),
-        F.avg("event_risk_score").alias("mean_score"),
+        exact_mean_score().alias("mean_score"),
     )
 
 
