@@ -118,25 +118,36 @@ def _with_key_variants(cells: DataFrame, rest: list[str]) -> DataFrame:
     return cells.select(F.explode(variants).alias("_v"), *rest).select("_v.ck", "_v.cat", "_v.ctry", *rest)
 
 
-def _event_cells(scored: DataFrame, used: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Scored events counted per key variant and (day, score), and per (second, score).
-
-    Only key variants that some request uses are kept.  Both tables are
-    bounded by the calendar span and the score range, not by the number of
-    events: a day has at most 10,001 score values and 86,400 seconds.
-    """
-    base = scored.select(
+def _event_base(scored: DataFrame) -> DataFrame:
+    return scored.select(
         name_key(F.col("company_name")).alias("ck"), "category", F.lower("country").alias("ctry"),
         "published_at", "score_cents",
     )
+
+
+def _day_cells(scored: DataFrame, used: DataFrame) -> DataFrame:
+    """Scored events counted per key variant, UTC day and score.
+
+    Bounded by the calendar span and the 10,001 score values per key, not by
+    the number of events; only key variants some request uses are kept.
+    """
     keys = ["ck", "cat", "ctry"]
-    by_second = base.groupBy("ck", "category", "ctry", "published_at", "score_cents").agg(
+    by_day = _event_base(scored).groupBy(
+        "ck", "category", "ctry", utc_date(F.col("published_at")).alias("day"), "score_cents"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    cells = _with_key_variants(by_day, ["day", "score_cents", "n"])
+    cells = cells.join(used, [cells[k].eqNullSafe(used[k]) for k in keys], "left_semi")
+    return cells.groupBy(*keys, "day", "score_cents").agg(F.sum("n").alias("n"))
+
+
+def _second_cells(scored: DataFrame, used: DataFrame) -> DataFrame:
+    """Scored events counted per key variant, second and score, for partial days."""
+    keys = ["ck", "cat", "ctry"]
+    by_second = _event_base(scored).groupBy("ck", "category", "ctry", "published_at", "score_cents").agg(
         F.count(F.lit(1)).alias("n"))
-    seconds = _with_key_variants(by_second, ["published_at", "score_cents", "n"])
-    seconds = seconds.join(used, [seconds[k].eqNullSafe(used[k]) for k in keys], "left_semi")
-    seconds = seconds.withColumn("day", utc_date(F.col("published_at")))
-    days = seconds.groupBy(*keys, "day", "score_cents").agg(F.sum("n").alias("n"))
-    return days, seconds
+    cells = _with_key_variants(by_second, ["published_at", "score_cents", "n"])
+    cells = cells.join(used, [cells[k].eqNullSafe(used[k]) for k in keys], "left_semi")
+    return cells.withColumn("day", utc_date(F.col("published_at")))
 
 
 def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
@@ -183,7 +194,9 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
         (e_partial & ~(s_partial & (s_day == e_day))).alias("e_part"),
         s_day.alias("s_day"), e_day.alias("e_day"),
     )
-    days, seconds = _event_cells(scored, asked.select(*keys).distinct())
+
+    used = asked.select(*keys).distinct()
+    days = _day_cells(scored, used)
 
     def on_keys(a, c):
         return [a[k].eqNullSafe(c[k]) for k in keys]
@@ -193,6 +206,11 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
         asked["lo"].isNull() | (days["day"] >= asked["lo"]),
         asked["hi"].isNull() | (days["day"] <= asked["hi"]),
     ]).groupBy(*[asked[c] for c in tuple_cols]).agg(F.sum(days["n"]).alias("n"))
+    # Second-level cells are needed only when some bound has a time of day.
+    if asked.filter("s_part OR e_part").limit(1).count() == 0:
+        counted = full.groupBy(*tuple_cols).agg(F.sum("n").cast("long").alias("matches"))
+        return _attach_matches(shaped, counted, tuple_cols)
+    seconds = _second_cells(scored, used)
     first = asked.filter("s_part")
     first_n = first.join(seconds, on_keys(first, seconds) + [
         seconds["day"] == first["s_day"], seconds["score_cents"] >= first["t"],
@@ -207,6 +225,10 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     ]).groupBy(*[last[c] for c in tuple_cols]).agg(F.sum(seconds["n"]).alias("n"))
     counted = full.unionByName(first_n).unionByName(last_n).groupBy(*tuple_cols).agg(
         F.sum("n").cast("long").alias("matches"))
+    return _attach_matches(shaped, counted, tuple_cols)
+
+
+def _attach_matches(shaped: DataFrame, counted: DataFrame, tuple_cols: list[str]) -> DataFrame:
     out = shaped.join(counted, [shaped[c].eqNullSafe(counted[c]) for c in tuple_cols], "left")
     return out.select(
         shaped["request_id"], "filters", "accepted",
