@@ -201,11 +201,61 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     def on_keys(a, c):
         return [a[k].eqNullSafe(c[k]) for k in keys]
 
-    full = asked.join(days, on_keys(asked, days) + [
-        days["score_cents"] >= asked["t"],
-        asked["lo"].isNull() | (days["day"] >= asked["lo"]),
-        asked["hi"].isNull() | (days["day"] <= asked["hi"]),
-    ]).groupBy(*[asked[c] for c in tuple_cols]).agg(F.sum(days["n"]).alias("n"))
+    # Whole days: per (key variant, threshold) pair, events at or above the
+    # threshold counted per day and summed over days, so a request's range is
+    # two lookups.  Pairs leave out the dates, so there are far fewer of them
+    # than requests, and each pair's running sum spans at most its calendar.
+    pairs = asked.select(*keys, "t").distinct()
+    per_day = pairs.join(days, on_keys(pairs, days) + [days["score_cents"] >= pairs["t"]]).groupBy(
+        *[pairs[k] for k in keys], pairs["t"], days["day"]).agg(F.sum(days["n"]).alias("n"))
+    pair_cols = keys + ["t"]
+    by_day = Window.partitionBy(*pair_cols).orderBy("day")
+    running = per_day.select(
+        *pair_cols, "day",
+        F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        F.lead("day").over(by_day).alias("_next"),
+    )
+    dense = running.select(
+        *pair_cols,
+        F.explode(F.sequence(F.col("day"), F.coalesce(F.date_sub("_next", 1), F.col("day")))).alias("d"),
+        "upto",
+    )
+    span = per_day.groupBy(*pair_cols).agg(
+        F.sum("n").alias("total"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+    def upto(frame: DataFrame, day_col: str, name: str) -> DataFrame:
+        """Events of the pair up to and including ``day_col`` (null day = all days)."""
+        # Fresh column names per lookup keep the two lookups apart.
+        sp = span.select(*[F.col(c).alias(f"_{name}_{c}") for c in span.columns])
+        dn = dense.select(*[F.col(c).alias(f"_{name}_{c}") for c in dense.columns])
+
+        def pair_match(other):
+            return [frame[k].eqNullSafe(other[f"_{name}_{k}"]) for k in keys] + [frame["t"] == other[f"_{name}_t"]]
+
+        total, first_day, last_day = (F.col(f"_{name}_{c}") for c in ("total", "first_day", "last_day"))
+        day = F.col(day_col)
+        clamped = frame.join(sp, pair_match(sp), "left").withColumn(
+            "_d", F.when(day.isNotNull() & (day >= first_day) & (day < last_day), day))
+        looked = clamped.join(dn, [clamped[k].eqNullSafe(dn[f"_{name}_{k}"]) for k in keys]
+                              + [clamped["t"] == dn[f"_{name}_t"], clamped["_d"] == dn[f"_{name}_d"]], "left")
+        value = (
+            F.when(total.isNull(), F.lit(0))
+            .when(day.isNull() | (day >= last_day), total)
+            .when(day < first_day, F.lit(0))
+            .otherwise(F.col(f"_{name}_upto"))
+        )
+        return looked.select(*[clamped[c] for c in frame.columns], value.cast("long").alias(name))
+
+    ranged = asked.select(*tuple_cols, "lo", "hi", F.date_sub("lo", 1).alias("_before"))
+    with_hi = upto(ranged, "hi", "_to_hi")
+    with_lo = upto(with_hi.withColumn("_lo_probe", F.when(F.col("lo").isNotNull(), F.col("_before"))),
+                   "_lo_probe", "_to_lo")
+    full = with_lo.select(
+        *tuple_cols,
+        F.when(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") > F.col("hi")), F.lit(0))
+        .when(F.col("lo").isNull(), F.col("_to_hi"))
+        .otherwise(F.col("_to_hi") - F.col("_to_lo")).alias("n"),
+    )
     # Second-level cells are needed only when some bound has a time of day.
     if asked.filter("s_part OR e_part").limit(1).count() == 0:
         counted = full.groupBy(*tuple_cols).agg(F.sum("n").cast("long").alias("matches"))
