@@ -178,7 +178,10 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
         F.coalesce(_threshold_cents(F.col("min_score")), F.lit(0)).alias("t"),
         F.when(F.col("start_date") != "", start).alias("s"),
         F.when(F.col("end_date") != "", end).alias("e"),
-    )
+    ).checkpoint(eager=True)
+    # Checkpoints below: the shaped requests, the cells and the per-pair day
+    # counts are each read by several branches; computing them once keeps the
+    # plan from repeating the text rules and the scans in every branch.
     keys = ["ck", "cat", "ctry"]
     tuple_cols = keys + ["t", "s", "e"]
     day_us = 86_400_000_000
@@ -196,7 +199,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
     used = asked.select(*keys).distinct()
-    days = _day_cells(scored, used)
+    days = _day_cells(scored, used).checkpoint(eager=True)
 
     def on_keys(a, c):
         return [a[k].eqNullSafe(c[k]) for k in keys]
@@ -207,7 +210,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     # than requests, and each pair's running sum spans at most its calendar.
     pairs = asked.select(*keys, "t").distinct()
     per_day = pairs.join(days, on_keys(pairs, days) + [days["score_cents"] >= pairs["t"]]).groupBy(
-        *[pairs[k] for k in keys], pairs["t"], days["day"]).agg(F.sum(days["n"]).alias("n"))
+        *[pairs[k] for k in keys], pairs["t"], days["day"]).agg(F.sum(days["n"]).alias("n")).checkpoint(eager=True)
     pair_cols = keys + ["t"]
     by_day = Window.partitionBy(*pair_cols).orderBy("day")
     running = per_day.select(
@@ -219,7 +222,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
         *pair_cols,
         F.explode(F.sequence(F.col("day"), F.coalesce(F.date_sub("_next", 1), F.col("day")))).alias("d"),
         "upto",
-    )
+    ).checkpoint(eager=True)
     span = per_day.groupBy(*pair_cols).agg(
         F.sum("n").alias("total"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
