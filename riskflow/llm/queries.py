@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import bpe, language, licenses, near_text, page_text, sharding, token_files
+from riskflow.llm import bpe, decontaminate, katz, language, licenses, near_text, near_vectors, page_text, sharding, token_files
 from riskflow.llm.texts import fold, text_crc32
 from riskflow.session import fresh_path
 
@@ -36,6 +36,21 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding, within its label."""
+    return near_vectors.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document, learned from nine of ten folds."""
+    docs = _table(spark, root, "documents")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    path = fresh_path(spark, "katz-model")
+    model = katz.fit_katz(docs.filter(~held_out), path)
+    return katz.score_katz(docs, model, path, keep={"held_out": held_out}).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licenses that every document names or restates."""
     found = licenses.scan_licenses(_table(spark, root, "documents"))
@@ -66,3 +81,8 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.encoding_digests(_table(spark, root, "documents"), tokenizer_definition())
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the place and the item."""
+    return decontaminate.find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
