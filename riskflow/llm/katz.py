@@ -27,7 +27,7 @@ from riskflow.llm.words import word_hashes
 from riskflow.session import land, ship_package
 
 #: Classes of pairs: the most frequent words, the end of a text among them, and one for the rest.
-CLASSES = 2048
+CLASSES = 1024
 #: Most words whose counts are sent to every executor, 16 bytes each; the others are looked up by a join.
 BROADCAST_WORDS = 1 << 19
 #: Largest count that Good-Turing discounts.
