@@ -24,8 +24,11 @@ def _is_decimal(c: Column) -> Column:
 
 def _threshold_cents(c: Column) -> Column:
     """Smallest whole number of hundredths that satisfies ``score >= value``."""
-    v = F.trim(c).try_cast("decimal(38,10)")
-    return F.least(F.greatest(F.ceil(v * 100), F.lit(0)), F.lit(_TOP_CENTS + 1)).cast("int")
+    text = F.trim(c)
+    about = text.try_cast("double")
+    exact = F.ceil(text.try_cast("decimal(38,10)") * 100)
+    # Doubles decide outside the range of scores, where a decimal may not hold the value.
+    return F.when(about > 100, F.lit(_TOP_CENTS + 1)).when(about <= 0, F.lit(0)).otherwise(exact).cast("int")
 
 
 def answer_company_lookups(requests: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -82,7 +85,9 @@ def answer_company_filters(requests: DataFrame, profiles: DataFrame, scored: Dat
     valid = (F.col("minimum_score").isNull() | _is_decimal(F.col("minimum_score"))) & (
         F.col("row_limit").isNull() | F.trim(F.col("row_limit")).rlike(INTEGER_LITERAL)
     )
-    limit = F.coalesce(F.trim(F.col("row_limit")).try_cast("long"), F.lit(DEFAULT_LIMIT).cast("long"))
+    # A whole number beyond a long limits nothing, or everything if it is negative.
+    beyond = F.when(F.trim("row_limit").startswith("-"), F.lit(-1)).otherwise(F.lit((1 << 63) - 1)).cast("long")
+    limit = F.coalesce(F.trim(F.col("row_limit")).try_cast("long"), beyond)
     shaped = reqs.select(
         "request_id",
         valid.alias("valid"),

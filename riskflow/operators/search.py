@@ -78,8 +78,17 @@ def count_filters(company, category, min_score, country, start, end) -> int:
 
 
 def events_in_range(scored: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Scored events published within [start, end]; a date-only end covers its day."""
+    """Scored events published within [start, end]; a date-only end covers its day.
+
+    A bound that is no date or time raises ``ValueError``.
+    """
     out = scored
+    bounds = [F.lit(None) if not b else parse_bound(F.lit(b), end=False) for b in (start, end)]
+    if start or end:
+        read = scored.sparkSession.range(1).select(*bounds).first()
+        for text, value in zip((start, end), read):
+            if text and value is None:
+                raise ValueError(f"not a date or time: {text!r}")
     if start:
         out = out.filter(F.col("published_at") >= parse_bound(F.lit(start), end=False))
     if end:

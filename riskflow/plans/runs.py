@@ -35,10 +35,10 @@ class PerRunIngest:
 
     @cached_property
     def run_as_of(self) -> DataFrame:
-        """run_id and as_of_date: the run's as-of argument, or the default when not given."""
+        """run_id and as_of_date: the run's as-of argument, or the default when not given; one that is no date is an error."""
         return self.job.tables.runs.select(
             "run_id",
-            F.coalesce(F.col("as_of").try_cast("date"), F.lit(self.default_as_of).cast("date")).alias("as_of_date"),
+            F.coalesce(F.col("as_of").cast("date"), F.lit(self.default_as_of).cast("date")).alias("as_of_date"),
         )
 
     @cached_property

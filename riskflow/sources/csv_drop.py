@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from riskflow.rules import RAW_FIELDS
 
-# Lines are parsed into this many positional cells, then mapped to fields by
-# the file's header, so a header in another order still lands correctly.
-_MAX_CELLS = 16
-_CELLS = ", ".join(f"c{i} string" for i in range(_MAX_CELLS))
 _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -39,6 +35,12 @@ def file_headers(csv_lines: DataFrame) -> DataFrame:
     ).dropDuplicates(["file_name"])
 
 
+def _widest_header(csv_lines: DataFrame) -> int:
+    """Columns of the widest header among all files."""
+    widest = csv_lines.filter(F.col("line_no") == 1).agg(F.max(F.size(F.split("line", ",")))).first()[0]
+    return widest or len(RAW_FIELDS)
+
+
 def record_lines(csv_lines: DataFrame) -> DataFrame:
     """The lines that hold records: after line 1 and not empty."""
     return csv_lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
@@ -50,10 +52,11 @@ def parse_record_lines(records: DataFrame, csv_lines: DataFrame, keep=()) -> Dat
     The header positions are worked out once per file; each line is parsed
     once into an array of cells, and each field picks its cell by position.
     """
-    parsed = F.from_csv(F.col("line"), _CELLS, _CSV_OPTIONS)
+    width = _widest_header(csv_lines)
+    parsed = F.from_csv(F.col("line"), ", ".join(f"c{i} string" for i in range(width)), _CSV_OPTIONS)
     cells = records.select(
         "run_id", "file_name", "line_no", *keep,
-        F.array(*[parsed[f"c{i}"] for i in range(_MAX_CELLS)]).alias("_cells"),
+        F.array(*[parsed[f"c{i}"] for i in range(width)]).alias("_cells"),
     )
     with_header = cells.join(file_headers(csv_lines), "file_name", "left")
 

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from riskflow.rules import RAW_FIELDS
 from riskflow.schemas import RAW_RECORD
 
-_RECORDS = "array<struct<" + ", ".join(f"{f}: string" for f in RAW_FIELDS) + ">>"
+_RECORDS = "r array<struct<" + ", ".join(f"{f}: string" for f in RAW_FIELDS) + ">>"
+# A number outside strings, after whatever stands before it.  Put in quotes, it is read as the text it is written in.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_bodies(snapshots: DataFrame) -> DataFrame:
     """Add ``records`` (array of raw-record structs, null when the body does not parse)."""
     body = F.regexp_replace(F.col("body"), "^\ufeff", "")
-    is_array = F.regexp_replace(body, r"^\s+", "").startswith("[")
-    parsed = F.from_json(body, _RECORDS, {"mode": "PERMISSIVE"})
-    return snapshots.withColumn("records", F.when(is_array, parsed))
+    # Inside an object, text after the array makes the whole body invalid.
+    quoted = F.concat(F.lit('{"r":'), F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), F.lit("}"))
+    parsed = F.from_json(quoted, _RECORDS, {"mode": "PERMISSIVE"})["r"]
+    return snapshots.withColumn("records", F.when(body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$"), parsed))
 
 
 def snapshot_records(parsed: DataFrame) -> DataFrame:

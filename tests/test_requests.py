@@ -151,3 +151,10 @@ def test_event_searches_with_times_of_day(spark):
         "start_date", "end_date")
     got = {r.request_id: r.matches for r in Q.answer_event_searches(reqs, events).collect()}
     assert got == {1: 2, 2: 1, 3: 3, 4: 1, 5: 1, 6: 0}
+
+
+def test_huge_thresholds_match_nothing(spark):
+    df = spark.createDataFrame([("1e30",), ("-1e30",), ("39.991",), ("100",), ("0",)], "v string")
+    from pyspark.sql import functions as F
+
+    assert [r[0] for r in df.select(Q._threshold_cents(F.col("v"))).collect()] == [10_001, 0, 4000, 10_000, 0]
