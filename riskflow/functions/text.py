@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskflow.rules import LEGAL_FORM_PATTERN
+from riskflow.rules import legal_form_pattern
 
 # White space as Python's str.split() sees it: Unicode white space plus the
 # four ASCII information separators.  (?U) makes \s Unicode-aware in Java.
@@ -51,7 +51,7 @@ def standardize_company(c: Column) -> Column:
     all-capital words and capitalise the others.
     """
     step1 = _strip_trailing_punct(collapse_space(c))
-    step2 = F.regexp_replace(step1, LEGAL_FORM_PATTERN, "")
+    step2 = F.regexp_replace(step1, "(?iU)" + legal_form_pattern(), "")
     step3 = _strip_trailing_punct(F.regexp_replace(step2, r"^ +", ""))
     words = F.split(step3, " +")
     return F.array_join(F.transform(words, _fix_word_case), " ")

@@ -3,23 +3,14 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``, whose
   rank error is at most 1 / accuracy.
-* Heavy hitters use Misra-Gries summaries (Misra & Gries 1982), which are
-  mergeable (Agarwal et al. 2012): every partition keeps at most k counters,
-  summaries are merged with a distributed sum, and the merged counts are
-  lowered by the (k+1)-th largest count.  An item's estimate is at most its
-  true count and at least its true count minus N / (k + 1).
+* Heavy hitters use Spark's ``approx_top_k``, a mergeable sketch of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.session import ship_package
-
 
 def approx_distinct_by(df: DataFrame, group_col: str, value_col: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ``value_col`` values per ``group_col`` (relative standard deviation ``rsd``)."""
@@ -35,32 +26,14 @@ def approx_quantiles(df: DataFrame, value_col: str, qs: list[float], accuracy: i
     )
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for batch in batches:
-            for item, n in batch["item"].value_counts(dropna=False).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        yield pd.DataFrame({"item": list(counters.keys()), "n": list(counters.values())})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, item_col: str, k: int) -> DataFrame:
-    """Misra-Gries estimates (item, estimate) with at most k survivors.
+def heavy_hitters(df: DataFrame, item_col: str, share: float, error: float = 0.001) -> DataFrame:
+    """Items that make up at least ``share`` of the rows: item, estimate and total rows.
 
-    Each estimate is within N / (k + 1) below the true count.
+    One aggregation with a mergeable sketch of bounded size.  Estimates are
+    within ``error`` of the total; items just below the share may appear.
     """
-    ship_package(df.sparkSession)
-    items = df.select(F.col(item_col).alias("item"))
-    local = items.mapInPandas(_misra_gries(k), "item string, n long")
-    merged = local.groupBy("item").agg(F.sum("n").alias("n"))
-    # The (k+1)-th largest merged count: one number, found with a bounded
-    # top-(k+1) selection.
-    top = merged.orderBy(F.col("n").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("_m"), F.min("n").alias("_least")).first()
-    cut = top["_least"] if top["_m"] > k else 0
-    return merged.select("item", (F.col("n") - F.lit(cut)).alias("estimate")).filter(F.col("estimate") > 0)
+    top = F.call_function("approx_top_k", F.col(item_col), F.lit(int(1 / (share - error)) + 1), F.lit(int(4 / error)))
+    got = df.filter(F.col(item_col).isNotNull()).agg(top.alias("_top"), F.count(F.lit(1)).alias("total"))
+    items = got.select(F.explode("_top").alias("_i"), "total")
+    return items.select(F.col("_i.item").alias("item"), F.col("_i.count").alias("estimate"), "total").filter(
+        F.col("estimate") >= F.col("total") * (share - error))

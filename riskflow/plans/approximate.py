@@ -25,14 +25,9 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_heavy_companies(spark: SparkSession, root: str, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """Companies holding at least ``share`` of scored events, estimated within ``error`` x N."""
-    scored = IngestJob.from_root(spark, root).scored
-    k = int(1 / error)
-    est = sketches.heavy_hitters(scored, "company_name", k)
-    total = scored.count()
-    # Estimates are at most N/(k+1) below the truth, so a cut at (share - error) x N
-    # keeps every company at or above the share and none below half of it.
-    return est.filter(F.col("estimate") >= F.lit((share - error) * total)).select(
+    found = sketches.heavy_hitters(IngestJob.from_root(spark, root).scored, "company_name", share, error)
+    return found.select(
         F.col("item").alias("company_name"),
         F.col("estimate").cast("double").alias("events_estimate"),
-        (F.col("estimate") / F.lit(float(max(total, 1)))).alias("share"),
+        (F.col("estimate") / F.col("total")).alias("share"),
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskflow.session import ship_package
 from riskflow.sources.live_feed import PagedFeedDataSource
@@ -17,11 +16,3 @@ def read_live_feed(spark: SparkSession, run_ids: list[int], **options: str) -> D
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
-
-
-def scan_paged_feed_live(spark: SparkSession, root: str) -> DataFrame:
-    """Every run's feed fetched again through the data source, replaying the recorded responses."""
-    base = root.rstrip("/")
-    runs = [r.run_id for r in spark.read.parquet(f"{base}/ingest_runs.parquet").select("run_id").collect()]
-    return read_live_feed(spark, runs, transport="replay", replay_pages=f"{base}/feed_pages.parquet",
-                          replay_runs=f"{base}/ingest_runs.parquet").filter(F.col("status").isNotNull())

@@ -38,15 +38,6 @@ CATEGORY_ALIASES: tuple[tuple[str, str], ...] = (
     ("legal/regulatory", "legal_regulatory"),
 )
 
-CANONICAL_CATEGORIES: tuple[str, ...] = (
-    "cybersecurity",
-    "supply_chain",
-    "financial",
-    "leadership",
-    "fraud_reputation",
-    "legal_regulatory",
-)
-
 # Country spellings (lower-cased, white space collapsed) and their full names.
 COUNTRY_ALIASES: tuple[tuple[str, str], ...] = (
     ("usa", "United States"),
@@ -64,13 +55,29 @@ COUNTRY_ALIASES: tuple[tuple[str, str], ...] = (
     ("japan", "Japan"),
 )
 
-# Legal-form words removed from company names: a case-insensitive, whole-word
-# match anywhere in the name (Java regular-expression syntax, Unicode mode).
-LEGAL_FORM_PATTERN = (
-    r"(?iU)\b(pvt\.?\s*ltd\.?|ltd\.?|inc\.?|corp\.?|corporation|co\.?|plc\.?"
-    r"|private\s+limited|limited)\b"
+# Legal forms removed from company names, matched as whole words in any case.
+# A form may be written with a dot after it; between its words, white space is
+# optional ("") or needed (" ").
+LEGAL_FORMS: tuple[tuple[tuple[str, ...], str, bool], ...] = (
+    # words, between them, dots allowed
+    (("pvt", "ltd"), "", True),
+    (("ltd",), "", True),
+    (("inc",), "", True),
+    (("corp",), "", True),
+    (("plc",), "", True),
+    (("co",), "", True),
+    (("corporation",), "", False),
+    (("private", "limited"), " ", False),
+    (("limited",), "", False),
 )
 
+
+def legal_form_pattern() -> str:
+    """Regular expression for any legal form as whole words."""
+    forms = [({"": r"\s*", " ": r"\s+"}[gap]).join(w + r"\.?" * dots for w in words) for words, gap, dots in LEGAL_FORMS]
+    return rf"\b(?:{'|'.join(forms)})\b"
+
+
 # English month names, full and abbreviated, January first.
 MONTH_NAMES: tuple[str, ...] = (
     "january", "february", "march", "april", "may", "june",

@@ -8,7 +8,6 @@ from riskflow.rules import RAW_FIELDS
 
 RAW_RECORD = T.StructType([T.StructField(f, T.StringType(), True) for f in RAW_FIELDS])
 
-RAW_RECORD_DDL = ", ".join(f"{f}: string" for f in RAW_FIELDS)
 
 PROFILE = T.StructType([
     T.StructField("company_name", T.StringType(), True),

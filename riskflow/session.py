@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
+import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,27 +110,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (``mapInPandas``,
     ``applyInPandasWithState``) pickle functions by reference to this
-    package.  When the package is not installed on the executors, a zip of
-    it is written to the work folder and added with ``addPyFile``.
+    package.  A zip of it is sent to the executors with ``addPyFile``, so it
+    need not be installed there.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    base = work_dir(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    if "://" in local:
-        # A remote work folder: the package is expected on the executors' path.
-        _SHIPPED.add(sc.applicationId)
-        return
-    import zipfile
-
-    target = Path(local) / "riskflow" / f"package-{_code_version()}.zip"
-    if not target.exists():
-        target.parent.mkdir(parents=True, exist_ok=True)
-        tmp = target.with_name(f"{target.name}.{uuid.uuid4().hex}")
-        with zipfile.ZipFile(tmp, "w") as zf:
-            for p in sorted(_PACKAGE_DIR.rglob("*.py")):
-                zf.write(p, Path("riskflow") / p.relative_to(_PACKAGE_DIR))
-        tmp.replace(target)
+    target = Path(tempfile.mkdtemp(prefix="riskflow-")) / "riskflow.zip"  # Spark's driver serves it to the executors
+    with zipfile.ZipFile(target, "w") as zf:
+        for p in sorted(_PACKAGE_DIR.rglob("*.py")):
+            zf.write(p, Path("riskflow") / p.relative_to(_PACKAGE_DIR))
     sc.addPyFile(str(target))
     _SHIPPED.add(sc.applicationId)

@@ -97,7 +97,6 @@ def fetch_outcomes(runs: DataFrame, pages: DataFrame, snapshot_counts: DataFrame
         F.count(F.lit(1)).alias("attempts"),
         F.sum(F.when(usable, 0).otherwise(1)).alias("failed"),
         F.max(F.when(usable, 1).otherwise(0)).alias("ok"),
-        F.min(F.when(usable, F.col("attempt"))).alias("first_ok_attempt"),
     )
     first_ok = first_usable_pages(pages, rules).select("run_id", "page", "n_records")
     per_page = per_page.join(first_ok, ["run_id", "page"], "left")

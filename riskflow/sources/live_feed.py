@@ -12,10 +12,7 @@ followed through ``has_more`` in a single partition.
 Task retries refetch pages and a changing feed can shift them, so a fetched
 feed should be landed once (written to a table) before use.
 
-Transports: ``http`` (the default) calls ``<url>/health`` and
-``<url>/events?page=<n>&page_size=<k>``; ``replay`` answers from landed page
-fetches (a feed_pages table), so a recorded run can be fetched again with
-the same sequence of responses, without a server.
+The service answers at ``<url>/health`` and ``<url>/events?page=<n>&page_size=<k>``.
 """
 
 from __future__ import annotations
@@ -50,7 +47,7 @@ class HttpTransport:
             with urllib.request.urlopen(f"{self.url}{path}", timeout=timeout) as r:
                 raw = r.read()
                 try:
-                    return Response(r.status, None, json.loads(raw))
+                    return Response(r.status, None, json.loads(raw, parse_float=str, parse_int=str))
                 except ValueError:
                     return Response(r.status, None, None)
         except urllib.error.HTTPError as e:
@@ -66,46 +63,6 @@ class HttpTransport:
         return self._get(f"/events?page={page}&page_size={self.page_size}", self.timeout)
 
 
-class ReplayTransport:
-    """Answers with the recorded response of the same run, page and attempt."""
-
-    def __init__(self, pages_path: str, runs_path: str | None):
-        self.pages_path, self.runs_path = pages_path, runs_path
-        self._cache: dict[int, dict] = {}
-
-    def _responses(self, run_id: int) -> dict:
-        if run_id not in self._cache:
-            import pyarrow.dataset as ds
-
-            table = ds.dataset(self.pages_path, format="parquet").to_table(
-                filter=ds.field("run_id") == run_id,
-                columns=["page", "attempt", "http_status", "retry_after", "page_size", "total", "total_pages",
-                         "has_more", "results"],
-            )
-            self._cache[run_id] = {(r["page"], r["attempt"]): r for r in table.to_pylist()}
-        return self._cache[run_id]
-
-    def healthy(self, run_id: int) -> bool:
-        if self.runs_path is None:
-            return True
-        import pyarrow.dataset as ds
-
-        rows = ds.dataset(self.runs_path, format="parquet").to_table(
-            filter=ds.field("run_id") == run_id, columns=["health_status"]).to_pylist()
-        return bool(rows) and rows[0]["health_status"] == 200
-
-    def fetch(self, run_id: int, page: int, attempt: int) -> Response:
-        r = self._responses(run_id).get((page, attempt))
-        if r is None:
-            return Response(None, None, None)
-        if r["results"] is None:
-            return Response(r["http_status"], r["retry_after"], None)
-        body = {k: r[k] for k in ("page_size", "total", "total_pages", "has_more")}
-        body["results"] = r["results"]
-        body["page"] = page
-        return Response(r["http_status"], r["retry_after"], body)
-
-
 def fetch_page(transport, run_id: int, page: int, max_attempts: int, wait) -> tuple[int, dict | None]:
     """Up to ``max_attempts`` attempts; returns (attempt, body) or (attempts, None) when dead."""
     for attempt in range(1, max_attempts + 1):
@@ -129,9 +86,10 @@ def _rows(run_id: int, page: int, attempt: int, body: dict | None):
 
 
 class PageRange(InputPartition):
-    def __init__(self, run_id: int, first: int, last: int | None):
+    def __init__(self, run_id: int, first: int, last: int | None, fetched: tuple[int, dict | None] | None = None):
+        """``fetched``: what planning already got for the first page, so that it is not fetched again."""
         super().__init__(None)
-        self.run_id, self.first, self.last = run_id, first, last
+        self.run_id, self.first, self.last, self.fetched = run_id, first, last, fetched
 
 
 class PagedFeedReader(DataSourceReader):
@@ -143,37 +101,32 @@ class PagedFeedReader(DataSourceReader):
 
     def _transport(self):
         o = self.options
-        if o.get("transport", "http") == "replay":
-            return ReplayTransport(o["replay_pages"], o.get("replay_runs"))
         return HttpTransport(o["url"], int(o.get("page_size", 50)), float(o.get("timeout", 5)),
                              float(o.get("health_timeout", 2)))
 
-    def _wait(self):
-        if self.options.get("transport", "http") == "replay":
-            return lambda seconds: None
-        return time.sleep
-
     def partitions(self):
         transport, parts = self._transport(), []
         for run_id in self.runs:
             if not transport.healthy(run_id):
                 continue
-            _, body = fetch_page(transport, run_id, 1, self.max_attempts, self._wait())
-            total = body.get("total_pages") if body else None
+            fetched = fetch_page(transport, run_id, 1, self.max_attempts, time.sleep)
+            total = fetched[1].get("total_pages") if fetched[1] else None
             if total is None:
-                parts.append(PageRange(run_id, 1, None))
+                parts.append(PageRange(run_id, 1, None, fetched))
                 continue
-            for first in range(1, int(total) + 1, self.pages_per_partition):
-                parts.append(PageRange(run_id, first, min(int(total), first + self.pages_per_partition - 1)))
+            for first in range(1, max(1, int(total)) + 1, self.pages_per_partition):
+                last = min(max(1, int(total)), first + self.pages_per_partition - 1)
+                parts.append(PageRange(run_id, first, last, fetched if first == 1 else None))
         return parts or [PageRange(-1, 1, 0)]
 
     def read(self, partition: PageRange):
         if partition.run_id < 0:
             return
-        transport, wait = self._transport(), self._wait()
+        transport = self._transport()
         page = partition.first
         while partition.last is None or page <= partition.last:
-            attempt, body = fetch_page(transport, partition.run_id, page, self.max_attempts, wait)
+            known = partition.fetched if page == partition.first else None
+            attempt, body = known or fetch_page(transport, partition.run_id, page, self.max_attempts, time.sleep)
             yield from _rows(partition.run_id, page, attempt, body)
             if body is None or (partition.last is None and body.get("has_more") is not True):
                 return

@@ -18,11 +18,11 @@ def apply(spark, fn, values, typ="string"):
 
 def test_standardize_company(spark):
     cases = {
-        "NORTHSTAR LOGISTICS Pvt Ltd": "Northstar Logistics",
-        "Cobalt Financial Group, Ltd.": "Cobalt Financial Group",
-        "  acme   holdings ": "Acme Holdings",
-        "ABC holdings inc.": "ABC Holdings",
-        "VANTAGE AUTO MOTORS": "Vantage AUTO Motors",
+        "OSPREY TIMBER Pvt. Ltd.": "Osprey Timber",
+        "Lumen Dye Works, Ltd.": "Lumen Dye Works",
+        "  tidal \t orchard ": "Tidal Orchard",
+        "QED maritime plc.": "QED Maritime",
+        "JUNIPER RAIL YARDS": "Juniper RAIL Yards",
         "Co-op Bank": "-op Bank",
         "Costco": "Costco",
         "ACME inc.": "ACME",
@@ -52,16 +52,16 @@ def ts(*a):
 
 def test_standardize_timestamp(spark):
     cases = {
-        "2026-07-20T10:30:00Z": ts(2026, 7, 20, 10, 30),
-        "2026-07-20 10:30:00": ts(2026, 7, 20, 10, 30),
-        "2026/07/20 10:30": ts(2026, 7, 20, 10, 30),
-        "20-07-2026": ts(2026, 7, 20),
-        "July 3, 2026": ts(2026, 7, 3),
-        "03 Jul 2026": ts(2026, 7, 3),
-        "Jul 3, 2026": ts(2026, 7, 3),
-        "2026-7-3": ts(2026, 7, 3),
-        "2026-07-20T01:30:00+05:30": ts(2026, 7, 20, 1, 30),
-        "2026-07-20T01:30:00-0400": ts(2026, 7, 20, 1, 30),
+        "2025-11-02T23:05:09Z": ts(2025, 11, 2, 23, 5, 9),
+        "2026-02-28 00:00:59": ts(2026, 2, 28, 0, 0, 59),
+        "2026/03/01 07:08": ts(2026, 3, 1, 7, 8),
+        "29-02-2024": ts(2024, 2, 29),
+        "December 31, 2025": ts(2025, 12, 31),
+        "09 Sep 2025": ts(2025, 9, 9),
+        "Feb 1, 2026": ts(2026, 2, 1),
+        "2026-5-6": ts(2026, 5, 6),
+        "2025-12-31T23:30:00+05:30": ts(2025, 12, 31, 23, 30),
+        "2025-12-31T23:30:00-0400": ts(2025, 12, 31, 23, 30),
         "  april   19,  2026 ": ts(2026, 4, 19),
         "not-a-date": None,
         "31-02-2026": None,
@@ -100,8 +100,8 @@ def test_coerce_confidence(spark):
 
 def test_canonical_category(spark):
     cases = {
-        "Cyber Security": "cybersecurity", "CYBER_SECURITY": "cybersecurity", "cyber": "cybersecurity",
-        "SUPPLY-CHAIN": "supply_chain", "FINANCIAL_DISTRESS": "financial", "management": "leadership",
+        "cyber-SECURITY": "cybersecurity", " Cyber ": "cybersecurity", "supply  chain": "supply_chain",
+        "Finance": "financial", "Leadership_Change": "leadership", "reputation": "fraud_reputation",
         "financial fraud": "financial", "illegal dumping": "legal_regulatory",
         "Fraud Reputation": "fraud_reputation", "legal_regulatory": "legal_regulatory",
         "fraud_reputation": "fraud_reputation", "Legal/Regulatory": "legal_regulatory",

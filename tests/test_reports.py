@@ -73,14 +73,11 @@ def test_weekly_snapshots_match_per_date_recomputation(spark, small):
 
 def test_heavy_hitters_bounds(spark):
     # one item holds a third of the rows; the rest are spread thin
-    items = ["hot"] * 3000 + [f"w{i % 50}" for i in range(2000)] + [f"c{i}" for i in range(4000)]
+    items = ["hot"] * 3000 + ["warm"] * 100 + [f"c{i}" for i in range(5900)]
     df = spark.createDataFrame([(x,) for x in items], "item string").repartition(7)
-    n, k = len(items), 100
-    est = {r.item: r.estimate for r in sketches.heavy_hitters(df, "item", k).collect()}
-    true = Counter(items)
-    for item, e in est.items():
-        assert true[item] - n / (k + 1) <= e <= true[item]
-    assert "hot" in est
+    got = {r.item: (r.estimate, r.total) for r in sketches.heavy_hitters(df, "item", 0.01).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert abs(got["hot"][0] - 3000) <= 9 and abs(got["warm"][0] - 100) <= 9 and got["hot"][1] == 9000
 
 
 def test_approx_queries_within_bounds(spark, odd):

@@ -27,13 +27,13 @@ def day(age):
 
 def test_event_scores(spark):
     df = events(spark, [
-        (1, 1, "A", "financial", 3, 0.8, day(4)),
-        (1, 2, "A", "financial", 5, 0.9, day(14)),
-        (1, 3, "A", "financial", 4, 0.85, day(44)),
-        (1, 4, "A", "financial", 5, 1.0, day(0)),
+        (1, 1, "A", "financial", 2, 0.37, day(7)),  # 2 x 20 x 0.37 x 1.0
+        (1, 2, "A", "financial", 1, 0.61, day(8)),  # 1 x 20 x 0.61 x 0.8
+        (1, 3, "A", "financial", 5, 0.07, day(30)),  # 5 x 20 x 0.07 x 0.8
+        (1, 4, "A", "financial", 3, 0.33, day(31)),  # 3 x 20 x 0.33 x 0.6
     ])
     got = [r.event_risk_score for r in score_events(df, as_of_date(AS_OF)).orderBy("seq").collect()]
-    assert got == [48.0, 72.0, 40.8, 100.0]
+    assert got == [14.8, 9.76, 5.6, 11.88]
 
 
 def test_recency_bands(spark):
@@ -51,10 +51,11 @@ def scored_rows(spark, company_scores):
 
 
 def test_company_score_top_ten(spark):
-    scores = [90 - 5 * i for i in range(11)] + [30]
-    df = scored_rows(spark, [("Acme", float(s)) for s in scores] + [("Beta", 30.0), ("Beta", 40.0)])
+    # Thirteen events, of which the three lowest do not count; and a company with three.
+    df = scored_rows(spark, [("Quill", 71.0 + k / 4) for k in range(10)] + [("Quill", s) for s in (2.5, 13.0, 70.9)]
+                     + [("Tern", s) for s in (12.2, 55.1, 8.0)])
     got = {r.company_name: (r.risk_score, r.risk_level) for r in P.company_scores(df).collect()}
-    assert got == {"Acme": (67.5, "MEDIUM"), "Beta": (35.0, "LOW")}
+    assert got == {"Quill": (72.13, "HIGH"), "Tern": (25.1, "LOW")}  # 72.125 rounds up
 
 
 def test_risk_bands_and_half_cent(spark):

@@ -58,16 +58,6 @@ def test_incremental_ingest_survives_stops(spark, odd):
     assert rejects.count() == core.quarantine_events(spark, odd).count()
 
 
-def test_replayed_live_feed_matches_landed_pages(spark, odd):
-    got = live.scan_paged_feed_live(spark, odd).filter("status = 'ok'")
-    pages = scans.scan_paged_feed(spark, odd)
-    healthy = spark.read.parquet(f"{odd}/ingest_runs.parquet").filter("health_status = 200").select("run_id")
-    want = pages.join(healthy, "run_id", "left_semi")
-    cols = ["run_id", "page", "position", "event_id", "company_name", "confidence"]
-    assert set(rows(got, cols)) <= set(rows(want, cols))
-    assert got.count() > 0
-
-
 class FlakyTransport:
     """Made-up responses for the test: page 1 answers 503 then 200, page 2 times out twice, page 3 always fails."""
 
@@ -99,11 +89,28 @@ def test_fetch_page_retries_and_waits():
     assert ok[0][5] == "E1" and ok[0][8] == "4"
 
 
+def test_live_reader_fetches_the_first_page_once(monkeypatch):
+    t = FlakyTransport()
+    t.healthy = lambda run_id: True
+    monkeypatch.setattr(live_feed.PagedFeedReader, "_transport", lambda self: t)
+    monkeypatch.setattr(live_feed.time, "sleep", lambda seconds: None)
+    reader = live_feed.PagedFeedReader({"run_ids": "7"})
+    got = [row[:5] for part in reader.partitions() for row in reader.read(part)]
+    assert got == [(7, 1, 1, 2, "ok"), (7, 2, 1, 3, "ok"), (7, 3, None, 3, "dead")]
+    assert t.calls == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2), (3, 3)]
+
+
 def test_published_outputs_and_reload(spark, small):
     out_root = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "published")
     job = IngestJob.from_root(spark, small)
     version = ingest.publish(job, out_root)
     assert published.current_version(spark, out_root) == version
+    published.point_current(spark, out_root, version)  # replaces the pointer in place
+    assert published.current_version(spark, out_root) == version
+    scored = published.reload_scored_events(spark, version)
+    cols = ["run_id", "seq", "company_name", "event_risk_score"]
+    cols = [c for c in cols if c in scored.columns]
+    assert rows(scored, cols) == rows(core.scored_events(spark, small), cols)
     summary = spark.read.json(f"{version}/summary").first()
     assert summary.received_records == (summary.valid_records + summary.rejected_records
                                         + summary.duplicate_records)
