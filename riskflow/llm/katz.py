@@ -165,7 +165,7 @@ def fit_katz(docs: DataFrame, path: str, text_col: str = "text") -> KatzModel:
     counted = _counted(docs, text_col, pairs, "pair").select(
         F.floor(F.col("pair") / size).cast("int").alias("history"), (F.col("pair") % size).cast("int").alias("word"), "n")
     counted.withColumn("part", F.col("history") % 16).repartition("part").write.partitionBy("part").parquet(f"{path}/pairs")
-    seen = spark.read.parquet(f"{path}/pairs").select("history", "word", "n")
+    seen = spark.read.schema("history int, word int, n long, part int").parquet(f"{path}/pairs").select("history", "word", "n")
     pair_kept = _discounts(_of_counts(seen)) if tokens else kept
 
     model = KatzModel(tokens, types, frequent, counts, kept, unseen, classes, np.zeros(size), np.full((size, size), np.nan, np.float32), np.zeros(size))
