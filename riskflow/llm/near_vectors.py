@@ -26,8 +26,10 @@ CODE_WORDS = 1024
 #: Codes, each over differently rotated components, and the mean number of filters of each that a random vector falls into.
 CODES = 6
 FILTERS_EACH = 8
-#: Vectors compared with each other in one task.
+#: Most vectors compared with each other at once.
 BLOCK = 2048
+#: Vectors in a task, on average; small buckets share one.
+TASK_VECTORS = 20_000
 
 
 @lru_cache(maxsize=32)
@@ -124,38 +126,45 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
     decoded = land(classes.select("head", "copies", "label", "vector").mapInArrow(decode, shape), "vector-filters")
     buckets = decoded.select("head", "label", F.size("vector").alias("dims"), F.explode("filters").alias("filter"))
     key = ["label", "dims", "filter"]
-    shared = buckets.withColumn("_n", F.count("*").over(Window.partitionBy(*key))).filter("_n > 1")
+    shared = land(buckets.withColumn("_n", F.count("*").over(Window.partitionBy(*key))).filter("_n > 1"), "vector-buckets")
     # A bucket of many vectors is cut into blocks, and every two blocks meet in a task of their own.
     blocks = F.ceil(F.col("_n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("head"), blocks).cast("int")
-    meetings = shared.withColumn("_own", own).select("head", *key, "_own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")).select(
-        "head", *key, "_own", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"))
-
-    def compare(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("head", ignore_index=True)
-        unit = _unit(np.stack(part["vector"].to_numpy()).astype(np.float64))
-        linked = unit @ unit.T >= threshold
+    tasks = max(64, shared.count() // TASK_VECTORS)
+    low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
+    meetings = shared.withColumn("_own", own).withColumn("_blocks", blocks).select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other")).select(
+        "head", *key, "_own", low.alias("low"), high.alias("high"),
+        F.when(F.col("_blocks") == 1, F.pmod(F.xxhash64(*key), F.lit(tasks))).otherwise(F.xxhash64(*key, low, high)).alias("task"))
+
+    def compare_bucket(part: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        vectors = _unit(np.stack(part["vector"].to_list()).astype(np.float64))
+        linked = vectors @ vectors.T >= threshold
         np.fill_diagonal(linked, False)
-        low, high = part["low"][0], part["high"][0]
-        if low != high:  # pairs within a block are compared in the block's own task
-            linked &= part["_own"].to_numpy()[:, None] != part["_own"].to_numpy()[None, :]
-        pairs = _forest(linked)
-        # A pair counts in the first filter that it shares.
+        if part["low"].iloc[0] != part["high"].iloc[0]:  # pairs within a block are compared in the block's own task
+            blocks_of = part["_own"].to_numpy()
+            linked &= blocks_of[:, None] != blocks_of[None, :]
         involved = np.flatnonzero(linked.any(axis=1))
-        if len(involved):
-            lists = [f[f < part["filter"][0]] for f in part["filters"].iloc[involved]]
-            names, place = np.unique(np.concatenate(lists), return_inverse=True)
-            member = np.zeros((len(involved), len(names)), np.float32)
-            member[np.repeat(np.arange(len(lists)), [len(f) for f in lists]), place] = 1
-            linked[np.ix_(involved, involved)] &= (member @ member.T) == 0
+        if not len(involved):
+            return
         heads = part["head"].to_numpy()
-        links = linked @ part["copies"].to_numpy()
-        a = np.concatenate([heads, heads[[p[0] for p in pairs]] if pairs else heads[:0]])
-        b = np.concatenate([heads, heads[[p[1] for p in pairs]] if pairs else heads[:0]])
-        return pd.DataFrame({"a": a, "b": b, "links": np.concatenate([links, np.zeros(len(pairs), np.int64)])})[lambda d: (d["links"] > 0) | (d["a"] != d["b"])]
+        pairs = np.array(_forest(linked))
+        yield pd.DataFrame({"a": heads[pairs[:, 0]], "b": heads[pairs[:, 1]], "links": 0})
+        # A pair counts in the first filter that it shares.
+        lists = [f[f < part["filter"].iloc[0]] for f in part["filters"].iloc[involved]]
+        names, place = np.unique(np.concatenate(lists), return_inverse=True)
+        member = np.zeros((len(involved), len(names)), np.float32)
+        member[np.repeat(np.arange(len(lists)), [len(f) for f in lists]), place] = 1
+        first_here = linked[np.ix_(involved, involved)] & ((member @ member.T) == 0)
+        yield pd.DataFrame({"a": heads[involved], "b": heads[involved], "links": first_here @ part["copies"].to_numpy()[involved]})
+
+    def compare(task: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": [], "links": []}, dtype=np.int64)]
+        for place in task.groupby([*key, "low", "high"], sort=False).indices.values():
+            found += compare_bucket(task.iloc[place])
+        return pd.concat(found)
 
     payload = decoded.select("head", "copies", "vector", "filters")
-    compared = land(meetings.join(payload, "head").groupBy(*key, "low", "high").applyInPandas(compare, "a long, b long, links long"), "vector-links")
+    compared = land(meetings.join(payload, "head").groupBy("task").applyInPandas(compare, "a long, b long, links long"), "vector-links")
     degrees = compared.groupBy(F.col("a").alias("head")).agg(F.sum("links").alias("_links"))
     twins = keyed.select("vec", "label", "twin", F.array_max(F.transform("vector", F.abs)).alias("_largest")).join(
         classes.select("label", "twin", "head", "copies"), ["label", "twin"])
