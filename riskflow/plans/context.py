@@ -43,7 +43,8 @@ class IngestJob:
         fingerprint = input_fingerprint(spark, paths, repr(rules))
         return cls(spark, load_tables(spark, root), fingerprint=fingerprint, **kw)
 
-    def _land(self, build, name: str) -> DataFrame:
+    def landed(self, build, name: str) -> DataFrame:
+        """The table that ``build`` makes, written once for these inputs."""
         if self.fingerprint is None:
             return land(build(), name)
         return land_once(build, self.spark, name, self.fingerprint)
@@ -51,7 +52,7 @@ class IngestJob:
     @cached_property
     def raw(self) -> DataFrame:
         """Every collected raw record (landed)."""
-        return self._land(lambda: collect_records(self.tables), "raw_records")
+        return self.landed(lambda: collect_records(self.tables), "raw_records")
 
     @cached_property
     def standardized(self) -> DataFrame:
@@ -61,7 +62,7 @@ class IngestJob:
         the optimizer from pushing the validity filter below the projection,
         which would evaluate every regular expression twice.
         """
-        return self._land(lambda: standardize_records(self.raw, self.rules.convert_offsets),
+        return self.landed(lambda: standardize_records(self.raw, self.rules.convert_offsets),
                           "standardized_records")
 
     @cached_property
@@ -75,7 +76,7 @@ class IngestJob:
     @cached_property
     def kept(self) -> DataFrame:
         """The deduplicated clean events (landed)."""
-        return self._land(lambda: deduplicate(self.valid), "clean_events")
+        return self.landed(lambda: deduplicate(self.valid), "clean_events")
 
     @cached_property
     def scored(self) -> DataFrame:

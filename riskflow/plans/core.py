@@ -10,6 +10,8 @@ from riskflow.operators import dedup as D
 from riskflow.operators import profiles as P
 from riskflow.plans.context import IngestJob
 from riskflow.schemas import CLEAN_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, SCORED_COLUMNS
+from riskflow.session import fresh_path
+from riskflow.sources import published
 
 
 def collect_raw_events(spark: SparkSession, root: str) -> DataFrame:
@@ -23,8 +25,9 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_events(spark: SparkSession, root: str) -> DataFrame:
-    """Records failing validation, with raw values and the first failure's message."""
-    return IngestJob.from_root(spark, root).rejects.select(*RAW_COLUMNS, "rejection_reason")
+    """Records failing validation, with raw values and the first failure's message, as written to the quarantine."""
+    rejects = IngestJob.from_root(spark, root).rejects.select(*RAW_COLUMNS, "rejection_reason")
+    return published.write_rejects(rejects, fresh_path(spark, "outputs"))
 
 
 def deduplicate_events(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +41,9 @@ def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_events(spark: SparkSession, root: str) -> DataFrame:
-    """Kept events scored by severity, confidence and recency."""
-    return IngestJob.from_root(spark, root).scored.select(*SCORED_COLUMNS)
+    """Kept events scored by severity, confidence and recency, as written by publication month."""
+    scored = IngestJob.from_root(spark, root).scored.select(*SCORED_COLUMNS)
+    return published.write_scored_events(scored, fresh_path(spark, "outputs")).select(*SCORED_COLUMNS)
 
 
 def top_events_per_company(spark: SparkSession, root: str) -> DataFrame:
@@ -68,8 +72,9 @@ def rank_company_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The published company profile."""
-    return IngestJob.from_root(spark, root).profiles.select(*PROFILE_COLUMNS)
+    """The company profiles, as written for the query routes."""
+    profiles = IngestJob.from_root(spark, root).profiles.select(*PROFILE_COLUMNS)
+    return published.write_profiles(profiles, fresh_path(spark, "outputs"))
 
 
 def score_statistics(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskflow.operators.profiles import build_profiles, score_statistics
 from riskflow.plans.context import IngestJob
 from riskflow.schemas import CLEAN_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, SCORED_COLUMNS
-from riskflow.session import work_dir
+from riskflow.session import fresh_path, work_dir
 from riskflow.sources import published
 
 
@@ -76,11 +76,18 @@ def risk_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reload_published_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The current published profiles read back (publishing this ingest first)."""
-    risk_ingest(spark, root)
-    return published.reload_profiles(spark, published.current_version(spark, default_output_root(spark)))
+    """The profiles that this ingest publishes, read back."""
+    return published.reload_profiles(spark, publish(IngestJob.from_root(spark, root), default_output_root(spark)))
+
+
+def reload_published_events(spark: SparkSession, root: str) -> DataFrame:
+    """The scored events that this ingest publishes, read back."""
+    version = publish(IngestJob.from_root(spark, root), default_output_root(spark))
+    return published.reload_scored_events(spark, version).select(*SCORED_COLUMNS)
 
 
 def company_profiles_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The profiles as the text fields of the published CSV file."""
-    return published.profiles_as_csv_text(IngestJob.from_root(spark, root).profiles)
+    """The profiles as the text fields of the CSV file that is written."""
+    version = fresh_path(spark, "outputs")
+    profiles = published.write_profiles(IngestJob.from_root(spark, root).profiles.select(*PROFILE_COLUMNS), version)
+    return published.write_profiles_csv(profiles, version)

@@ -43,7 +43,8 @@ class PerRunIngest:
 
     @cached_property
     def kept(self) -> DataFrame:
-        return deduplicate(self.job.valid, scope=SCOPE)
+        """Each run's deduplicated events (landed, since every output branches from it)."""
+        return self.job.landed(lambda: deduplicate(self.job.valid, scope=SCOPE), "clean_events_by_run")
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -93,12 +94,15 @@ class PerRunIngest:
     def publish(self, out_root: str) -> str:
         """Write each run's clean events, rejects, scored events and profiles, partitioned by run."""
         version = published.new_version_path(out_root)
-        self.kept.select(*CLEAN_COLUMNS).write.partitionBy("run_id").parquet(f"{version}/clean_events")
-        self.job.rejects.select(*RAW_COLUMNS, "rejection_reason").write.partitionBy("run_id").option(
-            "ignoreNullFields", "false").json(f"{version}/rejected_events")
-        self.scored.select(*SCORED_COLUMNS).write.partitionBy("run_id").parquet(f"{version}/scored_events")
-        self.profiles.select("run_id", *PROFILE_COLUMNS).write.partitionBy("run_id").json(
-            f"{version}/company_profiles")
+
+        def by_run(rows: DataFrame):
+            # Dealt out by run, so a run has few files; Spark splits a run that is too large for one task.
+            return rows.hint("rebalance", "run_id").write.partitionBy("run_id")
+
+        by_run(self.kept.select(*CLEAN_COLUMNS)).parquet(f"{version}/clean_events")
+        by_run(self.job.rejects.select(*RAW_COLUMNS, "rejection_reason")).option("ignoreNullFields", "false").json(f"{version}/rejected_events")
+        by_run(self.scored.select(*SCORED_COLUMNS)).parquet(f"{version}/scored_events")
+        by_run(self.profiles.select("run_id", *PROFILE_COLUMNS)).json(f"{version}/company_profiles")
         published.point_current(self.job.spark, out_root, version)
         return version
 

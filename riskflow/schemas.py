@@ -34,10 +34,10 @@ SCORED_EVENT = T.StructType([
     T.StructField("event_risk_score", T.DoubleType(), True),
 ])
 
-CLEAN_COLUMNS = (
-    "run_id", "seq", "origin", "event_id", "company_name", "category", "severity",
-    "confidence", "published_at", "country", "source", "description",
-)
+#: A deduplicated clean event: a scored event before its weight and score.
+CLEAN_EVENT = T.StructType(SCORED_EVENT.fields[:-2])
+
+CLEAN_COLUMNS = tuple(f.name for f in CLEAN_EVENT.fields)
 RAW_COLUMNS = ("run_id", "seq", "origin") + RAW_FIELDS
 PROFILE_COLUMNS = tuple(f.name for f in PROFILE.fields)
 SCORED_COLUMNS = tuple(f.name for f in SCORED_EVENT.fields)

@@ -17,24 +17,37 @@ def stream_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/riskflow/streams/{name}-{uuid.uuid4().hex}"
 
 
-def land_as_arrivals(df: DataFrame, name: str, fingerprint: str, order_cols: Sequence[str],
-                     files: int) -> str:
-    """Write ``df`` as ``files`` Parquet files split by ``order_cols``, in order within each.
+#: Micro-batches in which a stream takes the files that are there when it starts.
+MICRO_BATCHES = 8
+#: Most rows in a file that ``land_as_arrivals`` writes.
+FILE_ROWS = 1_000_000
+
+
+def land_as_arrivals(df: DataFrame, name: str, fingerprint: str, order_cols: Sequence[str]) -> str:
+    """Write ``df`` as Parquet files split by ``order_cols``, in order within each.
 
     The folder plays the part of a landing zone that receives input over
-    time: a stream reading it with ``maxFilesPerTrigger`` sees the input in
-    several micro-batches.  Returns the folder path.
+    time.  The number of files grows with the rows.  Returns the folder path.
     """
     spark = df.sparkSession
-    landed = land_once(
-        lambda: df.repartitionByRange(files, *order_cols).sortWithinPartitions(*order_cols),
-        spark, f"arrivals-{name}", fingerprint,
-    )
-    folder = landed.inputFiles()[0].rsplit("/", 1)[0]
+
+    def arrivals() -> DataFrame:
+        files = max(MICRO_BATCHES, -(-df.count() // FILE_ROWS))
+        return df.repartitionByRange(files, *order_cols).sortWithinPartitions(*order_cols)
+
+    folder = land_once(arrivals, spark, f"arrivals-{name}", fingerprint).inputFiles()[0].rsplit("/", 1)[0]
     _stamp_in_order(spark, folder)
     return folder
 
 
+def read_arrivals(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The files of a landing folder as a stream, those present now in about ``MICRO_BATCHES`` micro-batches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/part-*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    per_batch = max(1, -(-len(found or ()) // MICRO_BATCHES))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+
+
 def _stamp_in_order(spark: SparkSession, folder: str) -> None:
     """Give the part files increasing modification times in part order.
 

@@ -25,7 +25,7 @@ from riskflow.session import ship_package
 from riskflow.sources.collect import api_records
 from riskflow.sources.feed import fetch_outcomes, first_usable_pages, is_usable
 from riskflow.sources.snapshots import latest_snapshots, parse_bodies
-from riskflow.streaming.common import idempotent_batches, read_batches, run_available
+from riskflow.streaming.common import idempotent_batches, read_arrivals, read_batches, run_available
 
 TRACK_SCHEMA = (
     "run_id long, attempts long, failed_attempts long, pages_ok long, retried_pages long, dead_pages long, "
@@ -94,7 +94,7 @@ def track_runs(pages_stream: DataFrame) -> DataFrame:
 
 def monitor_stream(spark: SparkSession, pages_folder: str, pages_schema, tracking_out: str, checkpoint: str) -> None:
     """Write every micro-batch's updated run tracking rows."""
-    stream = spark.readStream.schema(pages_schema).option("maxFilesPerTrigger", 1).parquet(pages_folder)
+    stream = read_arrivals(spark, pages_folder, pages_schema)
     run_available(track_runs(stream).writeStream.outputMode("update")
                   .foreachBatch(idempotent_batches(tracking_out)).option("checkpointLocation", checkpoint))
 
@@ -131,7 +131,7 @@ def feed_records_stream(spark: SparkSession, pages_folder: str, pages_schema, ru
 
     Runs whose health probe failed are decided at once, in the first batch.
     """
-    stream = spark.readStream.schema(pages_schema).option("maxFilesPerTrigger", 1).parquet(pages_folder)
+    stream = read_arrivals(spark, pages_folder, pages_schema)
     write = idempotent_batches(records_out)
     healthy = DEFAULT_RULES.feed.healthy_status
 

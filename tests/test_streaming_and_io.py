@@ -13,6 +13,7 @@ from riskflow.plans import core, incremental, ingest, live, scans
 from riskflow.plans.context import IngestJob
 from riskflow.sources import live_feed, published
 from riskflow.streaming import jobs as S
+from riskflow.streaming import records as R
 
 
 def rows(df, cols=None):
@@ -29,6 +30,28 @@ def test_record_streams_end_equal_to_batch(spark, odd):
     assert rows(p) == rows(core.company_profiles(spark, odd))
 
 
+def test_deduplication_resumes_from_its_checkpoint(spark, odd):
+    valid = IngestJob.from_root(spark, odd).valid
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in range(2):  # stopped after half of the records, started again when the rest has arrived
+        valid.filter(F.col("seq") % 2 == part).coalesce(1).write.mode("append").parquet(f"{base}/arrivals")
+        R.dedup_stream(spark, f"{base}/arrivals", valid.schema, f"{base}/changes", f"{base}/checkpoint", profiles_out=f"{base}/profiles")
+    kept = R.current_kept(spark, f"{base}/changes", valid.schema)
+    assert rows(kept, R.DEDUP_COLUMNS) == rows(core.deduplicate_events(spark, odd), R.DEDUP_COLUMNS)
+    assert rows(R.current_profiles(spark, f"{base}/profiles")) == rows(core.company_profiles(spark, odd))
+
+
+def test_quarantine_resumes_from_its_checkpoint(spark, odd):
+    job = IngestJob.from_root(spark, odd)
+    raw = job.raw
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in range(2):
+        raw.filter(F.col("seq") % 2 == part).coalesce(1).write.mode("append").parquet(f"{base}/arrivals")
+        R.quarantine_stream(spark, f"{base}/arrivals", raw.schema, f"{base}/rejects", f"{base}/valid", f"{base}/checkpoint")
+    for name, want in (("rejects", job.rejects), ("valid", job.valid)):
+        assert rows(spark.read.parquet(f"{base}/{name}/batch=*"), ["run_id", "seq"]) == rows(want, ["run_id", "seq"])
+
+
 def test_daily_counts_stream(spark, odd):
     got = S.stream_daily_event_counts(spark, odd)
     valid = core.validate_events(spark, odd).join(
@@ -111,6 +134,9 @@ def test_published_outputs_and_reload(spark, small):
     cols = ["run_id", "seq", "company_name", "event_risk_score"]
     cols = [c for c in cols if c in scored.columns]
     assert rows(scored, cols) == rows(core.scored_events(spark, small), cols)
+    clean = published.reload_clean_events(spark, version)
+    assert rows(clean, cols[:3]) == rows(core.deduplicate_events(spark, small), cols[:3])
+    assert published.reload_clean_events(spark, f"{version}-missing").count() == 0
     summary = spark.read.json(f"{version}/summary").first()
     assert summary.received_records == (summary.valid_records + summary.rejected_records
                                         + summary.duplicate_records)
