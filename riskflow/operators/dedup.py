@@ -85,7 +85,7 @@ def duplicate_groups(valid: DataFrame) -> DataFrame:
     agg = keyed.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("group_size"),
         F.min_by(F.struct("run_id", "seq"), _best_first_struct()).alias("_kept"),
-        F.count_distinct("origin").alias("origins"),
+        F.size(F.collect_set("origin")).alias("origins"),
         F.count_distinct(F.when(F.col("event_id") != "", F.col("event_id"))).alias("event_ids"),
         F.min("published_at").alias("first_published"),
         F.max("published_at").alias("last_published"),

@@ -18,7 +18,7 @@ def incident_clusters(spark: SparkSession, root: str) -> DataFrame:
         node.alias("node"), F.concat(F.lit("id:"), F.col("event_id")).alias("group"))
     by_key = valid.select(
         node.alias("node"),
-        F.concat(F.lit("key:"), F.to_json(F.struct(*[F.col(k) for k in D.KEY]))).alias("group"))
+        F.concat(F.lit("key:"), F.sha2(F.to_json(F.struct(*[F.col(k) for k in D.KEY])), 256)).alias("group"))
     roots = connected_components(by_id.unionByName(by_key))
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
     return roots.join(sizes, "root").select(

@@ -50,7 +50,8 @@ def kept_as_of_dates(valid: DataFrame, first: str = FIRST_MONDAY, last: str = LA
         (-F.unix_micros("published_at")).alias("p"), F.unix_micros("run_requested_at").alias("r"),
         F.col("run_id").alias("i"), F.col("seq").alias("q"),
     )
-    payload = [c for c in valid.columns]
+    # Descriptions only serve the key; they are not copied to every Monday.
+    payload = [c for c in valid.columns if c != "description"]
     so_far = Window.partitionBy(*D.KEY).orderBy("_arrival").rowsBetween(Window.unboundedPreceding, 0)
     nxt = Window.partitionBy(*D.KEY).orderBy("_arrival")
     carried = week_best.select(

@@ -43,21 +43,21 @@ def rejection_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 def source_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per (origin, source): received, rejected, valid and kept records, mean confidence."""
     job = _job(spark, root)
-    kept_keys = job.kept.select("run_id", "seq", F.lit(1).alias("_kept"))
-    rows = job.standardized.join(kept_keys, ["run_id", "seq"], "left").select(
+    kept = job.kept.groupBy("origin", "source").agg(F.count(F.lit(1)).alias("_kept"))
+    rows = job.standardized.select(
         "origin",
         fill_optional_text(F.col("source")).alias("source"),
         F.col("rejection_reason").isNull().alias("_valid"),
         F.col("_confidence"),
-        F.col("_kept"),
     )
-    return rows.groupBy("origin", "source").agg(
+    received = rows.groupBy("origin", "source").agg(
         F.count(F.lit(1)).cast("long").alias("received"),
         F.sum(F.when(F.col("_valid"), 0).otherwise(1)).cast("long").alias("rejected"),
         F.sum(F.when(F.col("_valid"), 1).otherwise(0)).cast("long").alias("valid"),
-        F.coalesce(F.sum("_kept"), F.lit(0)).cast("long").alias("kept"),
         F.avg(F.when(F.col("_valid"), F.col("_confidence"))).alias("mean_confidence"),
     )
+    return received.join(kept, ["origin", "source"], "left").select(
+        "origin", "source", "received", "rejected", "valid", F.coalesce("_kept", F.lit(0)).cast("long").alias("kept"), "mean_confidence")
 
 
 def repeated_raw_records(spark: SparkSession, root: str) -> DataFrame:
