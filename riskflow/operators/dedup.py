@@ -122,3 +122,21 @@ def dedup_decisions(valid: DataFrame) -> DataFrame:
     return kept.join(runner, list(KEY)).select(
         *KEY, "kept_run_id", "kept_seq", "runner_run_id", "runner_seq", decided.alias("decided_by")
     )
+
+
+def record_outcomes(valid: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What became of every record: kept, rejected, or a duplicate of a named kept record.
+
+    The kept row of each key is found with a partial aggregation, so the join
+    back has one row per key on one side and Spark can split a frequent key.
+    """
+    keyed = with_duplicate_key(valid).select(*KEY, "run_id", "seq", _best_first_struct().alias("_order"))
+    kept = keyed.groupBy(*KEY).agg(F.min("_order").alias("_kept")).select(
+        *KEY, F.col("_kept.i").alias("kept_run_id"), F.col("_kept.q").alias("kept_seq"))
+    itself = (F.col("run_id") == F.col("kept_run_id")) & (F.col("seq") == F.col("kept_seq"))
+    accepted = keyed.join(kept, list(KEY)).select(
+        "run_id", "seq", F.when(itself, F.lit("kept")).otherwise(F.lit("duplicate")).alias("outcome"),
+        "kept_run_id", "kept_seq", F.lit(None).cast("string").alias("rejection_reason"))
+    nothing = F.lit(None).cast("long")
+    return accepted.unionByName(rejects.select(
+        "run_id", "seq", F.lit("rejected").alias("outcome"), nothing.alias("kept_run_id"), nothing.alias("kept_seq"), "rejection_reason"))

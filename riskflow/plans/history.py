@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions import utc_date
 from riskflow.operators import dedup as D
-from riskflow.operators.profiles import build_profiles
+from riskflow.operators.profiles import build_profiles, category_counts, ranked_categories
 from riskflow.operators.scoring import score_events
 from riskflow.plans.context import IngestJob
 
@@ -95,3 +95,24 @@ def level_changes(snapshots: DataFrame, step_days: int = 7, first: str = FIRST_M
 def risk_level_changes(spark: SparkSession, root: str) -> DataFrame:
     """Companies whose risk level changed from one weekly snapshot to the next, or newly appear."""
     return level_changes(weekly_risk_snapshots(spark, root))
+
+
+def category_drift(kept: DataFrame, step_days: int = 7) -> DataFrame:
+    """Changes of each company's most frequent category from one date to the next.
+
+    ``kept`` holds the events known on every ``as_of_date``.  Dates on which a
+    company has no events interrupt its history: the date after has no row.
+    """
+    top = ranked_categories(category_counts(kept, ["as_of_date"]), 1, ["as_of_date"])
+    history = Window.partitionBy("company_name").orderBy("as_of_date")  # a row per date
+    before = top.select(
+        "as_of_date", "company_name", F.lag("category").over(history).alias("previous_category"), "category", "events",
+        F.lag("as_of_date").over(history).alias("_previous_date"))
+    return before.filter(
+        (F.date_add("_previous_date", step_days) == F.col("as_of_date")) & (F.col("previous_category") != F.col("category"))
+    ).drop("_previous_date")
+
+
+def company_category_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose top category changed from one weekly snapshot to the next."""
+    return category_drift(kept_as_of_dates(IngestJob.from_root(spark, root).valid))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators.profiles import build_profiles, score_statistics
+from riskflow.operators.scoring import as_of_date, score_events
 from riskflow.plans.context import IngestJob
+from riskflow.rules import DEFAULT_RULES, Rules
 from riskflow.schemas import CLEAN_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, SCORED_COLUMNS
 from riskflow.session import fresh_path, work_dir
 from riskflow.sources import published
@@ -80,7 +82,7 @@ def reload_published_profiles(spark: SparkSession, root: str) -> DataFrame:
     return published.reload_profiles(spark, publish(IngestJob.from_root(spark, root), default_output_root(spark)))
 
 
-def reload_published_events(spark: SparkSession, root: str) -> DataFrame:
+def reload_scored_events(spark: SparkSession, root: str) -> DataFrame:
     """The scored events that this ingest publishes, read back."""
     version = publish(IngestJob.from_root(spark, root), default_output_root(spark))
     return published.reload_scored_events(spark, version).select(*SCORED_COLUMNS)
@@ -91,3 +93,30 @@ def company_profiles_csv(spark: SparkSession, root: str) -> DataFrame:
     version = fresh_path(spark, "outputs")
     profiles = published.write_profiles(IngestJob.from_root(spark, root).profiles.select(*PROFILE_COLUMNS), version)
     return published.write_profiles_csv(profiles, version)
+
+
+def rescore(spark: SparkSession, version: str, as_of: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Score the clean events stored in ``version`` as of another date and publish them anew.
+
+    Writes the scored events and the profiles, as JSON and as CSV, to a new
+    folder and returns the profiles.  A version without clean events is an error.
+    """
+    out = fresh_path(spark, "outputs")
+    scored = score_events(published.read_clean_events(spark, version), as_of_date(as_of), rules.scoring)
+    published.write_scored_events(scored.select(*SCORED_COLUMNS), out)
+    profiles = published.write_profiles(build_profiles(scored, rules.scoring).select(*PROFILE_COLUMNS), out)
+    published.write_profiles_csv(profiles, out)
+    return profiles
+
+
+def rescore_clean_events(spark: SparkSession, root: str) -> DataFrame:
+    """Company profiles as of 2026-07-31, from the clean events that this ingest stores."""
+    return rescore(spark, publish(IngestJob.from_root(spark, root), default_output_root(spark)), "2026-07-31")
+
+
+def publish_event_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All scored events, newest first, in numbered pages of 50 as written for serving."""
+    pages = published.write_event_pages(IngestJob.from_root(spark, root).scored.select(*SCORED_COLUMNS), fresh_path(spark, "outputs"), 50)
+    return pages.select("page", F.posexplode("results").alias("_at", "_event"), "total", "total_pages", "has_more").select(
+        "page", (F.col("_at") + 1).alias("position"), "total", "total_pages", "has_more",
+        *[F.col(f"_event.{c}") for c in ("run_id", "seq", "company_name", "published_at", "event_risk_score")])

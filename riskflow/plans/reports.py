@@ -114,6 +114,12 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return D.duplicate_groups(_job(spark, root).valid)
 
 
+def record_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each received record was kept, rejected or dropped as a duplicate of a kept one."""
+    job = _job(spark, root)
+    return D.record_outcomes(job.valid, job.rejects)
+
+
 def dedup_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Which rule decided between each key's kept row and its runner-up."""
     return D.dedup_decisions(_job(spark, root).valid)
