@@ -5,15 +5,20 @@ are discounted by Good-Turing, and what a history loses goes to the words not
 seen after it in proportion to their own probability, with a weight that makes
 each history's probabilities sum to exactly one.
 
-Pairs are counted between classes: each of the most frequent words is a class
-of its own, and all other words, seen or not, share one.  The probability of a
-word in the shared class is its class's probability after the history times
-its own share of the class, so rare words keep their exact counts.  The model
-is kept in Parquet tables: ``words`` and, partitioned by history, ``pairs``.
+Pairs are counted between all words, whatever their number.  The model is kept
+in Parquet tables: ``words`` with each word's probability and its weight as a
+history, and ``pairs`` with the count of every pair.  Only the most frequent
+words and pairs are sent to the tasks; the others are looked up by joins, so
+none of the joined keys has many rows.
+
+The log-probability of a text is a sum over its words, of each word's own
+probability and its weight as a history, and a sum over those of its pairs that
+were seen, of what the pair gains over that.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,10 +31,10 @@ from pyspark.sql.types import ArrayType, LongType
 from riskflow.llm.words import word_hashes
 from riskflow.session import land, ship_package
 
-#: Classes of pairs: the most frequent words, the end of a text among them, and one for the rest.
-CLASSES = 1024
-#: Most words whose counts are sent to every executor, 16 bytes each; the others are looked up by a join.
+#: Most words that are sent to every executor, 24 bytes each; the others are looked up by a join.
 BROADCAST_WORDS = 1 << 19
+#: Most pairs that are sent to every executor, 16 bytes each.
+BROADCAST_PAIRS = 1 << 20
 #: Largest count that Good-Turing discounts.
 DISCOUNTED = 5
 #: Tokens counted at once in a task.
@@ -44,19 +49,38 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(words, begins[1:], _END), begins[1:] + np.arange(1, len(begins))
 
 
-def _counted(docs: DataFrame, text_col: str, keys, name: str) -> DataFrame:
-    """Total count of every key that ``keys`` makes of token sequences."""
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; an end stands before every text."""
+    return np.concatenate([[_END], tokens[:-1]]).astype(np.uint64)
+
+
+def _pair(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of words."""
+    return (history << np.uint64(1) | history >> np.uint64(63)) ^ word
+
+
+def _pair_column() -> Column:
+    """``_pair`` of the columns ``history`` and ``word``."""
+    return F.shiftleft("history", 1).bitwiseOR(F.shiftrightunsigned("history", 63)).bitwiseXOR(F.col("word"))
+
+
+def _counted(docs: DataFrame, text_col: str, pairs: bool) -> DataFrame:
+    """Total count ``n`` of every ``word``, or of every ``history`` and ``word``."""
+    names = ["history", "word"] if pairs else ["word"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def summed() -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], names=[name, "n"])
+            words = np.concatenate(held)
+            before = np.concatenate([_before(x) for x in held]) if pairs else None
+            _, first, counts = np.unique(_pair(before, words) if pairs else words, return_index=True, return_counts=True)
+            keys = [before[first], words[first]] if pairs else [words[first]]
+            return pa.RecordBatch.from_arrays([*[pa.array(k.view(np.int64)) for k in keys], pa.array(counts, pa.int64())], names=[*names, "n"])
 
         for batch in batches:
             for tokens, _ in _tokens(batch.column(0)):
-                held.append(keys(tokens))
+                held.append(tokens)
                 size += len(tokens)
                 if size >= _HELD:
                     yield summed()
@@ -64,7 +88,7 @@ def _counted(docs: DataFrame, text_col: str, keys, name: str) -> DataFrame:
         if held:
             yield summed()
 
-    return docs.select(text_col).mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+    return docs.select(text_col).mapInArrow(count, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _discounts(of_counts: dict[int, int]) -> np.ndarray:
@@ -85,107 +109,108 @@ def _of_counts(table: DataFrame) -> dict[int, int]:
     return {r["n"]: r["items"] for r in table.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("items")).collect()}
 
 
-def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent words, by hash, and their counts: as many as may be broadcast."""
+def _least_frequent(table: DataFrame, most: int) -> int:
+    """The smallest count such that no more than ``most`` rows have it or a larger one."""
     level = F.floor(F.log2("n") * 16)
-    levels = sorted(((r["level"], r["items"]) for r in words.groupBy(level.alias("level")).agg(F.count("*").alias("items")).collect()), reverse=True)
-    total, least = 0, None
-    for at, items in levels:
-        total += items
-        if total > BROADCAST_WORDS:
+    total, least = 0, 1 << 62
+    for r in sorted(table.groupBy(level.alias("level")).agg(F.count("*").alias("items"), F.min("n").alias("n")).collect(), reverse=True):
+        total += r["items"]
+        if total > most:
             break
-        least = at
-    found = (words.filter(level >= least) if least is not None else words.limit(0)).select("word", "n").toPandas().sort_values("word")
-    return found["word"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+        least = r["n"]
+    return least
+
+
+def _kept_count(kept: np.ndarray) -> Column:
+    """What the discounts leave of the count ``n``."""
+    factors = F.array(*[F.lit(float(x)) for x in kept])
+    return F.col("n") * F.when(F.col("n") > DISCOUNTED, 1.0).otherwise(F.element_at(factors, F.least("n", F.lit(DISCOUNTED)).cast("int") + 1))
+
+
+def _with_words(table: DataFrame, key: str, words: DataFrame, least: int) -> DataFrame:
+    """``table`` with the columns of ``words`` for the word in ``key``.
+
+    Words counted ``least`` times or more are broadcast; only rows of rarer ones are shuffled.
+    """
+    words = words.withColumnRenamed("word", key).withColumnRenamed("n", "_of_word")
+    frequent = F.broadcast(words.filter(F.col("_of_word") >= least))
+    common = table.join(frequent, key)
+    rare = table.join(F.broadcast(words.filter(F.col("_of_word") >= least).select(key)), key, "left_anti").join(words.filter(F.col("_of_word") < least), key)
+    return common.unionByName(rare).drop("_of_word")
 
 
 @dataclass
 class KatzModel:
-    """What every task needs to score texts; its size is bounded whatever the corpus."""
+    """What every task needs to score texts; the rest of the model is in its tables."""
 
     tokens: int
     types: int
-    words: np.ndarray
+    unseen: float  # probability of all unseen words
+    least: int  # smallest count of a word in ``words``
+    least_pair: int  # smallest count of a pair in ``pairs``
+    pair_kept: np.ndarray
+    words: np.ndarray  # hashes of the most frequent words, sorted
     counts: np.ndarray
-    kept: np.ndarray
-    unseen: float
-    classes: np.ndarray  # hashes of the words that are classes, sorted
-    own: np.ndarray  # log10 probability of each class; the shared one is last
-    after: np.ndarray  # log10 probability of a class after another, NaN if not seen
-    backoff: np.ndarray  # log10 weight of each history
-
-    def word_share(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words with these training counts."""
-        small = self.kept[np.minimum(counts, DISCOUNTED)]
-        seen = counts * np.where(counts > DISCOUNTED, 1.0, small) / max(1, self.tokens) * (1 - self.unseen_floor)
-        return np.log10(np.where(counts > 0, np.maximum(seen, 1e-300), self.unseen))
-
-    @property
-    def unseen_floor(self) -> float:
-        """Share taken from all words when discounts leave nothing for unseen ones."""
-        return 0.0 if self.tokens and self.unseen > 1 / (self.tokens + 1) else self.unseen
+    alone: np.ndarray  # log10 of each word's probability times its weight as a history
+    pairs: np.ndarray  # hashes of the most frequent pairs, sorted
+    gains: np.ndarray
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability of words with these counts under additive smoothing."""
         return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.types + 1)))
 
 
-def _class_of(tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Class of each token; those without one of their own share the last."""
-    tokens = tokens.view(np.int64)
-    place = np.minimum(np.searchsorted(classes, tokens), max(0, len(classes) - 1))
-    return np.where(classes[place] == tokens, place, len(classes)) if len(classes) else np.zeros(len(tokens), np.int64)
+def _gains(pairs: DataFrame, words: DataFrame, least: int, kept: np.ndarray) -> DataFrame:
+    """``pair`` and ``gain``: log10 of its probability over that of backing off."""
+    both = _with_words(_with_words(pairs, "word", words.select("word", "n", "own"), least), "history", words.select("word", "n", "lead"), least)
+    return both.select(_pair_column().alias("pair"), (F.log10(_kept_count(kept)) + F.col("lead") - F.col("own")).alias("gain"))
+
+
+def _place(sought: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands in a sorted array, and whether it does."""
+    if not len(among):
+        return np.zeros(len(sought), np.int64), np.zeros(len(sought), bool)
+    place = np.minimum(np.searchsorted(among, sought), len(among) - 1)
+    return place, among[place] == sought
 
 
 def fit_katz(docs: DataFrame, path: str, text_col: str = "text") -> KatzModel:
     """Count all of ``docs``, write the model's tables under ``path`` and return what scoring needs.
 
+    ``words`` has for each ``word`` its count ``n``, the log10 of its
+    probability ``own`` and of its weight as a history ``backoff``, and
+    ``lead``, which turns the discounted count of a pair with this history into
+    what the pair gains.  ``pairs`` has ``history``, ``word`` and ``n``.
     A null text is empty and counts as one end of text.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    _counted(docs, text_col, lambda tokens: tokens, "word").write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    kept = _discounts(_of_counts(words)) if tokens else np.ones(DISCOUNTED + 1)
-    left = 1 - sum(r["s"] * (kept[r["n"]] if r["n"] <= DISCOUNTED else 1) for r in words.groupBy(F.least("n", F.lit(DISCOUNTED + 1)).alias("n")).agg(
-        F.sum(words["n"]).alias("s")).collect()) / max(1, tokens)
+    counted = land(_counted(docs, text_col, pairs=False), "word-counts")
+    _counted(docs, text_col, pairs=True).write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+
+    tokens, types = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    kept, pair_kept = _discounts(_of_counts(counted)), _discounts(_of_counts(pairs))
+    left = 1 - (counted.agg(F.sum(_kept_count(kept))).first()[0] or 0) / max(1, tokens)
     unseen = max(left, 1 / (tokens + 1))
-    frequent, counts = _frequent(words)
-
-    order = np.lexsort((frequent, -counts))[: CLASSES - 1]
-    classes = np.sort(frequent[order])
-    size = len(classes) + 1
-
-    def pairs(sequence: np.ndarray) -> np.ndarray:
-        own = _class_of(sequence, classes)
-        before = np.concatenate([_class_of(np.array([_END]), classes), own[:-1]])
-        return (before * size + own).astype(np.uint64)
-
-    counted = _counted(docs, text_col, pairs, "pair").select(
-        F.floor(F.col("pair") / size).cast("int").alias("history"), (F.col("pair") % size).cast("int").alias("word"), "n")
-    counted.withColumn("part", F.col("history") % 16).repartition("part").write.partitionBy("part").parquet(f"{path}/pairs")
-    seen = spark.read.schema("history int, word int, n long, part int").parquet(f"{path}/pairs").select("history", "word", "n")
-    pair_kept = _discounts(_of_counts(seen)) if tokens else kept
-
-    model = KatzModel(tokens, types, frequent, counts, kept, unseen, classes, np.zeros(size), np.full((size, size), np.nan, np.float32), np.zeros(size))
-    known = 10 ** model.word_share(counts[np.isin(frequent, classes)]) if len(classes) else np.zeros(0)
-    own = np.append(known, max(1 - known.sum(), unseen))
-    own /= own.sum()
-    table = np.zeros((size, size))
-    found = seen.toPandas()  # no more rows than pairs of classes
-    table[found["history"], found["word"]] = found["n"]
-    after = table * np.where(table > DISCOUNTED, 1.0, pair_kept[np.minimum(table, DISCOUNTED).astype(int)]) / np.maximum(1, table.sum(axis=1, keepdims=True))
-    free, missing = 1 - after.sum(axis=1), np.where(table > 0, 0, own).sum(axis=1)
-    # A history that loses nothing, or has seen every class, is scaled instead.
-    scale = np.where(missing <= 0, 1 / np.maximum(after.sum(axis=1), 1e-300), np.where(free < 1e-6, 1 - 1e-6, 1.0))
-    after *= scale[:, None]
-    free = np.maximum(1 - after.sum(axis=1), 0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        model.own = np.log10(own)
-        model.after = np.where(table > 0, np.log10(after), np.nan).astype(np.float32)
-        model.backoff = np.where(missing > 0, np.log10(free / missing), 0.0)
-    return model
+    # All words lose a share if their discounts leave too little for unseen ones.
+    own = F.log10(_kept_count(kept) / max(1, tokens) * ((1 - unseen) / max(1 - left, 1e-300)))
+    least = _least_frequent(counted, BROADCAST_WORDS)
+    known = counted.withColumn("own", own)
+
+    after = _with_words(pairs, "word", known, least).groupBy(F.col("history").alias("word")).agg(
+        F.sum("n").alias("_total"), F.sum(_kept_count(pair_kept)).alias("_kept"), F.sum(F.pow(F.lit(10.0), "own")).alias("_own"))
+    # A history that loses nothing is scaled, so that words not seen after it have a probability.
+    scale = F.when(F.col("_kept") > (1 - 1e-6) * F.col("_total"), 1 - 1e-6).otherwise(1.0)
+    backoff = F.log10((1 - scale * F.col("_kept") / F.col("_total")) / F.greatest(1 - F.col("_own"), F.lit(unseen)))
+    histories = after.select("word", backoff.alias("backoff"), F.log10(scale / F.col("_total")).alias("_lead"))
+    known.join(histories, "word").select("word", "n", "own", "backoff", (F.col("_lead") - F.col("backoff")).alias("lead")).write.parquet(f"{path}/words")
+    words = spark.read.parquet(f"{path}/words")
+
+    frequent = words.filter(F.col("n") >= least).select("word", "n", (F.col("own") + F.col("backoff")).alias("alone")).toArrow().sort_by("word")
+    least_pair = _least_frequent(pairs, BROADCAST_PAIRS)
+    gains = _gains(pairs.filter(F.col("n") >= least_pair), words, least, pair_kept).toArrow().sort_by("pair")
+    return KatzModel(tokens, types, unseen, least, least_pair, pair_kept, *[c.to_numpy() for c in frequent.columns], *[c.to_numpy() for c in gains.columns])
 
 
 def score_katz(docs: DataFrame, model: KatzModel, path: str, id_col: str = "doc_id", text_col: str = "text", keep: dict[str, Column] | None = None) -> DataFrame:
@@ -203,42 +228,43 @@ def score_katz(docs: DataFrame, model: KatzModel, path: str, id_col: str = "doc_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        rest = len(m.classes)
+
+        def others(values: np.ndarray, found: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+            offsets = np.append(0, np.cumsum(np.add.reduceat((~found).astype(np.int64), starts)))
+            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[~found]))
+
         for batch in batches:
-            sums, unknown = [], []
+            row = 0
             for tokens, ends in _tokens(batch.column(0)):
-                own = _class_of(tokens, m.classes)
-                before = np.concatenate([_class_of(np.array([_END]), m.classes), own[:-1]])
-                found = m.after[before, own].astype(np.float64)
-                score = np.where(np.isnan(found), m.backoff[before] + m.own[own], found)
-                place = np.minimum(np.searchsorted(m.words, tokens.view(np.int64)), max(0, len(m.words) - 1))
-                known = m.words[place] == tokens.view(np.int64) if len(m.words) else np.zeros(len(tokens), bool)
-                counts = m.counts[place] if len(m.words) else np.zeros(len(tokens), np.int64)
-                score += np.where(own == rest, np.where(known, m.word_share(counts), 0.0) - m.own[rest], 0.0)
-                base = np.where(known, m.base(counts), 0.0)
                 starts = np.concatenate([[0], ends[:-1]])
-                sums.append(np.stack([ends - starts, np.add.reduceat(known.astype(float), starts), np.add.reduceat(base, starts), np.add.reduceat(score, starts)]))
-                unknown += [tokens[a:b][~known[a:b]].view(np.int64) for a, b in zip(starts, ends)]
-            n, known, base, score = np.concatenate(sums, axis=1) if sums else np.zeros((4, 0))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score), pa.array(unknown, pa.list_(pa.int64()))],
-                names=[*batch.schema.names[1:], "n_tokens", "_known", "_base", "_score", "_rare"])
+                words, pairs = tokens.view(np.int64), _pair(_before(tokens), tokens).view(np.int64)
+                place, known = _place(words, m.words)
+                score, base = np.zeros(len(tokens)), np.zeros(len(tokens))
+                score[known], base[known] = m.alone[place[known]], m.base(m.counts[place[known]])
+                place, seen = _place(pairs, m.pairs)
+                score[seen] += m.gains[place[seen]]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(row, len(ends)).columns[1:], pa.array(ends - starts), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(score, starts)), others(words, known, starts), others(pairs, seen, starts)],
+                    names=[*batch.schema.names[1:], "n_tokens", "_known", "_base", "_score", "_words", "_pairs"])
+                row += len(ends)
 
     source = docs.select(F.col(text_col).alias("_text"), F.col(id_col), F.monotonically_increasing_id().alias("_row"), *[c.alias(k) for k, c in kept.items()])
     shape = source.drop("_text").schema
-    for name, kind in (("n_tokens", "long"), ("_known", "long"), ("_base", "double"), ("_score", "double"), ("_rare", ArrayType(LongType()))):
+    for name, kind in (("n_tokens", "long"), ("_known", "long"), ("_base", "double"), ("_score", "double"), ("_words", ArrayType(LongType())), ("_pairs", ArrayType(LongType()))):
         shape = shape.add(name, kind)
     scored = land(source.mapInArrow(score, shape), "text-scores")
 
-    # Words that are too rare for the broadcast: their counts come from the table.
-    count = F.coalesce("n", F.lit(0))
-    rare = scored.select("_row", F.explode("_rare").alias("word")).join(spark.read.parquet(f"{path}/words"), "word", "left").withColumn("_n", count)
-    large = F.log10(F.col("_n") / max(1, model.tokens) * (1 - model.unseen_floor))
-    small = F.array(*[F.lit(float(x)) for x in model.word_share(np.arange(DISCOUNTED + 1))])
-    share = F.when(F.col("_n") > DISCOUNTED, large).otherwise(F.element_at(small, F.least("_n", F.lit(DISCOUNTED)).cast("int") + 1))
-    base = F.log10((F.col("_n") + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-    sums = rare.groupBy("_row").agg(F.sum((F.col("_n") > 0).cast("long")).alias("_k"), F.sum(base).alias("_b"), F.sum(share).alias("_s"))
+    # Words and pairs that are too rare for the broadcast are looked up in the tables.
+    words = spark.read.parquet(f"{path}/words")
+    n = F.coalesce("n", F.lit(0))
+    rare = scored.select("_row", F.explode("_words").alias("word")).join(words.filter(F.col("n") < model.least), "word", "left").select(
+        "_row", (n > 0).cast("long").alias("_k"), F.log10((n + 0.1) / (model.tokens + 0.1 * (model.types + 1))).alias("_b"),
+        F.coalesce(F.col("own") + F.col("backoff"), F.lit(math.log10(model.unseen))).alias("_s"))
+    gains = _gains(spark.read.parquet(f"{path}/pairs").filter(F.col("n") < model.least_pair), words, model.least, model.pair_kept)
+    seen = scored.select("_row", F.explode("_pairs").alias("pair")).join(gains, "pair").select("_row", F.lit(0).cast("long").alias("_k"), F.lit(0.0).alias("_b"), F.col("gain").alias("_s"))
+    sums = rare.union(seen).groupBy("_row").agg(F.sum("_k").alias("_k"), F.sum("_b").alias("_b"), F.sum("_s").alias("_s"))
     zero = F.lit(0.0)
-    return scored.drop("_rare").join(sums, "_row", "left").select(
+    return scored.drop("_words", "_pairs").join(sums, "_row", "left").select(
         id_col, *kept, "n_tokens", (F.col("_known") + F.coalesce("_k", F.lit(0))).alias("n_known"),
         (F.col("_base") + F.coalesce("_b", zero)).alias("base_score"), (F.col("_score") + F.coalesce("_s", zero)).alias("score"))

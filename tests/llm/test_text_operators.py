@@ -188,11 +188,16 @@ def test_katz_scores(spark, data_dir):
     train, test = table.filter("doc_id % 5 > 0"), table.filter("doc_id % 5 = 0")
     path = fresh_path(spark, "test-katz")
     model = katz.fit_katz(train, path)
-    # Every history's probabilities sum to one, and so do those of all words and the unseen one.
-    seen = np.nan_to_num(10 ** model.after.astype(float))
-    missing = np.where(np.isnan(model.after), 10**model.own, 0).sum(axis=1)
-    assert np.allclose(seen.sum(axis=1) + np.where(missing > 0, 10**model.backoff * missing, 0), 1, atol=1e-5)
-    assert (10 ** model.word_share(model.counts)).sum() + model.unseen == pytest.approx(1, abs=1e-3)
+    # Every history's probabilities sum to one, and so do those of all words and the unseen ones.
+    words, pairs = (spark.read.parquet(f"{path}/{t}").toPandas() for t in ("words", "pairs"))
+    assert (10**words.own).sum() + model.unseen == pytest.approx(1, abs=1e-6)
+    assert len(words) == model.types and pairs.n.sum() == model.tokens
+    words = words.set_index("word")
+    kept = pairs.n * np.where(pairs.n > katz.DISCOUNTED, 1, model.pair_kept[np.minimum(pairs.n, katz.DISCOUNTED)])
+    backoff = words.backoff[pairs.history].to_numpy()
+    pairs["after"], pairs["own"] = kept * 10 ** (words.lead[pairs.history].to_numpy() + backoff), 10 ** words.own[pairs.word].to_numpy()
+    sums = pairs.groupby("history")[["after", "own"]].sum()
+    assert np.allclose(sums.after + 10 ** words.backoff[sums.index] * (1 - sums.own), 1, atol=1e-5)
     sums = katz.score_katz(test, model, path).agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
     assert sums[0] > sums[1] and sums[2] == test.count()
     odd = spark.createDataFrame([(1, None), (1, ""), (2, "zzz unseen")], "doc_id long, text string")
@@ -203,6 +208,20 @@ def test_katz_scores(spark, data_dir):
     assert {(r.n_tokens, r.n_known, r.base_score) for r in katz.score_katz(odd, empty, path).collect()} == {(1, 0, 0.0), (3, 0, 0.0)}
 
 
+@pytest.mark.parametrize("broadcast", [1 << 19, 20])
+def test_rare_words_have_their_own_successors(spark, monkeypatch, broadcast):
+    """A pair of rare words is learned, whether it is looked up in a task or by a join."""
+    monkeypatch.setattr(katz, "BROADCAST_WORDS", broadcast)
+    monkeypatch.setattr(katz, "BROADCAST_PAIRS", broadcast)
+    train = [(k, f"left{k} right{k} end") for k in range(1500)] * 2
+    path = fresh_path(spark, "test-katz")
+    model = katz.fit_katz(spark.createDataFrame(train, "doc_id long, text string"), path)
+    test = spark.createDataFrame([(1, "left1400 right1400 end"), (2, "left1400 right1399 end"), (3, "left7 right7 end")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_known, r.score) for r in katz.score_katz(test, model, path).collect()}
+    assert {n for n, _ in got.values()} == {4}
+    assert got[1][1] > got[2][1] + 2 and got[1][1] == pytest.approx(got[3][1])
+
+
 def test_benchmark_passages(spark):
     item = words(20, 50)
     near = item[:49] + ["other"]
