@@ -7,9 +7,10 @@ in the order, which keeps passages that everyone quotes out of the prefixes.
 
 Texts with equal sets are one from the start, and sets with equal prefixes and
 equal size join as one group.  In each bucket of groups that share a shingle,
-all groups are first compared with one of them; only groups that are still in
-different components are then compared with each other.  Copies in their
-thousands therefore cost one comparison each, not one per pair.
+all groups are first compared with one of them, and in each group all texts
+with one of them.  Then every two texts that share a shingle of their prefixes
+and are still in different components are compared, whatever their groups.
+Copies in their thousands therefore cost one comparison each, not one per pair.
 """
 
 from __future__ import annotations
@@ -136,23 +137,27 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, size: int = 5, id_col:
     shared = F.count("*").over(Window.partitionBy("shingle"))
     buckets = land(places.withColumn("_shared", shared).filter("_shared > 1").drop("_shared"), "shared-shingles")
 
-    members = grouped.join(groups.withColumnRenamed("doc", "leader"), "grp").filter("doc != leader").select(F.col("leader").alias("a"), F.col("doc").alias("b"))
+    members = land(grouped.join(groups.withColumnRenamed("doc", "leader"), "grp").select("leader", "doc", "n"), "near-text-groups")
     # First comparison: each group with the one of its bucket that has the fewest rare shingles before the shared one.
     pivots = buckets.groupBy("shingle").agg(F.min(F.struct("place", "doc", "n")).alias("p"))
     left, right = buckets.alias("l"), pivots.alias("r")
     enough = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) * (100 + threshold) >= (F.col("x.n") + F.col("y.n")) * threshold
     stars = (left.join(right, "shingle").select(F.struct("l.doc", "l.n", "l.place").alias("x"), F.col("r.p").alias("y"))
              .filter((F.col("x.doc") != F.col("y.doc")) & enough).select(F.col("y.doc").alias("a"), F.col("x.doc").alias("b")))
-    first = land(_verified(land(stars.union(members).distinct(), "near-text-pairs"), docs, id_col, text_col, threshold, size), "near-text-links")
+    first = land(_verified(land(stars.union(members.filter("doc != leader").select("leader", "doc")).distinct(), "near-text-pairs"), docs, id_col, text_col, threshold, size), "near-text-links")
     roots = linked_components(first)
 
-    # Second comparison: groups of a bucket that are in different components still.
-    labelled = buckets.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-    mixed = labelled.groupBy("shingle").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).filter("_low < _high").select("shingle")
-    open_buckets = land(labelled.join(mixed, "shingle", "left_semi"), "open-buckets")
-    x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc") < F.col("y.doc")) & (F.col("x.root") != F.col("y.root")) & enough
-    rest = x.join(y, apart).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct()
+    # Second comparison: texts of a bucket or a group that are in different components still.
+    labelled = land(members.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc")), "near-text-roots")
+    spans = labelled.groupBy("leader").agg(F.min("root").alias("_low"), F.max("root").alias("_high"))
+    led = buckets.select("shingle", "place", F.col("doc").alias("leader"))
+    mixed = led.join(spans, "leader").groupBy("shingle").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high")).filter("_low < _high").select("shingle")
+    open_buckets = land(led.join(mixed, "shingle", "left_semi").join(labelled, "leader"), "open-buckets")
+    open_groups = labelled.join(spans.filter("_low < _high").select("leader"), "leader", "left_semi")
+    apart = (F.col("x.doc") < F.col("y.doc")) & (F.col("x.root") != F.col("y.root"))
+    across = open_buckets.alias("x").join(open_buckets.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.leader") != F.col("y.leader")) & apart & enough)
+    within = open_groups.alias("x").join(open_groups.alias("y"), (F.col("x.leader") == F.col("y.leader")) & apart)
+    rest = across.select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).union(within.select("x.doc", "y.doc")).distinct()
     second = _verified(land(rest, "near-text-pairs"), docs, id_col, text_col, threshold, size)
 
     copies = rows.filter("n > 0").join(same, ["identity", "n"])

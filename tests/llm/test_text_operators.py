@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,34 @@ def test_near_copies_without_the_original(spark):
     assert {x.doc_id: x.component_id for x in near_text.near_duplicates(df).collect()} == dict(enumerate(root))
 
 
+@pytest.mark.parametrize("grouped", [False, True])
+def test_links_of_texts_with_equal_prefixes(spark, grouped):
+    """The second text has the first one's prefix, and only it links with the third, in their group or not."""
+    r = random.Random(5)
+
+    def prefix(text):
+        own = next(near_text._sets(pa.array([" ".join(text)]), 5))
+        return own[: near_text._prefix_size(len(own), 80)].tolist()
+
+    def edited(text, places, same):
+        while True:
+            out = list(text)
+            for place in places:
+                out[place] = f"edit{r.random()}"
+            if (prefix(out) == prefix(text)) == same:
+                return out
+
+    first = next(w for w in (words(seed, 100) for seed in range(100, 10_000))
+                 if not {s for k in (20, 50, 80) for s in next(near_text._sets(pa.array([" ".join(w[k - 4 : k + 5])]), 5)).tolist()} & set(prefix(w)))
+    second = edited(first, [20], True)
+    third = edited(second, [50, 80], grouped)
+    rows = list(enumerate(" ".join(t) for t in (first, second, third)))
+    sets = [shingle_set(t) for _, t in rows]
+    assert [100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) for a, b in ((0, 1), (1, 2), (0, 2))] == [True, True, False]
+    got = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.component_id for x in got} == {0}
+
+
 def test_shards(spark, docs):
     rows = sharding.number_slots(sharding.assign_shards(docs, 3), "doc_id").collect()
     assert len(rows) == len(TEXTS) + 2
