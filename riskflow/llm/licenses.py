@@ -1,12 +1,12 @@
-"""License scans: named licenses, and text blocks that restate a license notice.
+"""License scans: named licenses, and passages that restate a license notice.
 
 Two searches run over every whole text.  The first finds the places where a
-license is named.  The second is an exact set-similarity join between the
-lines of all texts and a list of notices: words are ordered by how many lines
-hold them, rarest first, and a line can only contain enough of a notice if
-they share one of the rare words at the front of both (prefix filter), have
-enough words (length filter) and enough words left behind the shared one
-(positional filter).  Pairs that pass are verified.
+license is named.  The second is an exact containment join between a list of
+notices and all windows of as many words as the notice has, wherever lines
+break.  The words of the notices are ordered by how often they occur, rarest
+first.  A window can only contain enough of a notice if it holds one of the
+notice's few rarest words (prefix filter), so windows are laid only around
+those, and verified.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Notices that license a text without naming the license as above, one line each.
+#: Notices that license a text without naming the license as above.
 NOTICES = {
     "all-rights-reserved": ["all rights reserved", "no part of this publication may be reproduced or transmitted in any form without permission"],
     "apache": ["licensed under the apache license version 2.0", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"],
@@ -78,41 +78,43 @@ def find_phrases(docs: DataFrame, phrases: dict[str, str] = PHRASES, text_col: s
 
 def match_notices(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, threshold: float = 0.8,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Lines that hold at least ``threshold`` of a notice's distinct words.
+    """Texts with a passage that holds at least ``threshold`` of a notice's distinct words.
 
-    Columns: the id column, ``line`` (from 0), ``label`` and ``containment``
-    (the share of the notice's words).  Null and empty texts match nothing.
+    A passage has as many words as the notice.  Columns: the id column,
+    ``label`` and ``containment`` (the largest share of a notice's words).
+    Null and empty texts match nothing.
     """
     spark = docs.sparkSession
-    words_of = [(label, sorted(set(notice.lower().replace(".", " ").split()))) for label, own in sorted(notices.items()) for notice in own]
-    vocabulary = sorted({w for _, words in words_of for w in words})
-    least = min(math.ceil(threshold * len(words) - 1e-9) for _, words in words_of)
+    running = [(label, notice.lower().replace(".", " ").split()) for label, own in sorted(notices.items()) for notice in own]
+    vocabulary = sorted({w for _, words in running for w in words})
+    longest = max(len(words) for _, words in running)
 
-    lines = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "_text"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(f"({_WORD}+)"), F.lit(1)))
     # Only words of notices can be shared, so the others need not be kept.
-    held = land(lines.select("_id", "line", F.array_intersect(words, F.lit(vocabulary)).alias("_words")).filter(F.size("_words") > 0), "notice-words")
-
-    frequency = {r[0]: r[1] for r in held.select(F.explode("_words").alias("w")).groupBy("w").count().collect()}  # no more than the notices' words
-    rank = {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
-    ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    ordered = held.filter(F.size("_words") >= least).select("_id", "line", F.array_sort(F.transform("_words", lambda w: ranks[w])).alias("_ranks"))
+    words = F.regexp_extract_all(F.lower(text_col), F.lit(f"({_WORD}+)"), F.lit(1))
+    placed = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda x: x["word"].isin(vocabulary))
+    held = land(docs.select(F.col(id_col).alias("_id"), placed.alias("_held")).filter(F.size("_held") > 0), "notice-words")
 
+    frequency = {r[0]: r[1] for r in held.select(F.explode("_held.word").alias("w")).groupBy("w").count().collect()}  # no more than the notices' words
     index = []
-    for number, (label, own) in enumerate(words_of):
-        own = sorted(rank[w] for w in own)
+    for label, words in running:
+        own = sorted(set(words), key=lambda w: (frequency.get(w, 0), w))
         needed = math.ceil(threshold * len(own) - 1e-9)
-        index += [(number, label, own, needed, place, r) for place, r in enumerate(own[: len(own) - needed + 1])]
-    prefixes = F.broadcast(spark.createDataFrame(index, "notice int, label string, _own array<int>, _needed int, _place int, _rank int"))
-
-    front = F.slice("_ranks", 1, F.size("_ranks") - least + 1)
-    pairs = ordered.select("*", F.posexplode(front).alias("_at", "_rank")).join(prefixes, "_rank")
-    left_behind = F.least(F.size("_ranks") - F.col("_at"), F.size("_own") - F.col("_place"))
-    shared = F.size(F.array_intersect("_ranks", "_own"))
-    return (pairs.filter((F.size("_ranks") >= F.col("_needed")) & (left_behind >= F.col("_needed")))
-            .select("_id", "line", "label", "_needed", shared.alias("_shared"), (shared / F.size("_own")).alias("containment"))
-            .filter(F.col("_shared") >= F.col("_needed"))
-            .groupBy(F.col("_id").alias(id_col), "line", "label").agg(F.max("containment").alias("containment")))
+        index += [(w, label, own, needed, len(words)) for w in own[: len(own) - needed + 1]]
+    rare = sorted({row[0] for row in index})
+    prefixes = F.broadcast(spark.createDataFrame(index, "_rare string, label string, _own array<string>, _needed int, _length int"))
+
+    # Around each rare word, as many kept words as the longest window can reach.
+    anchors = F.filter(F.transform("_held", lambda x, i: F.struct(i.alias("i"), x["at"].alias("at"), x["word"].alias("word"))), lambda x: x["word"].isin(rare))
+    around = F.transform(anchors, lambda x: F.struct(
+        x["at"].alias("at"), x["word"].alias("word"), F.slice("_held", F.greatest(x["i"] - longest + 2, F.lit(1)), 2 * longest - 1).alias("near")))
+    laid = held.select("_id", F.explode(around).alias("_x")).select("_id", F.col("_x.at").alias("_at"), F.col("_x.word").alias("_rare"), F.col("_x.near").alias("_near"))
+    near = F.filter("_near", lambda x: (F.abs(x["at"] - F.col("_at")) < F.col("_length")) & F.array_contains("_own", x["word"]))
+    pairs = laid.join(prefixes, "_rare").withColumn("_near", near).filter(F.size(F.array_distinct("_near.word")) >= F.col("_needed"))
+    # The best window starts with a word of the notice.
+    shared = F.array_max(F.transform("_near", lambda start: F.size(F.array_distinct(F.transform(
+        F.filter("_near", lambda x: (x["at"] >= start["at"]) & (x["at"] < start["at"] + F.col("_length"))), lambda x: x["word"])))))
+    return (pairs.withColumn("_shared", shared).filter("_shared >= _needed")
+            .groupBy(F.col("_id").alias(id_col), "label").agg(F.max(F.col("_shared") / F.size("_own")).alias("containment")))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, list[str]] = NOTICES, threshold: float = 0.8,

@@ -155,6 +155,17 @@ def test_licenses(spark, docs):
     assert got[5].n_words == 0 and got[5].labels == [] and got[5].score == 0.0
 
 
+def test_notices_across_lines(spark):
+    """A wrapped notice is found; its words scattered over a long line are none."""
+    mit = licenses.NOTICES["mit"][0]
+    wrapped = """Some code.
+# Permission is hereby granted, free of charge, to any person obtaining a
+# copy of this software and associated documentation files (the "Software")"""
+    rows = [(1, wrapped), (2, " and then we saw it ".join(mit.split())), (3, "all\n\nrights\nreserved"), (4, None)]
+    got = licenses.match_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(1, "mit", 1.0), (3, "all-rights-reserved", 1.0)]
+
+
 def test_encoding_equals_the_library(spark, docs, tokenizer):
     from tokenizers import Tokenizer
 
