@@ -5,7 +5,8 @@ subtree stands on many of its pages.  Every subtree outside the article is
 hashed, Spark counts on how many pages of its host each hash occurs, and the
 recurring subtrees are deleted.  What the page's own markup names as a menu,
 footer, advert, form or comment is deleted too, so that hosts with few pages
-come out clean.  Text inside the article is never taken for template, however
+come out clean.  A name such as "content-sidebar-wrap" does not count on an
+element around the page's main element or article.  Text inside the article is never taken for template, however
 often a host repeats it.
 """
 
@@ -58,22 +59,27 @@ def _elements(page: str) -> Iterator[tuple[str, str | None, str]]:
 
 
 class _Node:
-    __slots__ = ("name", "first", "parts", "outside", "boilerplate", "content")
+    __slots__ = ("name", "first", "parts", "outside", "boilerplate", "named", "content")
 
-    def __init__(self, name: str, first: int, outside: bool, boilerplate: bool):
+    def __init__(self, name: str, first: int, outside: bool, boilerplate: bool, named: bool):
         self.name, self.first, self.outside, self.boilerplate = name, first, outside, boilerplate
+        self.named = named  # as something else than main text
         self.parts: list[str] = []
         self.content = False  # holds an article
 
 
-def _walk(page: str) -> tuple[list[str | None], list[tuple[int, int, int | None, bool, str]]]:
-    """Pieces of text with breaks between blocks, and the elements as (first piece, end, hash, boilerplate, name).
+def _walk(page: str) -> tuple[list[str | None], list[tuple[int, int, int | None, _Node]], list[_Node]]:
+    """Pieces of text with breaks between blocks, the elements as (first piece, end, hash, node), and wrappers.
+
+    Wrappers are the named elements around the first article, if every article stands in such elements.
 
     Only elements outside the article that hold text but no article get a hash.
     """
     pieces: list[str | None] = []
     found = []
-    stack = [_Node("", 0, True, False)]
+    stack = [_Node("", 0, True, False, False)]
+    wrappers: list[_Node] | None = None
+    free = False  # an article stands in no named element
 
     def close() -> None:
         node = stack.pop()
@@ -82,7 +88,7 @@ def _walk(page: str) -> tuple[list[str | None], list[tuple[int, int, int | None,
             key = xxh64_intdigest("\0".join([node.name, *node.parts]).encode("utf-8", "replace")) - (1 << 63)
             stack[-1].parts.append(str(key))
         stack[-1].content |= node.content or node.name in _CONTENT
-        found.append((node.first, len(pieces), None if node.content or node.name in _CONTENT else key, node.boilerplate, node.name))
+        found.append((node.first, len(pieces), None if node.content or node.name in _CONTENT else key, node))
 
     for kind, value, attributes in _elements(page):
         if kind == "text":
@@ -105,28 +111,53 @@ def _walk(page: str) -> tuple[list[str | None], list[tuple[int, int, int | None,
                 if stack[depth].name == "p":
                     while len(stack) > depth:
                         close()
+            if value in _CONTENT and not any(node.boilerplate for node in stack):
+                around = [node for node in stack if node.named]
+                if value == "main":
+                    for node in around:
+                        node.named = False
+                elif not around:
+                    free = True
+                elif wrappers is None:
+                    wrappers = around
             outside = stack[-1].outside and value not in _CONTENT
             site_header = value == "header" and outside
-            stack.append(_Node(value, len(pieces), outside, site_header or value in _BOILERPLATE or value not in ("html", "body", *_CONTENT) and bool(attributes) and bool(_NAMES.search(attributes))))
+            stack.append(_Node(value, len(pieces), outside, site_header or value in _BOILERPLATE,
+                               value not in ("html", "body", *_CONTENT) and bool(attributes) and bool(_NAMES.search(attributes))))
     while len(stack) > 1:
         close()
-    return pieces, found
+    return pieces, found, [] if free else wrappers or []
 
 
 def subtree_hashes(page: str) -> list[int]:
     """Distinct hashes of the element subtrees outside the article."""
-    return list({key for _, _, key, _, _ in _walk(page)[1] if key is not None})
+    return list({key for _, _, key, _ in _walk(page)[1] if key is not None})
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """Text of a page without boilerplate and without the subtrees whose hash is in ``template``."""
-    pieces, found = _walk(page)
+    """Text of a page without boilerplate and without the subtrees whose hash is in ``template``.
+
+    If all articles stand in elements named as something else, as comments do
+    but also a story in a wrapper, the first one is the page's text when it is
+    more than twice as long as all the rest.
+    """
+    pieces, found, wrappers = _walk(page)
+    text = _kept_text(pieces, found, template)
+    if wrappers:
+        for node in wrappers:
+            node.named = False
+        article = _kept_text(pieces, found, template)
+        text = article if len(article) > 2 * len(text) else text
+    return text
+
+
+def _kept_text(pieces: list[str | None], found: list[tuple[int, int, int | None, _Node]], template: frozenset[int]) -> str:
     dropped = bytearray(len(pieces))
     article = bytearray(len(pieces))
-    for first, end, key, boilerplate, name in found:
-        if boilerplate or key in template:
+    for first, end, key, node in found:
+        if node.boilerplate or node.named or key in template:
             dropped[first:end] = b"\1" * (end - first)
-        elif name in _CONTENT:
+        elif node.name in _CONTENT:
             article[first:end] = b"\1" * (end - first)
     whole = not any(a and not d and p and p.strip() for a, d, p in zip(article, dropped, pieces))
     blocks, own = [], []

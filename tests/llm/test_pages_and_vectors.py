@@ -17,6 +17,15 @@ def test_main_text():
     assert page_text.main_text("<p>a<br>b</p><!-- x --><p>c <a hre") == "a b\n\nc"
 
 
+def test_named_wrappers_keep_their_article():
+    story, reply = "A long story about a town by the sea", "<article>Nice!</article>"
+    comments = f'<div id="comments">{reply}</div>'
+    for inner in (f"<main>{story}</main>", f"<article>{story}</article>", f"<main><article>{story}</article>{comments}</main>"):
+        page = f'<div>Hello</div><div class="content-sidebar-wrap">{inner}<div class="sidebar">Links</div></div>{comments}'
+        assert page_text.main_text(page) == story
+    assert page_text.main_text(f"<div>{story}</div>{comments}") == story
+
+
 def test_site_template_is_removed(spark):
     """Without an article, what recurs on a host goes and what is its own stays."""
     bare = "<body><div><p>Welcome to our site</p></div><div><p>Story {n}</p></div></body>"
