@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import bpe, decontaminate, katz, language, licenses, near_text, near_vectors, page_text, sharding, token_files
+from riskflow.llm import bpe, collocations, decontaminate, filter_audit, katz, language, licenses, near_text, near_vectors, page_text, sharding, token_files
 from riskflow.llm.texts import fold, text_crc32
 from riskflow.session import fresh_path
 
@@ -86,3 +86,13 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the place and the item."""
     return decontaminate.find_benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove at each step of each of their orders."""
+    return filter_audit.audit_filters(spark, f"{root.rstrip('/')}/documents.parquet", _table(spark, root, "labels"))
