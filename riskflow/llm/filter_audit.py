@@ -12,11 +12,8 @@ outcome of every order of the filters.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
 from itertools import permutations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +28,8 @@ FILTERS = "ABCDE"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CLASS = ["part", "fails", "good", "toxic"]
 _COUNTERS = "part string, fails string, good boolean, toxic boolean, n long"
+_HOLDERS = f"key string, doc_id long, {_COUNTERS}"
+_ARRIVED = "key string, doc_id long, known boolean, part string, fails string, good boolean, toxic boolean"
 
 
 def _own_failures(docs: DataFrame) -> DataFrame:
@@ -54,45 +53,31 @@ def _own_failures(docs: DataFrame) -> DataFrame:
     return sized.select("key", "doc_id", "known", "part", fails.alias("fails"))
 
 
-def _collapse_copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row for equal copies of a batch, so that a text with very many copies sends few rows to its state.
+def _settle_copies(arrived: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New holders of texts and the changes of the counters when documents arrive.
 
-    ``later`` marks documents that have a copy with a smaller id in the batch.
+    A text is held by its rows with the smallest id.  All documents with an id
+    count as copies at first; new holders are taken out of the copies, and the
+    former holders of a text that a smaller id takes over are put back.
     """
-    for rows in batches:
-        least = rows["doc_id"].where(rows["known"], rows["doc_id"].max()).groupby(rows["key"]).transform("min")
-        rows["later"] = rows["known"] & (rows["doc_id"] > least)
-        yield rows.groupby(["key", "known", "later", *_CLASS], as_index=False).agg(doc_id=("doc_id", "min"), n=("doc_id", "size"))
-
-
-def _settle_copies(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes of the counters when more documents with one text arrive.
-
-    The state holds the smallest id so far and the classes of the rows that
-    bear it.
-    """
-    least, held = state.get if state.exists else (None, "[]")
-    held = {(part, good, toxic): n for part, good, toxic, n in json.loads(held)}
-    out = []
-    for rows in batches:
-        for r in rows.itertuples(index=False):
-            mine = (r.part, bool(r.good), bool(r.toxic))
-            n, doc_id = int(r.n), int(r.doc_id)
-            copy = r.fails + "E"
-            if not r.known:
-                out.append((mine, r.fails, n))
-            elif r.later or (least is not None and doc_id > least):
-                out.append((mine, copy, n))
-            else:
-                if least is None or doc_id < least:
-                    for old, count in held.items():
-                        out += [(old, r.fails, -count), (old, copy, count)]
-                    least, held = doc_id, {}
-                held[mine] = held.get(mine, 0) + n
-                out.append((mine, r.fails, n))
-    if least is not None:
-        state.update((least, json.dumps([[*c, n] for c, n in held.items()])))
-    yield pd.DataFrame([(c[0], fails, c[1], c[2], n) for c, fails, n in out], columns=[*_CLASS, "n"])
+    rows = arrived.filter("known").groupBy("key", "doc_id", *_CLASS).agg(F.count("*").alias("n"))
+    first = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    before = held.join(first.select("key"), "key", "left_semi")
+    least = before.groupBy("key").agg(F.min("doc_id").alias("_before"))
+    settled = first.join(least, "key", "left").filter("_before IS NULL OR doc_id <= _before")
+    holders = rows.join(settled.select("key", "doc_id"), ["key", "doc_id"])
+    lost = settled.filter("doc_id < _before").select("key", F.col("_before").alias("doc_id"))
+    former = before.join(lost, ["key", "doc_id"])
+    copy = F.concat("fails", F.lit("E")).alias("fails")
+
+    def counted(rows: DataFrame, fails, sign: int) -> DataFrame:
+        return rows.select("part", fails, "good", "toxic", (F.col("n") * sign).alias("n"))
+
+    own = F.col("fails")
+    changes = arrived.select("part", F.when(F.col("known"), copy).otherwise(own).alias("fails"), "good", "toxic", F.lit(1).cast("long").alias("n"))
+    for rows, sign in ((holders, 1), (former, -1)):
+        changes = changes.unionByName(counted(rows, own, sign)).unionByName(counted(rows, copy, -sign))
+    return holders, changes.groupBy(*_CLASS).agg(F.sum("n").alias("n"))
 
 
 def count_failures(stream: DataFrame, labels: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -100,27 +85,30 @@ def count_failures(stream: DataFrame, labels: DataFrame, out: str, checkpoint: s
 
     Counters: ``part`` (the language, '' if null), ``fails`` (letters of the
     failed filters), ``good`` and ``toxic`` (labelled quality 1 and toxic 1 by
-    any row of ``labels``), and the number ``n`` of such documents.  Each
-    micro-batch adds its changes to the folder ``out`` once; a restart from
-    ``checkpoint`` goes on where the stream stopped.  A document without an id
-    is no copy and makes no other one a copy; rows with the same text and the
-    same id are no copies of each other.
+    any row of ``labels``), and the number ``n`` of such documents.  The folder
+    ``out`` keeps the state of all texts and the changes of the counters; each
+    micro-batch adds to it once, and a restart from ``checkpoint`` goes on
+    where the stream stopped.  A document without an id is no copy and makes
+    no other one a copy; rows with the same text and the same id are no copies
+    of each other.
     """
     marks = labels.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.coalesce(F.bool_or(F.col("quality") == 1), F.lit(False)).alias("good"),
         F.coalesce(F.bool_or(F.col("toxic") == 1), F.lit(False)).alias("toxic"), F.lit(True).alias("known"))
-    marked = _own_failures(stream).join(marks, ["doc_id", "known"], "left").select(
-        "key", "doc_id", "known", "part", "fails", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"))
-    shape = f"key string, known boolean, later boolean, {_COUNTERS.removesuffix('n long')} doc_id long, n long"
-    changes = marked.mapInPandas(_collapse_copies, shape).groupBy("key").applyInPandasWithState(
-        _settle_copies, _COUNTERS, "least long, held string", "update", "NoTimeout")
-    write = idempotent_batches(out)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        write(batch.groupBy(*_CLASS).agg(F.sum("n").alias("n")), batch_id)
-
-    run_available(changes.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint))
-    counters = read_batches(stream.sparkSession, out, _COUNTERS)
+    write = {name: idempotent_batches(f"{out}/{name}") for name in ("arrived", "holders", "counters")}
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write["arrived"](_own_failures(batch).join(marks, ["doc_id", "known"], "left").select(
+            "key", "doc_id", "known", "part", "fails", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic")), batch_id)
+        arrived = spark.read.schema(_ARRIVED).parquet(f"{out}/arrived/batch={batch_id}")
+        held = read_batches(spark, f"{out}/holders", _HOLDERS).filter(F.col("batch") < batch_id)
+        holders, changes = _settle_copies(arrived, held)
+        write["holders"](holders.select("key", "doc_id", *_CLASS, "n"), batch_id)
+        write["counters"](changes, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(settle).option("checkpointLocation", checkpoint))
+    counters = read_batches(stream.sparkSession, f"{out}/counters", _COUNTERS)
     return counters.groupBy(*_CLASS).agg(F.sum("n").alias("n")).filter("n != 0")
 
 
