@@ -1,155 +1,203 @@
 """Phrases whose words stand together more often than apart, per language.
 
 Frequent phrases are mined by relations, one length after the other.  The
-relation of a length has a row for every place where a frequent phrase of
-that length starts: the piece of text, the place in it, and the phrase.  It is
-stored sorted and bucketed by piece, so that joining each place with the next
-one merges sorted files without a shuffle.  Counting the joined pairs gives
-the frequent phrases that are one word longer, and a semi-join with these
-gives the next relation.  Phrases never cross the end of a piece.
+relation of a length lists the places where a frequent phrase of that length
+starts, in order; each row holds the places of a run of documents.  Merging
+every place with the next one gives the phrases that are one word longer;
+Spark counts them, and only places of frequent ones enter the next relation,
+which is stored.  The relation of single words is the text itself.  Phrases
+never cross the end of a piece, since places skip a number there.
+
+Relations name phrases by 64-bit hashes.  The frequent ones of a length reach
+the tasks as a bitmap of fixed size.  When it lets an infrequent phrase
+through, that costs time and changes no result: in the end, the phrases that
+are left are counted by their text.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.session import fresh_path, land
+from riskflow.llm.bitmaps import broadcast_bitmap, may_hold
+from riskflow.llm.words import located_words, mix
+from riskflow.session import land, ship_package
 
-PIECE_ENDS = r"[.,;:!?\n-\r]"
 UNKNOWN = "und"
+PIECE_ENDS = r"[.,;:!?\n-\r]"
 
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: A join on piece and place may use files that are bucketed by piece alone, and trust their order.
-_MERGE_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+_ENDS = np.zeros(256, bool)
+_ENDS[[*b".,;:!?\n\v\f\r"]] = True
+_SPACE = _ENDS.copy()
+_SPACE[[*b" \t"]] = True
+_LOWER = bytes.maketrans(_LETTERS.encode(), _LETTERS.lower().encode())
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+_RELATION = "places array<int>, phrases array<long>"
+_COUNTS = "hash long, n long"
+
+
+def _salt(lang: str | None) -> int:
+    return int.from_bytes(blake2b((UNKNOWN if lang is None else lang).encode(), digest_size=8).digest())
+
+
+class _Words:
+    """The words of a run of documents: a place and a hash for each, and its text."""
+
+    def __init__(self, data: np.ndarray, hashes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, langs: list[str | None]):
+        self._data, self._starts, self._ends, self._bounds = data.tobytes().translate(_LOWER), starts, ends, bounds
+        salts = {lang: _salt(lang) for lang in set(langs)}
+        self.hashes = mix(hashes ^ np.repeat(np.array([salts[lang] for lang in langs], np.uint64), np.diff(bounds)))
+        gap = np.zeros(len(hashes), np.int32)
+        if len(hashes):
+            gap[1:] = np.diff(np.cumsum(_ENDS[data])[starts]) > 0
+            gap[bounds[bounds < len(hashes)]] = 1
+        self.places = np.arange(len(hashes), dtype=np.int32) + np.cumsum(gap, dtype=np.int32)
+
+    def text(self, first: int, n: int) -> str:
+        return b" ".join(self._data[self._starts[i] : self._ends[i]] for i in range(first, first + n)).decode()
+
+    def document(self, word: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._bounds, word, side="right") - 1
+
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[_Words, list[str | None]]]:
+    langs = batch.column(0).to_pylist()
+    for first, data, hashes, bounds, starts, ends in located_words(batch.column(1), _SPACE):
+        mine = langs[first : first + len(bounds) - 1]
+        yield _Words(data, hashes, bounds, starts, ends, mine), mine
 
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
+def _merge_next(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which places have a neighbour, and the hash of the longer phrase that starts there."""
+    there = np.flatnonzero(places[1:] == places[:-1] + 1)
+    return there, mix(hashes[there] * _FACTOR + hashes[there + 1])
 
-def _pieces(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """The words of every piece of text, with A to Z in lower case."""
-    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), _LETTERS, _LETTERS.lower())
-    pieces = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.explode(F.split(text, PIECE_ENDS)).alias("_piece"))
-    return pieces.select("lang", F.filter(F.split("_piece", r"[ \t]+"), lambda w: w != "").alias("words")).filter(F.size("words") > 0)
 
+def _counts(hashes: np.ndarray) -> pa.RecordBatch:
+    phrases, n = np.unique(hashes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n.astype(np.int64))], names=["hash", "n"])
 
-def _with_ids(phrases: DataFrame, name: str) -> DataFrame:
-    """The phrases, written once, with ids that stay small."""
-    stored = land(phrases.withColumn("phrase", F.monotonically_increasing_id()), name)
-    part, row = F.shiftright("phrase", 33), F.col("phrase").bitwiseAND((1 << 33) - 1)
-    most = stored.agg(F.max(row)).first()[0] or 0
-    return stored.withColumn("phrase", part * (most + 1) + row)
 
+def _relation(places: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([places]), pa.array([hashes.view(np.int64)])], names=["places", "phrases"])
 
-def _store_relation(places: DataFrame, buckets: int) -> tuple[str, DataFrame]:
-    """Write places as a table that is bucketed by piece and sorted."""
-    spark = places.sparkSession
-    name = f"phrase_places_{uuid.uuid4().hex}"
-    places.repartition(buckets, "piece").write.bucketBy(buckets, "piece").sortBy("piece", "place").option(
-        "path", fresh_path(spark, "phrase-places")).option("compression", "zstd").saveAsTable(name)
-    return name, spark.table(name)
 
+def _longer(source: DataFrame, shorter: Broadcast | None, shown: Callable, shape: str, keep: Broadcast | None = None) -> DataFrame:
+    """Merge the places of a relation, or of the words of texts that ``shorter`` holds, with the next ones; ``keep`` filters the result."""
 
-def _lengthened(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Phrases from pairs of overlapping shorter ones, with the counts of all their beginnings (``heads``) and ends (``tails``)."""
-    first = shorter.select(F.col("phrase").alias("a"), "lang", F.col("text").alias("_text"), F.col("f").alias("_f"), "heads")
-    last = shorter.select(F.col("phrase").alias("b"), F.substring_index("text", " ", -1).alias("_word"), F.col("f").alias("_g"), "tails")
-    return pairs.join(first, "a").join(last, "b").select(
-        "a", "b", "lang", F.concat_ws(" ", "_text", "_word").alias("text"), "f",
-        F.concat("heads", F.array("_f")).alias("heads"), F.concat(F.array("_g"), "tails").alias("tails"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if shorter is None:
+                runs = ((np.array(p.as_py(), np.int32), np.array(h.as_py(), np.int64).view(np.uint64)) for p, h in zip(*batch.columns))
+            else:
+                words = (w for w, _ in _runs(batch))
+                runs = ((w.places[held], w.hashes[held]) for w in words for held in [may_hold(shorter, w.hashes)])
+            for places, hashes in runs:
+                there, merged = _merge_next(places, hashes)
+                places = places[there]
+                if keep is not None:
+                    held = may_hold(keep, merged)
+                    places, merged = places[held], merged[held]
+                if len(merged):
+                    yield shown(merged) if shown is _counts else shown(places, merged)
+
+    return source.mapInArrow(merge, shape)
+
+
+def _phrase_texts(texts: DataFrame, bitmaps: list[Broadcast]) -> DataFrame:
+    """Counts by language and text of all phrases that the bitmaps of their length and of all shorter lengths hold."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, langs in _runs(batch):
+                at = np.flatnonzero(may_hold(bitmaps[0], words.hashes))
+                places, hashes = words.places[at], words.hashes[at]
+                for length, bitmap in enumerate(bitmaps[1:], 2):
+                    there, hashes = _merge_next(places, hashes)
+                    held = may_hold(bitmap, hashes)
+                    there, hashes = there[held], hashes[held]
+                    at, places = at[there], places[there]
+                    _, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                    first = at[first]
+                    found = [words.text(i, length) for i in first.tolist()]
+                    lang = [langs[d] for d in words.document(first).tolist()]
+                    yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(found, pa.string()), pa.array(n.astype(np.int64))], names=["lang", "text", "f"])
+
+    return texts.mapInArrow(count, "lang string, text string, f long").groupBy("lang", "text").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """All phrases of one to ``longest`` words that occur ``min_count`` times in a language.
 
-    Returns the phrases (``lang``, ``text`` with spaces between words, ``f``
-    occurrences, overlaps included, ``heads`` and ``tails``: the occurrences
-    of the phrase's beginnings and ends, cut after each of its words) and the
-    number of words ``n`` of each language.  Null languages are ``und``, null
-    texts are empty, repeated rows count each time.
+    Returns ``lang``, ``text`` (with spaces between the words) and ``f``, the
+    occurrences, overlaps included; and the number of words ``n`` of each
+    language.  Null languages are ``und``, null texts are empty, repeated rows
+    count each time.
     """
-    spark = docs.sparkSession
-    pieces = _pieces(docs, lang_col, text_col)
-    words = land(pieces.select("lang", F.explode("words").alias("text")).groupBy("lang", "text").agg(F.count("*").alias("f")), "word-counts")
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    lower = F.translate("text", _LETTERS, _LETTERS.lower())
+    words = texts.select("lang", F.explode(F.split(lower, r"[ \t.,;:!?\n-\r]+")).alias("text")).filter("text != ''")
+    words = land(words.groupBy("lang", "text").agg(F.count("*").alias("f")), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    none = F.array().cast("array<long>")
-    phrases = _with_ids(words.filter(F.col("f") >= min_count).select("lang", "text", "f", none.alias("heads"), none.alias("tails")), "phrases-1")
-    found, tables = [phrases], []
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = pieces.filter(F.size("words") > 1).withColumn("piece", F.monotonically_increasing_id())
-    placed = numbered.select("lang", "piece", F.posexplode("words").alias("place", "text"))
-    places = placed.join(phrases.select("lang", "text", "phrase"), ["lang", "text"]).select("piece", "place", "phrase")
-    try:
-        for length in range(2, longest + 1):
-            name, relation = _store_relation(places, buckets)
-            tables.append(name)
-            with _settings(spark, _MERGE_SETTINGS):
-                here, there = relation.alias("x"), relation.alias("y")
-                pairs = here.join(there, (F.col("x.piece") == F.col("y.piece")) & (F.col("x.place") + 1 == F.col("y.place"))).select(
-                    "x.piece", "x.place", F.col("x.phrase").alias("a"), F.col("y.phrase").alias("b"))
-                counted = land(pairs.groupBy("a", "b").agg(F.count("*").alias("f")).filter(F.col("f") >= min_count), f"pairs-{length}")
-                phrases = _with_ids(_lengthened(counted, phrases), f"phrases-{length}")
-                found.append(phrases)
-                places = pairs.join(phrases.select("a", "b", "phrase"), ["a", "b"]).select("piece", "place", "phrase")
-    finally:
-        for name in tables:
-            spark.sql(f"DROP TABLE {name}")  # the name only: the files stay in the work folder
-    columns = ["lang", "text", "f", "heads", "tails"]
-    result = found[0].select(*columns)
-    for longer in found[1:]:
-        result = result.unionByName(longer.select(*columns))
-    return result, totals
-
-
-def _weakest_cut() -> Column:
-    """The cut of a phrase with the lowest score, the first of equal ones.
-
-    The score is 2,000,000 times the phrase's count over the counts of both
-    parts, rounded down; decimals hold the product exactly.
-    """
-    def cut(left: Column, at: Column) -> Column:
-        right = F.get("tails", at)
-        both = left.cast("decimal(19,0)") + right.cast("decimal(19,0)")
-        score = F.call_function("div", F.col("f").cast("decimal(19,0)") * F.lit(2_000_000).cast("decimal(7,0)"), both)
-        return F.struct(score.alias("score"), at.alias("at"), left.alias("l"), right.alias("r"))
+    frequent = words.filter(F.col("f") >= min_count)
 
-    return F.array_min(F.transform("heads", cut))
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, _ in _runs(batch):
+                yield _counts(run.hashes)
+
+    bitmaps = [broadcast_bitmap(frequent.select("lang", "text").mapInArrow(name, _COUNTS))]
+    source, shorter = texts, bitmaps[0]
+    for length in range(2, longest + 1):
+        counted = _longer(source, shorter, _counts, _COUNTS).groupBy("hash").agg(F.sum("n").alias("n"))
+        bitmaps.append(broadcast_bitmap(counted.filter(F.col("n") >= min_count)))
+        if length < longest:
+            source, shorter = land(_longer(source, shorter, _relation, _RELATION, keep=bitmaps[-1]), f"phrase-places-{length}"), None
+    phrases = frequent.unionByName(_phrase_texts(texts, bitmaps).filter(F.col("f") >= min_count))
+    return land(phrases, "phrases"), totals
 
 
 def collocations(docs: DataFrame, top: int = 2000, longest: int = 4, min_count: int = 30, contained_percent: int = 80,
                  lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """The ``top`` phrases of two to ``longest`` words in each language, by how much they belong together.
 
-    A phrase is dropped if a longer frequent phrase holds it and occurs at
-    least ``contained_percent`` as often.  ``a`` counts the phrase, ``l`` and
-    ``r`` the two parts of its weakest cut, ``n`` the words of the language.
-    Equal scores go by count, then by the phrase.  Other columns of the input
-    play no part; an empty table gives no rows.
+    A phrase is cut in two after each of its words; the score of a cut is
+    2,000,000 times the phrase's count ``a`` over the sum of the counts of
+    both parts, ``l`` and ``r``, rounded down.  The lowest one is the phrase's
+    score, the first of equal ones.  A phrase is dropped if a longer frequent
+    phrase holds it and occurs at least ``contained_percent`` as often.  Equal
+    scores go by count, then by the phrase; ``n`` counts the words of the
+    language.  An empty table gives no rows.
     """
     phrases, totals = frequent_phrases(docs, longest, min_count, lang_col, text_col)
-    phrases = phrases.filter(F.size("heads") > 0).withColumn("_words", F.split("text", " "))
+    longer = phrases.withColumn("_words", F.split("text", " ")).filter(F.size("_words") > 1)
     size = F.size("_words")
-    inside = F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda n: F.transform(
-        F.sequence(F.lit(1), size - n + 1), lambda start: F.array_join(F.slice("_words", start, n), " "))))
-    holders = phrases.filter(size > 2).select("lang", F.explode(inside).alias("text"), "f").groupBy("lang", "text").agg(F.max("f").alias("_held"))
-    free = phrases.join(holders, ["lang", "text"], "left").filter(
-        F.col("_held").isNull() | (F.col("_held").cast("decimal(19,0)") * 100 < F.col("f").cast("decimal(19,0)") * contained_percent))
-    scored = free.select("lang", "text", F.col("f").alias("a"), _weakest_cut().alias("_cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("_cut.score"), F.desc("a"), "text")
+
+    def part(start, n):
+        return F.array_join(F.slice("_words", start, n), " ")
+
+    inside = F.flatten(F.transform(F.sequence(F.lit(2), size - 1), lambda n: F.transform(F.sequence(F.lit(1), size - n + 1), lambda start: part(start, n))))
+    holders = longer.filter(size > 2).select("lang", F.explode(inside).alias("text"), "f").groupBy("lang", "text").agg(F.max("f").alias("_held"))
+
+    def exact(count):
+        return F.col(count).cast("decimal(19,0)")  # products may pass 64 bits
+
+    free = longer.join(holders, ["lang", "text"], "left").filter(F.col("_held").isNull() | (exact("_held") * 100 < exact("f") * contained_percent))
+    cuts = free.select("lang", F.col("text").alias("phrase"), F.col("f").alias("a"), "_words", F.explode(F.sequence(F.lit(1), size - 1)).alias("_at"))
+    cuts = cuts.select("lang", "phrase", "a", "_at", part(F.lit(1), F.col("_at")).alias("_left"), part(F.col("_at") + 1, size).alias("_right"))
+    cuts = cuts.join(phrases.select("lang", F.col("text").alias("_left"), F.col("f").alias("l")), ["lang", "_left"]).join(
+        phrases.select("lang", F.col("text").alias("_right"), F.col("f").alias("r")), ["lang", "_right"])
+    score = F.call_function("div", exact("a") * F.lit(2_000_000).cast("decimal(7,0)"), exact("l") + exact("r")).cast("long")
+    scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "_at", "l", "r")).alias("_cut"))
+    best = Window.partitionBy("lang").orderBy(F.desc("_cut.score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "_cut.l", "_cut.r", "n", F.col("_cut.score").cast("long").alias("score"))
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "_cut.l", "_cut.r", "n", "_cut.score")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import bpe, collocations, decontaminate, filter_audit, katz, language, licenses, near_text, near_vectors, page_text, sharding, token_files
+from riskflow.llm import bpe, collocations, decontaminate, filter_audit, katz, language, licenses, near_text, near_vectors, page_text, repeated_spans, sharding, token_files
 from riskflow.llm.texts import fold, text_crc32
 from riskflow.session import fresh_path
 
@@ -96,3 +96,8 @@ def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What five quality filters remove at each step of each of their orders."""
     return filter_audit.audit_filters(spark, f"{root.rstrip('/')}/documents.parquet", _table(spark, root, "labels"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 400-byte strings that occur again, with the digest of what stays."""
+    return repeated_spans.remove_repeated_spans(_table(spark, root, "documents"), shown=lambda kept: F.sha2(kept, 256)).withColumnRenamed("kept", "kept_sha256")

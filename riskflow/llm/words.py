@@ -51,11 +51,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hashed(data: np.ndarray, offsets: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     _POWERS.reach(len(data) + 1)
-    solid = ~_SPACE[data]
+    solid = ~space[data]
     starts, ends = solid.copy(), solid.copy()
     starts[1:] &= ~solid[:-1]
     ends[:-1] &= ~solid[1:]
@@ -65,7 +65,7 @@ def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     sums = np.cumsum(_BYTE[data] * _POWERS.up[: len(data)])
     total = sums[ends] - np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    return mix(total * _POWERS.down[starts]), np.searchsorted(starts, offsets)
+    return mix(total * _POWERS.down[starts]), np.searchsorted(starts, offsets), starts, ends + 1
 
 
 def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -73,6 +73,15 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
     Null texts have no words.
     """
+    for first, _, hashes, bounds, _, _ in located_words(texts, _SPACE):
+        yield first, hashes, bounds
+
+
+def located_words(texts: pa.Array, space: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """As ``word_hashes``, with the bytes of the chunk after the first text's number, and where in them each word starts and ends.
+
+    ``space`` tells for each byte value whether it stands between words.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -80,7 +89,8 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK, side="right")) - 1)
         last = min(last, len(texts))
-        yield first, *_hashed(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        chunk = data[offsets[first] : offsets[last]]
+        yield first, chunk, *_hashed(chunk, offsets[first : last + 1] - offsets[first], space)
         first = last
 
 
