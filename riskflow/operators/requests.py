@@ -2,10 +2,15 @@
 
 Each request is answered as the service would answer it on its own, but all
 requests are answered together with joins instead of one scan per request.
+
+``scope`` names columns of both the requests and the results, such as the run
+that published them: a request then meets only results with equal values.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,15 +36,15 @@ def _threshold_cents(c: Column) -> Column:
     return F.when(about > 100, F.lit(_TOP_CENTS + 1)).when(about <= 0, F.lit(0)).otherwise(exact).cast("int")
 
 
-def answer_company_lookups(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def answer_company_lookups(requests: DataFrame, profiles: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per name-lookup request: found, and the matched profile's fields."""
     reqs = requests.filter(F.col("route") == "/companies/{name}").select(
-        "request_id", F.when(F.col("name") != "", name_key(F.col("name"))).alias("_k")
+        "request_id", *scope, F.when(F.col("name") != "", name_key(F.col("name"))).alias("_k")
     )
-    best = profiles.groupBy(name_key(F.col("company_name")).alias("_k")).agg(
+    best = profiles.groupBy(*scope, name_key(F.col("company_name")).alias("_k")).agg(
         F.min_by(F.struct("company_name", "risk_score", "risk_level"), F.col("company_name")).alias("_p")
     )
-    return reqs.join(best, "_k", "left").select(
+    return reqs.join(best, [*scope, "_k"], "left").select(
         "request_id",
         F.col("_p").isNotNull().alias("found"),
         F.col("_p.company_name").alias("company_name"),
@@ -48,7 +53,7 @@ def answer_company_lookups(requests: DataFrame, profiles: DataFrame) -> DataFram
     )
 
 
-def _profile_threshold_counts(profiles: DataFrame, scored: DataFrame) -> DataFrame:
+def _profile_threshold_counts(profiles: DataFrame, scored: DataFrame, scope: Sequence[str]) -> DataFrame:
     """For every (level key, country key, threshold t): profiles with score >= t.
 
     Each profile is counted under its level and under 'any level' (null), and
@@ -56,18 +61,19 @@ def _profile_threshold_counts(profiles: DataFrame, scored: DataFrame) -> DataFra
     the bounded range of hundredths, so the table is bounded by the number of
     levels and countries, not by the number of profiles.
     """
-    idx = company_country_index(scored).select("company_name", "countries")
-    p = profiles.select("company_name", F.upper("risk_level").alias("level"),
-                        F.round(F.col("risk_score") * 100).cast("int").alias("cents")).join(idx, "company_name", "left")
+    idx = company_country_index(scored, scope).select(*scope, "company_name", "countries")
+    p = profiles.select(*scope, "company_name", F.upper("risk_level").alias("level"),
+                        F.round(F.col("risk_score") * 100).cast("int").alias("cents")).join(idx, [*scope, "company_name"], "left")
     by_level = p.select(
+        *scope,
         F.explode(F.array(F.col("level"), F.lit(None).cast("string"))).alias("level_key"),
         F.concat(F.coalesce(F.col("countries"), F.array().cast("array<string>")),
                  F.array(F.lit(None).cast("string"))).alias("_countries"),
         "cents",
     )
-    expanded = by_level.select("level_key", F.explode("_countries").alias("country_key"), "cents")
-    hist = expanded.groupBy("level_key", "country_key", "cents").agg(F.count(F.lit(1)).alias("n"))
-    keys = ["level_key", "country_key"]
+    expanded = by_level.select(*scope, "level_key", F.explode("_countries").alias("country_key"), "cents")
+    keys = [*scope, "level_key", "country_key"]
+    hist = expanded.groupBy(*keys, "cents").agg(F.count(F.lit(1)).alias("n"))
     down = Window.partitionBy(*keys).orderBy(F.col("cents").desc()).rowsBetween(Window.unboundedPreceding, 0)
     up = Window.partitionBy(*keys).orderBy(F.col("cents").asc())
     cum = hist.select(*keys, "cents", F.sum("n").over(down).alias("at_least"),
@@ -79,7 +85,7 @@ def _profile_threshold_counts(profiles: DataFrame, scored: DataFrame) -> DataFra
     )
 
 
-def answer_company_filters(requests: DataFrame, profiles: DataFrame, scored: DataFrame) -> DataFrame:
+def answer_company_filters(requests: DataFrame, profiles: DataFrame, scored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per company-filter request: valid, and the number of profiles returned."""
     reqs = requests.filter(F.col("route") == "/companies")
     valid = (F.col("minimum_score").isNull() | _is_decimal(F.col("minimum_score"))) & (
@@ -89,19 +95,21 @@ def answer_company_filters(requests: DataFrame, profiles: DataFrame, scored: Dat
     beyond = F.when(F.trim("row_limit").startswith("-"), F.lit(-1)).otherwise(F.lit((1 << 63) - 1)).cast("long")
     limit = F.coalesce(F.trim(F.col("row_limit")).try_cast("long"), beyond)
     shaped = reqs.select(
-        "request_id",
+        "request_id", *scope,
         valid.alias("valid"),
         F.when(F.col("risk_level") != "", F.upper("risk_level")).alias("level_key"),
         F.when(F.col("country") != "", F.lower(F.trim("country"))).alias("country_key"),
         F.coalesce(_threshold_cents(F.col("minimum_score")), F.lit(0)).alias("t"),
         F.when(F.col("row_limit").isNull(), F.lit(DEFAULT_LIMIT).cast("long")).otherwise(limit).alias("_limit"),
     )
-    counts = _profile_threshold_counts(profiles, scored)
+    counts = _profile_threshold_counts(profiles, scored, scope)
     cond = (
         shaped["level_key"].eqNullSafe(counts["level_key"])
         & shaped["country_key"].eqNullSafe(counts["country_key"])
         & (shaped["t"] == counts["t"])
     )
+    for c in scope:
+        cond = cond & (shaped[c] == counts[c])
     joined = shaped.join(counts, cond, "left").select(
         shaped["request_id"], shaped["valid"], shaped["_limit"], F.coalesce(counts["at_least"], F.lit(0)).alias("_n")
     )
@@ -123,39 +131,40 @@ def _with_key_variants(cells: DataFrame, rest: list[str]) -> DataFrame:
     return cells.select(F.explode(variants).alias("_v"), *rest).select("_v.ck", "_v.cat", "_v.ctry", *rest)
 
 
-def _event_base(scored: DataFrame) -> DataFrame:
+def _event_base(scored: DataFrame, scope: Sequence[str]) -> DataFrame:
     return scored.select(
+        *scope,
         name_key(F.col("company_name")).alias("ck"), "category", F.lower("country").alias("ctry"),
         "published_at", "score_cents",
     )
 
 
-def _day_cells(scored: DataFrame, used: DataFrame) -> DataFrame:
+def _day_cells(scored: DataFrame, used: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Scored events counted per key variant, UTC day and score.
 
     Bounded by the calendar span and the 10,001 score values per key, not by
     the number of events; only key variants some request uses are kept.
     """
-    keys = ["ck", "cat", "ctry"]
-    by_day = _event_base(scored).groupBy(
-        "ck", "category", "ctry", utc_date(F.col("published_at")).alias("day"), "score_cents"
+    keys = [*scope, "ck", "cat", "ctry"]
+    by_day = _event_base(scored, scope).groupBy(
+        *scope, "ck", "category", "ctry", utc_date(F.col("published_at")).alias("day"), "score_cents"
     ).agg(F.count(F.lit(1)).alias("n"))
-    cells = _with_key_variants(by_day, ["day", "score_cents", "n"])
+    cells = _with_key_variants(by_day, [*scope, "day", "score_cents", "n"])
     cells = cells.join(used, [cells[k].eqNullSafe(used[k]) for k in keys], "left_semi")
     return cells.groupBy(*keys, "day", "score_cents").agg(F.sum("n").alias("n"))
 
 
-def _second_cells(scored: DataFrame, used: DataFrame) -> DataFrame:
+def _second_cells(scored: DataFrame, used: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Scored events counted per key variant, second and score, for partial days."""
-    keys = ["ck", "cat", "ctry"]
-    by_second = _event_base(scored).groupBy("ck", "category", "ctry", "published_at", "score_cents").agg(
+    keys = [*scope, "ck", "cat", "ctry"]
+    by_second = _event_base(scored, scope).groupBy(*scope, "ck", "category", "ctry", "published_at", "score_cents").agg(
         F.count(F.lit(1)).alias("n"))
-    cells = _with_key_variants(by_second, ["published_at", "score_cents", "n"])
+    cells = _with_key_variants(by_second, [*scope, "published_at", "score_cents", "n"])
     cells = cells.join(used, [cells[k].eqNullSafe(used[k]) for k in keys], "left_semi")
     return cells.withColumn("day", utc_date(F.col("published_at")))
 
 
-def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
+def answer_event_searches(requests: DataFrame, scored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per event-search request: filters given, accepted, matching events.
 
     A request's date range is split into whole days, counted from per-day
@@ -176,7 +185,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     accepted = (filters >= 2) & (F.col("min_score").isNull() | _is_decimal(F.col("min_score"))) & bounds_ok
     unknown = F.lit("\u0000unknown")
     shaped = reqs.select(
-        "request_id", filters.cast("int").alias("filters"), accepted.alias("accepted"),
+        "request_id", *scope, filters.cast("int").alias("filters"), accepted.alias("accepted"),
         F.when(F.col("company") != "", name_key(F.col("company"))).alias("ck"),
         F.when(F.col("category") != "", F.coalesce(canonical_category(F.col("category")), unknown)).alias("cat"),
         F.when(F.col("country") != "", F.lower(canonical_country(F.col("country")))).alias("ctry"),
@@ -187,7 +196,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     # Checkpoints below: the shaped requests, the cells and the per-pair day
     # counts are each read by several branches; computing them once keeps the
     # plan from repeating the text rules and the scans in every branch.
-    keys = ["ck", "cat", "ctry"]
+    keys = [*scope, "ck", "cat", "ctry"]
     tuple_cols = keys + ["t", "s", "e"]
     day_us = 86_400_000_000
     asked = shaped.filter("accepted").select(*tuple_cols).distinct()
@@ -204,7 +213,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
     used = asked.select(*keys).distinct()
-    days = _day_cells(scored, used).checkpoint(eager=True)
+    days = _day_cells(scored, used, scope).checkpoint(eager=True)
 
     def on_keys(a, c):
         return [a[k].eqNullSafe(c[k]) for k in keys]
@@ -268,7 +277,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame) -> DataFrame:
     if asked.filter("s_part OR e_part").limit(1).count() == 0:
         counted = full.groupBy(*tuple_cols).agg(F.sum("n").cast("long").alias("matches"))
         return _attach_matches(shaped, counted, tuple_cols)
-    seconds = _second_cells(scored, used)
+    seconds = _second_cells(scored, used, scope)
     first = asked.filter("s_part")
     first_n = first.join(seconds, on_keys(first, seconds) + [
         seconds["day"] == first["s_day"], seconds["score_cents"] >= first["t"],

@@ -8,6 +8,8 @@ filter's country argument is only trimmed and lower-cased.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +24,16 @@ def name_key(c):
     return F.lower(standardize_company(c))
 
 
-def company_country_index(scored: DataFrame) -> DataFrame:
+def company_country_index(scored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """company_name, countries (distinct lower-cased, sorted) and events with a country.
 
+    ``scope`` names extra columns that separate independent ingests.
+
     The distinct set per company is bounded by the number of countries, so
     the partial aggregation stays small even for a very large company.
     """
     with_country = scored.filter(F.col("country") != "")
-    return with_country.groupBy("company_name").agg(
+    return with_country.groupBy(*scope, "company_name").agg(
         F.array_sort(F.collect_set(F.lower("country"))).alias("countries"),
         F.count(F.lit(1)).cast("long").alias("events"),
     )
