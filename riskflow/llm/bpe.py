@@ -54,6 +54,11 @@ class BytePairCodec:
         self._decimals: dict[str, str] = {}
         self._decoded: dict[str, bytes] = {}
 
+    def forget_pieces(self) -> None:
+        """Give back the memory of pieces that were encoded before."""
+        self._decimals.clear()
+        self._decoded.clear()
+
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one piece of the split text."""
         ids = [self._first_ids[b] for b in piece.encode("utf-8", "replace")]
@@ -171,6 +176,7 @@ def _encoded(docs, tokenizer_json, id_col, text_col, columns, shown) -> DataFram
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(text, pa.string())],
                     names=[id_col, *names])
+        codec.forget_pieces()  # the worker may live on for other jobs
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, {columns}")

@@ -155,7 +155,7 @@ class LanguageModel:
         return [(self.languages[b], float(s)) if has else (UNKNOWN, 0.0) for b, s, has in zip(best, belief, lettered)]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
     return LanguageModel(samples)
 
@@ -189,6 +189,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text_col: str =
                     [*batch.slice(start, end - start).columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                     names=[*kept, lang_out, score_out])
                 start = end
+        _model.cache_clear()  # the worker may live on for other jobs
 
     return docs.select(*[F.col(f"`{c}`") for c in kept]).mapInArrow(run, out)
 
