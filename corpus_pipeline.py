@@ -26,18 +26,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return known.withColumn("lang", F.col("_found")).select(*docs.columns)
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """Documents named by a hash of their text, since ids may be missing or repeated."""
+    return docs.withColumn("_text", F.xxhash64("text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    kept = near_text.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    unique = docs.join(kept, "doc_id", "left_semi")
-    return unique.dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of every group of near-duplicates.
+
+    Of equal texts, the one with the smallest id stays.  Documents without an
+    id, or with the id of another text, are judged by their text like all
+    others; texts without words are no duplicates and stay.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    named = _by_text(docs.filter(has_words))
+    groups = near_text.near_duplicates(named.select("_text", "text"), id_col="_text")
+    kept = groups.filter("_text = component_id").select("_text").distinct()
+    first = named.groupBy("_text").agg(F.min("doc_id").alias("_first")).join(kept, "_text", "left_semi")
+    same = (named["_text"] == first["_text"]) & named["doc_id"].eqNullSafe(first["_first"])
+    unique = named.join(first, same, "left_semi").dropDuplicates(["_text"])
+    return unique.select(*docs.columns).unionByName(docs.filter(~has_words))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents whose text holds a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    leaked = land(decontaminate.find_benchmark_passages(docs, benchmark).select("doc_id").distinct(), "leaked-documents")
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    named = _by_text(docs)
+    found = decontaminate.find_benchmark_passages(named.select("_text", "text"), benchmark, id_col="_text")
+    return named.join(land(found.select("_text").distinct(), "leaked-texts"), "_text", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
