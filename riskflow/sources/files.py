@@ -8,6 +8,9 @@ gives an empty table.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,24 +25,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """Column names and files of every header that the folder's files have: a name per file reaches Spark's driver."""
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("line"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    headers = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found = headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    return [(next(csv.reader([r.header.lstrip("\ufeff")]), []), [unquote(f) for f in r.files]) for r in found]
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV drop files (a byte-order mark allowed) as the nine raw text fields.
 
-    Columns are matched by header name; an empty cell is ''; the file name is
-    kept in ``file_name``.  Fields inside quotes may span lines.
+    Every file is read by its own header, whatever its columns and their
+    order; a field that a file lacks is '', and so is an empty cell.  The file
+    name is kept in ``file_name``.  Fields inside quotes may span lines.
     """
+    out = spark.createDataFrame([], RAW_RECORD).withColumn("file_name", F.lit(None).cast("string"))
     if not _exists(spark, path):
-        return spark.createDataFrame([], RAW_RECORD).withColumn("file_name", F.lit(None).cast("string"))
-    df = (
-        spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
-        .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false").option("inferSchema", "false")
-        .csv(path)
-    )
-    # A byte-order mark stays on the first header name; strip it from every name.
-    df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
-    cols = [F.coalesce(F.col(f), F.lit("")).alias(f) if f in df.columns else F.lit("").alias(f) for f in RAW_FIELDS]
-    return df.select(*cols, F.input_file_name().alias("file_name"))
+        return out
+    for names, files in _files_by_header(spark, path):
+        rows = (
+            spark.read.schema(", ".join(f"c{i} string" for i in range(len(names) or 1))).option("header", "true")
+            .option("escape", '"').option("multiLine", "true").option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(files)
+        )
+        cells = [F.coalesce(F.col(f"c{names.index(f)}"), F.lit("")) if f in names else F.lit("") for f in RAW_FIELDS]
+        out = out.unionByName(rows.select(*[c.alias(f) for c, f in zip(cells, RAW_FIELDS)], F.input_file_name().alias("file_name")))
+    return out
 
 
 def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:

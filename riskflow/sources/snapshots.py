@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.functions import utc_date
 from riskflow.rules import RAW_FIELDS
 from riskflow.schemas import RAW_RECORD
 
@@ -46,6 +47,35 @@ def snapshot_parse_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def schema_drift(snapshots: DataFrame) -> DataFrame:
+    """Records per month of saving, field and JSON type of its value.
+
+    All fields of the records count, also those that ``parse_bodies`` drops;
+    a raw field that a record lacks has the type 'absent'.  Bodies that do
+    not parse count nowhere.
+    """
+    spark = snapshots.sparkSession
+    parsed = parse_bodies(snapshots).filter("records IS NOT NULL").select(
+        F.trunc(utc_date(F.col("saved_at")), "month").alias("month"), "saved_at",
+        F.try_parse_json(F.regexp_replace("body", "^\ufeff", "")).alias("_body"))
+    records = parsed.lateralJoin(spark.tvf.variant_explode(F.col("_body").outer())).select("month", "saved_at", F.col("value").alias("_record"))
+    totals = records.groupBy("month", "saved_at").agg(F.count(F.lit(1)).alias("_all"))
+    fields = records.lateralJoin(spark.tvf.variant_explode(F.col("_record").outer())).select(
+        "month", "saved_at", F.col("key").alias("field"), F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0).alias("_type"))
+    kinds = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    named = F.lit("number")
+    for kind, name in kinds.items():
+        named = F.when(F.col("_type") == kind, name).otherwise(named)
+    present = fields.groupBy("month", "saved_at", "field", named.alias("value_type")).agg(F.count(F.lit(1)).alias("n"))
+    # What a raw field lacks of all records of the snapshots saved at a time is absent.
+    expected = totals.select("month", "saved_at", "_all", F.explode(F.array(*map(F.lit, RAW_FIELDS))).alias("field"))
+    found = present.groupBy("month", "saved_at", "field").agg(F.sum("n").alias("_found"))
+    absent = expected.join(found, ["month", "saved_at", "field"], "left").select(
+        "month", "saved_at", "field", F.lit("absent").alias("value_type"), (F.col("_all") - F.coalesce("_found", F.lit(0))).alias("n")).filter("n > 0")
+    return present.unionByName(absent).groupBy("month", "field", "value_type").agg(
+        F.col("field").isin(*RAW_FIELDS).alias("expected"), F.sum("n").alias("records"), F.min("saved_at").alias("first_saved_at"))
+
+
 def latest_snapshots(parsed: DataFrame) -> DataFrame:
     """The latest saved snapshot of each run (by saved_at, then snapshot_id)."""
     latest = Window.partitionBy("run_id").orderBy(F.col("saved_at").desc(), F.col("snapshot_id").desc())

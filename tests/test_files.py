@@ -27,6 +27,21 @@ def test_csv_files_round_trip(spark, odd):
     assert key(got) == key(want)
 
 
+def test_csv_files_with_other_columns(spark):
+    """Files with another order of columns, other columns, a byte-order mark and a space in the name; all rows are made up."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {
+        "a.csv": "event_id,company_name,country\n1,Acme,UK\n",
+        "b c.csv": "\ufeffcountry,extra,company_name,event_id\nUSA,x,\"Bolt, Inc\",2\n,y,Core,3\n",
+        "d.csv": "country,event_id\n", "e.csv": "",
+    }
+    for name, text in texts.items():
+        with open(os.path.join(out, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    got = files.read_csv_files(spark, out).select("event_id", "company_name", "country", "category").collect()
+    assert sorted(map(tuple, got)) == [("1", "Acme", "UK", ""), ("2", "Bolt, Inc", "USA", ""), ("3", "Core", "", "")]
+
+
 def test_json_array_files_round_trip(spark, odd):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     snaps = spark.read.parquet(f"{odd}/feed_snapshots.parquet").select("snapshot_id", "body").collect()
