@@ -30,14 +30,11 @@ from riskflow.llm.words import located_words, mix
 from riskflow.session import land, ship_package
 
 UNKNOWN = "und"
-PIECE_ENDS = r"[.,;:!?\n-\r]"
-
-_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?\n\v\f\r"]] = True
 _SPACE = _ENDS.copy()
 _SPACE[[*b" \t"]] = True
-_LOWER = bytes.maketrans(_LETTERS.encode(), _LETTERS.lower().encode())
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _RELATION = "places array<int>, phrases array<long>"
@@ -112,6 +109,29 @@ def _longer(source: DataFrame, shorter: Broadcast | None, shown: Callable, shape
     return source.mapInArrow(merge, shape)
 
 
+_TEXTS = "lang string, text string, f long"
+
+
+def _texts(words: _Words, langs: list[str | None], at: np.ndarray, hashes: np.ndarray, length: int) -> pa.RecordBatch:
+    """How often each phrase of ``length`` words stands at the words ``at``, with its language and text."""
+    _, first, n = np.unique(hashes, return_index=True, return_counts=True)
+    first = at[first]
+    found = [words.text(i, length) for i in first.tolist()]
+    lang = [langs[d] for d in words.document(first).tolist()]
+    return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(found, pa.string()), pa.array(n.astype(np.int64))], names=["lang", "text", "f"])
+
+
+def _word_texts(texts: DataFrame) -> DataFrame:
+    """Counts by language and text of all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, langs in _runs(batch):
+                yield _texts(words, langs, np.arange(len(words.hashes)), words.hashes, 1)
+
+    return texts.mapInArrow(count, _TEXTS).groupBy("lang", "text").agg(F.sum("f").alias("f"))
+
+
 def _phrase_texts(texts: DataFrame, bitmaps: list[Broadcast]) -> DataFrame:
     """Counts by language and text of all phrases that the bitmaps of their length and of all shorter lengths hold."""
 
@@ -125,13 +145,9 @@ def _phrase_texts(texts: DataFrame, bitmaps: list[Broadcast]) -> DataFrame:
                     held = may_hold(bitmap, hashes)
                     there, hashes = there[held], hashes[held]
                     at, places = at[there], places[there]
-                    _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                    first = at[first]
-                    found = [words.text(i, length) for i in first.tolist()]
-                    lang = [langs[d] for d in words.document(first).tolist()]
-                    yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(found, pa.string()), pa.array(n.astype(np.int64))], names=["lang", "text", "f"])
+                    yield _texts(words, langs, at, hashes, length)
 
-    return texts.mapInArrow(count, "lang string, text string, f long").groupBy("lang", "text").agg(F.sum("f").alias("f"))
+    return texts.mapInArrow(count, _TEXTS).groupBy("lang", "text").agg(F.sum("f").alias("f"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, lang_col: str = "lang", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -144,9 +160,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, lan
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    lower = F.translate("text", _LETTERS, _LETTERS.lower())
-    words = texts.select("lang", F.explode(F.split(lower, r"[ \t.,;:!?\n-\r]+")).alias("text")).filter("text != ''")
-    words = land(words.groupBy("lang", "text").agg(F.count("*").alias("f")), "word-counts")
+    words = land(_word_texts(texts), "word-counts")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = words.filter(F.col("f") >= min_count)
 
