@@ -30,6 +30,8 @@ from riskflow.llm.words import located_words, mix
 from riskflow.session import land, ship_package
 
 UNKNOWN = "und"
+#: Bytes of text in a run of documents; phrases are counted per run before Spark adds the counts up.
+_RUN_BYTES = 2_500_000
 _ENDS = np.zeros(256, bool)
 _ENDS[[*b".,;:!?\n\v\f\r"]] = True
 _SPACE = _ENDS.copy()
@@ -67,7 +69,7 @@ class _Words:
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[_Words, list[str | None]]]:
     langs = batch.column(0).to_pylist()
-    for first, data, hashes, bounds, starts, ends in located_words(batch.column(1), _SPACE):
+    for first, data, hashes, bounds, starts, ends in located_words(batch.column(1), _SPACE, _RUN_BYTES):
         mine = langs[first : first + len(bounds) - 1]
         yield _Words(data, hashes, bounds, starts, ends, mine), mine
 

@@ -77,20 +77,21 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         yield first, hashes, bounds
 
 
-def located_words(texts: pa.Array, space: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def located_words(texts: pa.Array, space: np.ndarray, chunk: int = _CHUNK) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """As ``word_hashes``, with the bytes of the chunk after the first text's number, and where in them each word starts and ends.
 
-    ``space`` tells for each byte value whether it stands between words.
+    ``space`` tells for each byte value whether it stands between words;
+    ``chunk`` is the number of bytes hashed at once.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + chunk, side="right")) - 1)
         last = min(last, len(texts))
-        chunk = data[offsets[first] : offsets[last]]
-        yield first, chunk, *_hashed(chunk, offsets[first : last + 1] - offsets[first], space)
+        part = data[offsets[first] : offsets[last]]
+        yield first, part, *_hashed(part, offsets[first : last + 1] - offsets[first], space)
         first = last
 
 
