@@ -28,6 +28,8 @@ from riskflow.session import land, ship_package
 
 #: Counters for how often shingles occur.  Shingles share counters, which affects speed only.
 COUNTERS = 1 << 20
+#: Counters that are added up together.
+PART = 1024
 #: Most ids that are sent to every executor, 8 bytes each.
 BROADCAST_IDS = 1_000_000
 
@@ -39,20 +41,32 @@ def _sets(batch_column: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def _shingle_ranks(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
-    """By counter, 0 for ordinary shingles and more for ones in ever more texts."""
+    """By counter, 0 for ordinary shingles and more for ones in ever more texts.
+
+    Every partition counts for itself.  The counts are added up in executors,
+    in parts, so what the driver gets has one size for inputs of all sizes.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, "<u4")
         for batch in batches:
-            held = [s & np.uint64(COUNTERS - 1) for s in _sets(batch.column(0), size)]
-            total += np.bincount(np.concatenate(held or [np.zeros(0, np.uint64)]).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<i8").tobytes()], pa.binary())], names=["counts"])
+            for own in _sets(batch.column(0), size):
+                total[own & np.uint64(COUNTERS - 1)] += 1
+        parts = total.reshape(-1, PART)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "counts"])
 
-    def added(a: bytes, b: bytes) -> bytes:
-        return (np.frombuffer(a, "<i8") + np.frombuffer(b, "<i8")).tobytes()
-
-    counts = docs.select(text_col).mapInArrow(count, "counts binary").rdd.map(lambda r: bytes(r[0]))
-    total = np.frombuffer(counts.treeReduce(added), "<i8") if docs.take(1) else np.zeros(COUNTERS)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums.setdefault(part, np.zeros(PART, "<i8"))[:] += np.frombuffer(counts.as_py(), "<u4")
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["part", "counts"])
+
+    shape = "part int, counts binary"
+    total = np.zeros((COUNTERS // PART, PART), np.int64)
+    for part, counts in docs.select(text_col).mapInArrow(count, shape).repartition("part").mapInArrow(add, shape).collect():
+        total[part] = np.frombuffer(counts, "<i8")
+    total = total.reshape(-1)
     usual = np.median(total)
     return np.ceil(np.log2(1 + np.maximum(0, total - usual) / (4 * np.sqrt(usual) + 4))).astype(np.uint8)
 
@@ -75,7 +89,7 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, threshold: int, size:
                 identities.append(np.array([own.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(own)) if n else 0], np.uint64).tobytes())
                 rank = ranks.value[own & np.uint64(COUNTERS - 1)]
                 order = np.argsort(rank, kind="stable") if rank.any() else slice(None)
-                prefixes.append(own[order][: _prefix_size(n, threshold) if n else 0].view(np.int64))
+                prefixes.append(own[order][: _prefix_size(n, threshold) if n else 0].astype(np.int64))  # a copy, so that the set can go
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(identities, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
                 names=["doc", "n", "identity", "prefix"])
