@@ -10,7 +10,7 @@ sample's length), and the cheapest language wins.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +25,9 @@ from riskflow.session import ship_package
 UNKNOWN = "und"
 #: Characters parsed in one go; phrases end there, so a long text is parsed in many places at once.
 SEGMENT = 1024
-_SYMBOLS = 48
+#: Columns of an automaton's table: one for each of a language's most frequent characters, the last for all others.
+_COLUMNS = 32
+_OTHER = _COLUMNS - 1
 
 
 def language_samples(labelled: DataFrame, docs_per_language: int = 300, chars_per_language: int = 60_000,
@@ -35,16 +37,17 @@ def language_samples(labelled: DataFrame, docs_per_language: int = 300, chars_pe
     Rows with a null text or language teach nothing.  Of the others, those
     with the smallest hash of the id are taken, ``docs_per_language`` at most,
     each with an equal share of ``chars_per_language`` characters at least.
-    These two bounds are all that is ever collected; ties are broken by id.
+    These two bounds are all that is ever collected; ties are broken by id,
+    and of a language's rows that repeat an id the smallest text is taken.
     """
     known = labelled.filter(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.xxhash64(id_col).alias("_key"))
     ranked = known.withColumn("_rank", F.row_number().over(Window.partitionBy("_lang").orderBy("_key", "_id")))
     chosen = [r[0] for r in ranked.filter(F.col("_rank") <= docs_per_language).select("_id").collect()]
     rows = (labelled.filter(F.col(id_col).isin(chosen) & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-            .select(lang_col, F.substring(text_col, 1, chars_per_language), id_col).limit(4 * len(chosen) + 1).collect())
+            .groupBy(lang_col, id_col).agg(F.min(F.substring(text_col, 1, chars_per_language))).collect())
     texts: dict[str, list[str]] = {}
-    for lang, text, _ in sorted(rows, key=lambda r: (r[0], str(r[2]), r[1])):
+    for lang, _, text in sorted(rows, key=lambda r: (r[0], str(r[1]))):
         texts.setdefault(lang, []).append(text)
     return {lang: _level(own, chars_per_language) for lang, own in texts.items()}
 
@@ -59,53 +62,86 @@ def _level(texts: list[str], room: int) -> str:
 
 
 class _Symbols:
-    """Small numbers for characters: 0 for what is no letter, 1 for letters outside the samples."""
+    """Small numbers for characters: 0 for what is no letter, 1 for letters outside the samples, and one for each letter in them."""
 
     def __init__(self, samples: list[str]):
-        self.table = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000)
-        seen = Counter("".join(samples).lower())
-        letters = [c for c, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0])) if c.isalpha()][: _SYMBOLS - 2]
-        for i, c in enumerate(letters):
-            self.table[ord(c)] = i + 2
+        letters = sorted(c for c in set("".join(samples).lower()) if c.isalpha())
+        self.count = len(letters) + 2
+        self._table = np.fromiter((chr(c).isalpha() for c in range(0x110000)), np.min_scalar_type(self.count), 0x110000)
+        self._table[[ord(c) for c in letters]] = range(2, self.count)
 
     def of(self, text: str) -> np.ndarray:
-        return self.table[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
-
-
-def _suffix_automaton(symbols: bytes) -> np.ndarray:
-    """Transitions by state and symbol; where a match ends, the complement of the state that the next phrase starts in."""
-    moves: list[dict[int, int]] = [{}]
-    link, length, last = [-1], [0], 0
-    for c in symbols:
-        state = len(moves)
-        moves.append({})
-        length.append(length[last] + 1)
-        link.append(0)
-        p = last
-        while p >= 0 and c not in moves[p]:
-            moves[p][c] = state
-            p = link[p]
-        if p >= 0:
-            q = moves[p][c]
-            if length[q] == length[p] + 1:
-                link[state] = q
+        return self._table[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
+
+
+class _SuffixAutomaton:
+    """All substrings of a sample, as transitions between states.
+
+    The most frequent symbols have a column each in a table.  The transitions
+    of all others, thousands in Chinese, are few for each state and stand in a
+    sorted list.  Where a match ends, the transition is the complement of the
+    state that the next phrase starts in.
+    """
+
+    def __init__(self, symbols: np.ndarray, count: int):
+        often = np.bincount(symbols, minlength=count)
+        frequent = [int(s) for s in np.argsort(-often, kind="stable")[:_OTHER] if often[s]]
+        self.columns = np.full(count, _OTHER, np.uint8)
+        self.columns[frequent] = range(len(frequent))
+        table = array("i", bytes(8 * _COLUMNS * (len(symbols) + 1)))  # no transition leads to state 0
+        rare: dict[int, dict[int, int]] = {}
+
+        def target(state: int, column: int, symbol: int) -> int:
+            return rare.get(state, {}).get(symbol, 0) if column == _OTHER else table[state * _COLUMNS + column]
+
+        def lead(state: int, column: int, symbol: int, to: int) -> None:
+            if column == _OTHER:
+                rare.setdefault(state, {})[symbol] = to
             else:
-                clone = len(moves)
-                moves.append(dict(moves[q]))
-                length.append(length[p] + 1)
-                link.append(link[q])
-                while p >= 0 and moves[p].get(c) == q:
-                    moves[p][c] = clone
-                    p = link[p]
-                link[q] = link[state] = clone
-        last = state
-    first = np.zeros(_SYMBOLS, np.int32)
-    for c, q in moves[0].items():
-        first[c] = q
-    table = np.tile(~first, (len(moves), 1))
-    for state, own in enumerate(moves):
-        table[state, list(own)] = list(own.values())
-    return table.reshape(-1)
+                table[state * _COLUMNS + column] = to
+
+        link, length, last = [-1], [0], 0
+        for symbol, column in zip(symbols.tolist(), self.columns[symbols].tolist()):
+            state = len(link)
+            length.append(length[last] + 1)
+            link.append(0)
+            p = last
+            while p >= 0 and not target(p, column, symbol):
+                lead(p, column, symbol, state)
+                p = link[p]
+            if p >= 0:
+                q = target(p, column, symbol)
+                if length[q] == length[p] + 1:
+                    link[state] = q
+                else:
+                    clone = len(link)
+                    table[clone * _COLUMNS : (clone + 1) * _COLUMNS] = table[q * _COLUMNS : (q + 1) * _COLUMNS]
+                    if q in rare:
+                        rare[clone] = dict(rare[q])
+                    length.append(length[p] + 1)
+                    link.append(link[q])
+                    while p >= 0 and target(p, column, symbol) == q:
+                        lead(p, column, symbol, clone)
+                        p = link[p]
+                    link[q] = link[state] = clone
+            last = state
+        moves = np.frombuffer(table, np.int32)[: len(link) * _COLUMNS].reshape(-1, _COLUMNS)
+        self._table = np.where(moves == 0, ~moves[0], moves).reshape(-1)
+        self._count = count
+        self._first = np.zeros(count, np.int32)
+        self._first[list(rare.get(0, ()))] = list(rare.get(0, {}).values())
+        listed = sorted((state * count + symbol, to) for state, own in rare.items() for symbol, to in own.items())
+        self._keys, self._targets = np.array([*listed, (np.iinfo(np.int64).max, 0)], np.int64).T.copy()
+
+    def step(self, state: np.ndarray, symbols: np.ndarray, columns: np.ndarray, others: bool) -> np.ndarray:
+        """Where each state goes with its symbol; ``others`` tells whether any symbol has no column of its own."""
+        to = self._table[state * _COLUMNS + columns]
+        if others:
+            at = np.flatnonzero(columns == _OTHER)
+            keys = state[at] * np.int64(self._count) + symbols[at]
+            place = np.searchsorted(self._keys, keys)
+            to[at] = np.where(self._keys[place] == keys, self._targets[place], ~self._first[symbols[at]])
+        return to
 
 
 class LanguageModel:
@@ -114,7 +150,7 @@ class LanguageModel:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
         self._symbols = _Symbols([text for _, text in samples])
-        self._automata = [_suffix_automaton(self._symbols.of(text).tobytes()) for _, text in samples]
+        self._automata = [_SuffixAutomaton(self._symbols.of(text), self._symbols.count) for _, text in samples]
         self._bits = np.array([math.log(len(text) + 2) for _, text in samples])
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,19 +161,21 @@ class LanguageModel:
         segments = [c[k : k + SEGMENT] for c in coded for k in range(0, len(c), SEGMENT)]
         sizes = np.array([len(s) for s in segments], np.int64)
         order = np.argsort(-sizes, kind="stable")
-        grid = np.zeros((SEGMENT, len(segments)), np.uint8)
+        grid = np.zeros((SEGMENT, len(segments)), coded[0].dtype if coded else np.uint8)
         for column, k in enumerate(order):
             grid[: sizes[k], column] = segments[k]
         active = np.searchsorted(-sizes[order], -np.arange(SEGMENT), side="left")  # segments longer than each place
         counts = np.zeros((len(texts), len(self.languages)))
-        for lang, table in enumerate(self._automata):
+        for lang, automaton in enumerate(self._automata):
+            columns = automaton.columns[grid]
+            others = (columns == _OTHER).any(axis=1)
             state = np.zeros(len(segments), np.int32)
             found = np.ones(len(segments), np.int32)  # the phrase under way
             for place in range(SEGMENT):
                 n = active[place]
                 if not n:
                     break
-                to = table[state[:n] * _SYMBOLS + grid[place, :n]]
+                to = automaton.step(state[:n], grid[place, :n], columns[place, :n], others[place])
                 ended = to >> 31  # -1 where the phrase ended before this character
                 found[:n] -= ended
                 state[:n] = to ^ ended

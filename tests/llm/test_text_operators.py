@@ -215,6 +215,28 @@ def test_languages(spark, docs):
     assert language.language_samples(docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))) == {}
 
 
+def test_phrases_equal_the_longest_matches():
+    """Languages in four scripts, one with more letters than an automaton's table has columns."""
+    r = random.Random(1)
+    letters = {"de": "abcdefghijklmnopqrstuvwxyzäöüßéèàùçñ ", "el": "αβγδεζηθ ", "ru": "абвгдежз ", "zh": "".join(map(chr, range(0x4E00, 0x4F90)))}
+    samples = {lang: "".join(r.choice(own) for _ in range(3000)) for lang, own in letters.items()}
+    model = language.LanguageModel(tuple(samples.items()))
+    texts = ["".join(r.choice(own) for _ in range(n)) for own in letters.values() for n in (1, 50, 1000)] + [samples["zh"][9:300] + "xyz" + samples["ru"][5:60]]
+
+    def phrases(sample, text):
+        sample, text = ("".join(c if c.isalpha() else " " for c in t) for t in (sample, text))
+        count, phrase = 1, ""
+        for c in text:
+            if phrase + c in sample:
+                phrase += c
+            else:
+                count, phrase = count + 1, c if c in sample else ""
+        return count
+
+    assert model.phrases(texts)[0].tolist() == [[phrases(s, t) for s in samples.values()] for t in texts]
+    assert [lang for lang, _ in model.predict([s[500:600] for s in samples.values()])] == list(letters)
+
+
 def test_held_out_languages(spark, data_dir):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     held_out = F.col("doc_id") % 4 == 2
