@@ -72,10 +72,6 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _usable(vector: np.ndarray) -> bool:
-    return bool(len(vector)) and bool(np.isfinite(vector).all()) and bool(vector.any())
-
-
 def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
     """Pairs that connect what a symmetric matrix of links connects, one for each place but the first of a component."""
     pairs, left = [], linked.any(axis=1)
@@ -101,24 +97,30 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
     length.  Returns the id column (a whole number), ``n_links`` (other
     vectors linked directly), ``component_id`` (the smallest id reachable by
     links) and ``kept`` (whether that is the vector itself), one row per row.
+    Rows that repeat an id are vectors of their own: each has the links of its
+    own vector and label.
     Equal vectors are compared once for all; a cluster's links are counted,
     not listed.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("vec"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
-    clean = rows.filter(F.col("vec").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull()))
-    keyed = land(clean.withColumn("twin", F.sha2(F.concat_ws(",", F.col("vector").cast("array<string>")), 256)), "vectors")
-    classes = land(keyed.groupBy("label", "twin").agg(F.min("vec").alias("head"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vector-classes")
+    largest = F.array_max(F.transform("vector", F.abs))  # NaN is larger than infinity
+    usable = (F.col("vec").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull())
+              & (largest > 0) & (largest < float("inf")))
+    twin = F.when(usable, F.sha2(F.concat_ws(",", F.col("vector").cast("array<string>")), 256))
+    keyed = land(rows.withColumn("twin", twin), "vectors")
+    # Equal vectors of a label are one class.  Classes are numbered, since ids may be repeated.
+    equal = keyed.filter("twin IS NOT NULL").groupBy("label", "twin").agg(F.min("vec").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    classes = land(equal.withColumn("head", F.monotonically_increasing_id()), "vector-classes")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            heads, copies, labels, filters = [], [], [], []
+            heads, filters = [], []
             found = [np.asarray(v.values) for v in batch.column(3)]
             for size in {len(v) for v in found}:
-                own = [k for k, v in enumerate(found) if len(v) == size and _usable(v)]
-                if own:
-                    filters += cap_filters(_unit(np.array([found[k] for k in own])))
-                    heads += own
+                own = [k for k, v in enumerate(found) if len(v) == size]
+                filters += cap_filters(_unit(np.array([found[k] for k in own])))
+                heads += own
             taken = batch.take(pa.array(heads, pa.int64()))
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(filters, pa.list_(pa.int32()))], names=[*batch.schema.names, "filters"])
 
@@ -165,14 +167,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, id_col:
 
     payload = decoded.select("head", "copies", "vector", "filters")
     compared = land(meetings.join(payload, "head").groupBy("task").applyInPandas(compare, "a long, b long, links long"), "vector-links")
-    degrees = compared.groupBy(F.col("a").alias("head")).agg(F.sum("links").alias("_links"))
-    twins = keyed.select("vec", "label", "twin", F.array_max(F.transform("vector", F.abs)).alias("_largest")).join(
-        classes.select("label", "twin", "head", "copies"), ["label", "twin"])
-    usable = (F.col("_largest") > 0) & (F.col("_largest") < float("inf"))  # NaN is larger than infinity
-    twins = twins.filter(usable).select("vec", "head", "copies")
-    roots = linked_components(compared.filter("a != b").select("a", "b").union(twins.select("head", "vec")))
-    found = twins.join(degrees, "head", "left").select("vec", (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = found.groupBy("vec").agg(F.max("n_links").alias("n_links")).join(roots.withColumnRenamed("node", "vec"), "vec", "left")
-    root = F.coalesce("root", "vec")
-    return rows.select("vec").join(found, "vec", "left").select(
-        F.col("vec").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), root.alias("component_id"), (F.col("vec") == root).alias("kept"))
+    degrees = compared.groupBy("a").agg(F.sum("links").alias("_links")).withColumnRenamed("a", "head")
+    roots = linked_components(compared.filter("a != b").select("a", "b")).withColumnRenamed("node", "head")
+    told = classes.select("label", "twin", "head", "copies", "least").join(degrees, "head", "left").join(roots, "head", "left").withColumn("root", F.coalesce("root", "head"))
+    least = told.groupBy("root").agg(F.min("least").alias("component"))
+    found = told.join(least, "root").select("label", "twin", "component", (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    component = F.coalesce("component", "vec")
+    return keyed.select("vec", "label", "twin").join(found, ["label", "twin"], "left").select(
+        F.col("vec").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec") == component).alias("kept"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,11 +33,13 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong "
     "sub sup td th time tt u var wbr".split())
 #: Elements that never hold a page's main text.
-_BOILERPLATE = frozenset("head nav footer aside form menu dialog button select option object svg canvas audio video".split()) | _RAW
+_BOILERPLATE = frozenset("head nav footer aside menu dialog button select option object svg canvas audio video".split()) | _RAW
 #: Words in an element's class, id or role that name it as something else than main text.
 _NAMES = re.compile(
     r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|sponsored|banner|cookies?|consent|notices?|newsletter|subscribe|promo"""
     r"""|popup|modal|sidebar|menu|nav|navigation|navbar|breadcrumbs?|footer|comments?|disqus|respond|share|sharing|social|related)(?![a-z])""", re.I)
+#: Those of them that name reader comments.
+_COMMENTS = re.compile(r"(?<![a-z])(?:comments?|disqus|respond)(?![a-z])", re.I)
 _CONTENT = frozenset(("article", "main"))
 _BREAK = None
 
@@ -59,11 +62,12 @@ def _elements(page: str) -> Iterator[tuple[str, str | None, str]]:
 
 
 class _Node:
-    __slots__ = ("name", "first", "parts", "outside", "boilerplate", "named", "content")
+    __slots__ = ("name", "first", "parts", "outside", "boilerplate", "named", "comments", "content")
 
-    def __init__(self, name: str, first: int, outside: bool, boilerplate: bool, named: bool):
+    def __init__(self, name: str, first: int, outside: bool, boilerplate: bool, named: bool, comments: bool = False):
         self.name, self.first, self.outside, self.boilerplate = name, first, outside, boilerplate
         self.named = named  # as something else than main text
+        self.comments = comments
         self.parts: list[str] = []
         self.content = False  # holds an article
 
@@ -122,8 +126,9 @@ def _walk(page: str) -> tuple[list[str | None], list[tuple[int, int, int | None,
                     wrappers = around
             outside = stack[-1].outside and value not in _CONTENT
             site_header = value == "header" and outside
-            stack.append(_Node(value, len(pieces), outside, site_header or value in _BOILERPLATE,
-                               value not in ("html", "body", *_CONTENT) and bool(attributes) and bool(_NAMES.search(attributes))))
+            named = value not in ("html", "body", *_CONTENT) and bool(attributes) and bool(_NAMES.search(attributes))
+            stack.append(_Node(value, len(pieces), outside, site_header or value in _BOILERPLATE, named or value == "form",
+                               named and bool(_COMMENTS.search(attributes))))
     while len(stack) > 1:
         close()
     return pieces, found, [] if free else wrappers or []
@@ -139,9 +144,13 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
 
     If all articles stand in elements named as something else, as comments do
     but also a story in a wrapper, the first one is the page's text when it is
-    more than twice as long as all the rest.
+    more than twice as long as all the rest.  On a page without an article,
+    forms and elements with such names are kept if they hold more than two
+    thirds of the text, unless they are named as comments.
     """
     pieces, found, wrappers = _walk(page)
+    if not any(node.name in _CONTENT and not node.boilerplate for _, _, _, node in found):
+        _keep_wide(pieces, found, template)
     text = _kept_text(pieces, found, template)
     if wrappers:
         for node in wrappers:
@@ -151,6 +160,20 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     return text
 
 
+def _keep_wide(pieces: list[str | None], found: list[tuple[int, int, int | None, _Node]], template: frozenset[int]) -> None:
+    """Take named elements that hold more than two thirds of the text for wrappers of the page, not for what they are named."""
+    if not any(node.named for _, _, _, node in found):
+        return
+    sizes = [len(" ".join(p.split())) if p else 0 for p in pieces]
+    for first, end, key, node in found:
+        if node.boilerplate or node.comments or (key in template and not node.named):
+            sizes[first:end] = [0] * (end - first)
+    before = [0, *accumulate(sizes)]
+    for first, end, _, node in found:
+        if node.named and not node.comments and 3 * (before[end] - before[first]) > 2 * before[-1]:
+            node.named = False
+
+
 def _kept_text(pieces: list[str | None], found: list[tuple[int, int, int | None, _Node]], template: frozenset[int]) -> str:
     dropped = bytearray(len(pieces))
     article = bytearray(len(pieces))
@@ -180,25 +203,25 @@ def site_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1,
     """``host`` and ``template``, the hashes of subtrees on many of its pages.
 
     A subtree belongs to the template if it stands on ``min_pages`` pages and
-    on ``min_share`` of the host's pages.  The share also bounds the list: a
-    host can't have more such subtrees than a few pages have elements.
+    on ``min_share`` of the host's pages.  Pages with equal HTML count as one.
+    The share also bounds the list: a host can't have more such subtrees than
+    a few pages have elements.
     """
     ship_package(pages.sparkSession)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [subtree_hashes(p.as_py() or "") for p in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["host", "hashes"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.list_(pa.int64()))], names=["host", "page", "hashes"])
 
-    hashed = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col)).mapInArrow(hashes, "host string, hashes array<long>")
+    named = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col), F.xxhash64(html_col).alias("page"))
+    hashed = named.mapInArrow(hashes, "host string, page long, hashes array<long>").dropDuplicates(["host", "page"])
     # The null hash counts the host's pages.
     each = hashed.select("host", F.explode(F.concat("hashes", F.array(F.lit(None).cast("long")))).alias("hash"))
-    counts = each.groupBy("host", "hash").count().filter(F.col("hash").isNull() | (F.col("count") >= min_pages))
-    gathered = counts.groupBy("host").agg(
-        F.max(F.when(F.col("hash").isNull(), F.col("count"))).alias("_pages"),
-        F.collect_list(F.when(F.col("hash").isNotNull(), F.struct("hash", "count"))).alias("_found"))
-    often = F.filter("_found", lambda x: x["count"] >= F.col("_pages") * min_share)
-    return gathered.select("host", F.transform(often, lambda x: x["hash"]).alias("template")).filter(F.size("template") > 0)
+    counts = land(each.groupBy("host", "hash").count().filter(F.col("hash").isNull() | (F.col("count") >= min_pages)), "subtree-counts")
+    hosts = counts.filter("hash IS NULL").select("host", F.col("count").alias("_pages"))
+    often = counts.filter("hash IS NOT NULL").join(hosts, "host").filter(F.col("count") >= F.col("_pages") * min_share)
+    return often.groupBy("host").agg(F.collect_list("hash").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1, id_col: str = "page_id",

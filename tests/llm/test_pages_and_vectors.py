@@ -26,6 +26,21 @@ def test_named_wrappers_keep_their_article():
     assert page_text.main_text(f"<div>{story}</div>{comments}") == story
 
 
+def test_forms_and_named_wrappers_around_the_page():
+    story = "A long story about a town by the sea, and about those who live there"
+    assert page_text.main_text(f"<body><form id=aspnet><main><p>{story}</p></main></form></body>") == story
+    assert page_text.main_text(f"<body><form><div class=menu>Home</div><p>{story}</p><form><input>Go</form></form></body>") == story
+    assert page_text.main_text(f'<div class="has-sidebar nav-open"><p>{story}</p><div class="sidebar">Links</div></div>') == story
+    assert page_text.main_text(f'<p>{story}</p><form>Subscribe</form><div id="comments">{"I disagree. " * 90}</div>') == story
+
+
+def test_equal_pages_are_no_template(spark):
+    rows = [(n, "http://a.example/x", "<div><p>The only story</p></div>") for n in range(6)]
+    got = page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["The only story"] * 6
+    assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_site_template_is_removed(spark):
     """Without an article, what recurs on a host goes and what is its own stays."""
     bare = "<body><div><p>Welcome to our site</p></div><div><p>Story {n}</p></div></body>"
@@ -61,6 +76,16 @@ def test_near_duplicate_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == want
 
 
+def test_vectors_that_share_an_id(spark):
+    """One id stands under two labels; its neighbour has links under one of them only."""
+    one, two = [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, 0.0]
+    rows = [(5, one, "a"), (5, one, "b"), (6, [1.0, 0.01, 0.0, 0.0], "a"), (4, two, "b"), (7, two, "b"), (7, two, "b")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    got = near_vectors.near_duplicate_vectors(table)
+    assert sorted(tuple(r) for r in got.collect()) == [(4, 2, 4, True), (5, 0, 5, True), (5, 1, 5, True), (6, 1, 5, False), (7, 2, 4, False), (7, 2, 4, False)]
+    assert near_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
 def test_filters_find_pairs_at_the_threshold():
     rng = np.random.default_rng(5)
     a = rng.standard_normal((1500, 64))
