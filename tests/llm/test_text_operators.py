@@ -166,6 +166,41 @@ def test_notices_across_lines(spark):
     assert sorted(tuple(r) for r in got) == [(1, "mit", 1.0), (3, "all-rights-reserved", 1.0)]
 
 
+def test_related_licenses_are_told_apart(spark):
+    """Every notice gets its own label alone, and so do notices as they are usually written."""
+    notices = [(label, notice) for label, own in licenses.NOTICES.items() for notice in own]
+    notices += [("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+                ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as"),
+                ("cc-by-nc", "Text and figures are licensed under CC BY-NC 4.0."), (None, "Licensed under CC BY 4.0.")]
+    rows = [(k, f"We met in spring. {text} And then we went home again.") for k, (_, text) in enumerate(notices)]
+    found = {k: set() for k, _ in rows}
+    for r in licenses.match_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[r.doc_id].add(r.label)
+    assert [found[k] for k, _ in rows] == [{label} - {None} for label, _ in notices]
+    assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_notices_equal_a_scan_of_all_windows(spark):
+    r = random.Random(3)
+    notices = {"one": ["a b c d e f g h"], "two": ["a b c d e f nc h i"], "three": ["k l m"]}
+    rows = [(n, " ".join(r.choice("abcdefghiklmxyz") if r.random() < 0.97 else "nc" for _ in range(60)) + " " + r.choice(["a b c x e f g h", "a b c d e f nc h", "m k"])) for n in range(150)]
+    want = {}
+    for n, text in rows:
+        words = text.split()
+        for label, (notice,) in notices.items():
+            own = notice.split()
+            needed = -(-len(own) * 4 // 5)
+            slack = len(own) - needed
+            for k in range(-len(own), len(words)):
+                window = words[max(k, 0) : k + len(own)]
+                around = words[max(k - slack, 0) : k + len(own) + slack]
+                held = len(set(window) & set(own))
+                if held >= needed and window[0] in own and k >= 0 and ("nc" in around) == ("nc" in own):
+                    want[n, label] = max(want.get((n, label), 0), held / len(own))
+    got = licenses.match_notices(spark.createDataFrame(rows, "doc_id long, text string"), notices, telling=["nc"]).collect()
+    assert want and {(x.doc_id, x.label): x.containment for x in got} == want
+
+
 def test_encoding_equals_the_library(spark, docs, tokenizer):
     from tokenizers import Tokenizer
 
