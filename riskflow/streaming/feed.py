@@ -4,10 +4,12 @@ the feed records they release.
 Page fetches arrive in time order.  A stateful operator keyed by run keeps,
 for each page of the run, only its envelope: attempts, failures and the first
 usable attempt's has_more flag and record count - never the records.  A run
-is decided when its last page (has_more not true) has a usable attempt or a
-page fails for the third time.  When a run is decided, its records are read
+is decided when every page up to its last (has_more not true) has a usable
+attempt, or when the next page that it needs has failed for the third time.
+Pages may arrive in any order.  When a run is decided, its records are read
 from the landed pages (or its snapshot, on fallback) and appended to the
-output once.
+output once.  Runs still open when no more pages will come fall back in a
+closing step.
 """
 
 from __future__ import annotations
@@ -33,6 +35,18 @@ TRACK_SCHEMA = (
 )
 STATE_SCHEMA = "pages string, emitted boolean"
 MAX_ATTEMPTS = DEFAULT_RULES.feed.max_attempts
+#: Number of the closing step's output; micro-batches count from 0.
+CLOSING_BATCH = -1
+
+
+def _decision(pages: dict[int, list[int]]) -> tuple[bool, int | None]:
+    """Whether a run's pages decide it, and its last page if its feed is complete."""
+    page = 1
+    while page in pages and pages[page][2] != -1:
+        if pages[page][3] != 1:
+            return True, page
+        page += 1
+    return page in pages and pages[page][1] >= MAX_ATTEMPTS, None
 
 
 def _track_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -57,11 +71,8 @@ def _track_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
             else:
                 entry[1] += 1
     ok = {p: e for p, e in pages.items() if e[2] != -1}
-    last_candidates = [p for p, e in ok.items() if e[3] != 1]
-    last_page = min(last_candidates) if last_candidates else None
-    complete = last_page is not None and all(p in ok for p in range(1, last_page + 1))
+    decided, last_page = _decision(pages)
     dead = sum(1 for e in pages.values() if e[1] >= MAX_ATTEMPTS)
-    decided = last_page is not None or dead > 0
     newly = decided and not emitted
     state.update((json.dumps(pages), emitted or decided))
     yield pd.DataFrame({
@@ -73,7 +84,7 @@ def _track_run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Itera
         "dead_pages": [dead],
         "page_records": [sum(e[4] for e in ok.values())],
         "decided": [decided],
-        "complete": [complete],
+        "complete": [last_page is not None],
         "last_page": pd.array([last_page], dtype="Int32"),
         "newly_decided": [newly],
     })
@@ -125,38 +136,59 @@ def outcomes_from_tracking(runs: DataFrame, tracking: DataFrame, snapshots: Data
     )
 
 
+DECISION_SCHEMA = "run_id long, feed_used boolean, last_page int"
+
+
+def _healthy(runs: DataFrame) -> DataFrame:
+    return runs.select("run_id", F.coalesce(F.col("health_status") == DEFAULT_RULES.feed.healthy_status, F.lit(False)).alias("_ok"))
+
+
+def _release(decisions: DataFrame, pages: DataFrame, snapshots: DataFrame, out: str, batch_id: int) -> None:
+    """Write the records of the decided runs, after the decisions themselves."""
+    decisions = decisions.persist()
+    try:
+        idempotent_batches(f"{out}/decisions")(decisions, batch_id)
+        records, _ = api_records(first_usable_pages(pages.join(decisions.select("run_id"), "run_id", "left_semi")), decisions, snapshots)
+        idempotent_batches(f"{out}/records")(records.select("run_id", "seq", "origin", *RAW_FIELDS), batch_id)
+    finally:
+        decisions.unpersist()
+
+
 def feed_records_stream(spark: SparkSession, pages_folder: str, pages_schema, runs: DataFrame,
-                        snapshots: DataFrame, records_out: str, checkpoint: str) -> None:
-    """Append each run's feed or snapshot records once the run is decided.
+                        snapshots: DataFrame, out: str, checkpoint: str) -> None:
+    """Append each run's feed or snapshot records to ``out`` once the run is decided.
 
     Runs whose health probe failed are decided at once, in the first batch.
+    Started again with the same folders, the stream goes on where it stopped.
     """
     stream = read_arrivals(spark, pages_folder, pages_schema)
-    write = idempotent_batches(records_out)
-    healthy = DEFAULT_RULES.feed.healthy_status
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        decided = batch.filter("newly_decided").select("run_id", "complete", "last_page")
-        probe = runs.select("run_id", F.coalesce(F.col("health_status") == healthy, F.lit(False)).alias("_ok"))
-        decisions = decided.join(probe, "run_id").select(
-            "run_id", (F.col("_ok") & F.col("complete")).alias("feed_used"), "last_page")
+        probe = _healthy(runs)
+        decisions = batch.filter("newly_decided").join(probe.filter("_ok"), "run_id").select("run_id", F.col("complete").alias("feed_used"), "last_page")
         if batch_id == 0:
-            failed_probe = probe.filter(~F.col("_ok")).select(
-                "run_id", F.lit(False).alias("feed_used"), F.lit(None).cast("int").alias("last_page"))
-            decisions = decisions.unionByName(failed_probe)
-        decisions = decisions.persist()
-        try:
-            pages = first_usable_pages(
-                s.read.schema(pages_schema).parquet(pages_folder).join(decisions.select("run_id"), "run_id",
-                                                                       "left_semi"))
-            records, _ = api_records(pages, decisions, snapshots)
-            write(records.select("run_id", "seq", "origin", *RAW_FIELDS), batch_id)
-        finally:
-            decisions.unpersist()
+            decisions = decisions.unionByName(probe.filter("NOT _ok").select("run_id", F.lit(False).alias("feed_used"), F.lit(None).cast("int").alias("last_page")))
+        _release(decisions, batch.sparkSession.read.schema(pages_schema).parquet(pages_folder), snapshots, out, batch_id)
 
     run_available(track_runs(stream).writeStream.outputMode("update").foreachBatch(each_batch)
                   .option("checkpointLocation", checkpoint))
 
 
-__all__ = ["fetch_outcomes", "feed_records_stream", "latest_tracking", "monitor_stream", "outcomes_from_tracking"]
+def close_feed_records(spark: SparkSession, pages_schema, runs: DataFrame, snapshots: DataFrame, out: str) -> None:
+    """Let all runs that are still undecided fall back to their snapshots.
+
+    For the time when no more pages will come, not for a mere stop of the
+    stream: pages that arrive later can't change what is released here.
+    """
+    decided = read_batches(spark, f"{out}/decisions", DECISION_SCHEMA).select("run_id")
+    still_open = runs.select("run_id").join(decided, "run_id", "left_anti").select(
+        "run_id", F.lit(False).alias("feed_used"), F.lit(None).cast("int").alias("last_page"))
+    _release(still_open, spark.createDataFrame([], pages_schema), snapshots, out, CLOSING_BATCH)
+
+
+def released_records(spark: SparkSession, out: str, schema) -> DataFrame:
+    """All records that the stream and its closing step have written to ``out``."""
+    return read_batches(spark, f"{out}/records", schema).drop("batch")
+
+
+__all__ = ["fetch_outcomes", "close_feed_records", "feed_records_stream", "latest_tracking", "monitor_stream", "outcomes_from_tracking", "released_records"]

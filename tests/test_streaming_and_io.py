@@ -5,13 +5,17 @@ import json
 import os
 import tempfile
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from riskflow.functions import utc_date
 from riskflow.plans import core, incremental, ingest, live, scans
 from riskflow.plans.context import IngestJob
-from riskflow.sources import live_feed, published
+from riskflow.rules import RAW_FIELDS
+from riskflow.sources import collect, live_feed, published
+from riskflow.sources.tables import load_tables
+from riskflow.streaming import feed
 from riskflow.streaming import jobs as S
 from riskflow.streaming import records as R
 
@@ -70,6 +74,24 @@ def test_page_streams_end_equal_to_batch(spark, odd):
     assert rows(f) == rows(core.collect_raw_events(spark, odd).filter("origin = 'API'"), f.columns)
 
 
+def test_late_pages_and_a_restart_of_the_feed_stream(spark, odd):
+    """Pages with even numbers come after a restart, one run's last pages never, and one run has no pages."""
+    runs, pages, snapshots = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("ingest_runs", "feed_pages", "feed_snapshots"))
+    cut = pages.agg(F.min("run_id")).first()[0]
+    pages = pages.filter((F.col("run_id") != cut) | (F.col("page") < 3))
+    folder, out, checkpoint = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    want = collect.collect_records(replace(load_tables(spark, odd), pages=pages)).filter("origin = 'API'")
+    columns = ["run_id", "seq", "origin", *RAW_FIELDS]
+    for part in (pages.filter("page % 2 = 1"), pages.filter("page % 2 = 0")):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        feed.feed_records_stream(spark, folder, pages.schema, runs, snapshots, out, checkpoint)
+    open_runs = want.join(feed.released_records(spark, out, want.select(columns).schema), "run_id", "left_anti")
+    assert {r[0] for r in open_runs.select("run_id").collect()} <= {cut, *(r[0] for r in runs.select("run_id").subtract(pages.select("run_id")).collect())}
+    for _ in range(2):  # closing twice adds nothing
+        feed.close_feed_records(spark, pages.schema, runs, snapshots, out)
+    assert rows(feed.released_records(spark, out, want.select(columns).schema)) == rows(want, columns)
+
+
 def test_incremental_ingest_survives_stops(spark, odd):
     job = IngestJob.from_root(spark, odd)
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
