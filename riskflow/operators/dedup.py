@@ -66,9 +66,12 @@ def duplicate_totals(valid: DataFrame) -> DataFrame:
     )
 
 
-def _best_first_struct() -> Column:
-    # Smaller is better: used with min_by so the aggregation can combine
-    # partial results on the map side.
+def best_first_key() -> Column:
+    """The deduplication order as one value, smaller for better records; ``i`` and ``q`` in it name the record.
+
+    Used with min_by, so that the aggregation can combine partial results on
+    the map side.
+    """
     return F.struct(
         (-F.col("confidence")).alias("c"),
         (-F.col("severity")).alias("s"),
@@ -84,7 +87,7 @@ def duplicate_groups(valid: DataFrame) -> DataFrame:
     keyed = with_duplicate_key(valid)
     agg = keyed.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("group_size"),
-        F.min_by(F.struct("run_id", "seq"), _best_first_struct()).alias("_kept"),
+        F.min_by(F.struct("run_id", "seq"), best_first_key()).alias("_kept"),
         F.size(F.collect_set("origin")).alias("origins"),
         F.count_distinct(F.when(F.col("event_id") != "", F.col("event_id"))).alias("event_ids"),
         F.min("published_at").alias("first_published"),
@@ -130,7 +133,7 @@ def record_outcomes(valid: DataFrame, rejects: DataFrame) -> DataFrame:
     The kept row of each key is found with a partial aggregation, so the join
     back has one row per key on one side and Spark can split a frequent key.
     """
-    keyed = with_duplicate_key(valid).select(*KEY, "run_id", "seq", _best_first_struct().alias("_order"))
+    keyed = with_duplicate_key(valid).select(*KEY, "run_id", "seq", best_first_key().alias("_order"))
     kept = keyed.groupBy(*KEY).agg(F.min("_order").alias("_kept")).select(
         *KEY, F.col("_kept.i").alias("kept_run_id"), F.col("_kept.q").alias("kept_seq"))
     itself = (F.col("run_id") == F.col("kept_run_id")) & (F.col("seq") == F.col("kept_seq"))

@@ -3,6 +3,8 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``, whose
   rank error is at most 1 / accuracy.
+* Quantiles of any span of days come from one KLL sketch per day, stored once
+  and merged on demand.
 * Heavy hitters use Spark's ``approx_top_k``, a mergeable sketch of bounded size.
 """
 
@@ -37,3 +39,29 @@ def heavy_hitters(df: DataFrame, item_col: str, share: float, error: float = 0.0
     items = got.select(F.explode("_top").alias("_i"), "total")
     return items.select(F.col("_i.item").alias("item"), F.col("_i.count").alias("estimate"), "total").filter(
         F.col("estimate") >= F.col("total") * (share - error))
+
+
+#: Values that a day's KLL sketch holds on its lowest level: up to so many are exact, of more the rank error stays below 0.2 %.
+SKETCH_SIZE = 2048
+
+
+def daily_sketches(df: DataFrame, day_col: str, value_col: str) -> DataFrame:
+    """One row per day: ``day``, ``n`` values and their ``sketch``, a few kilobytes however many they are.
+
+    Rows without a day or a value don't count.
+    """
+    return df.filter(F.col(day_col).isNotNull() & F.col(value_col).isNotNull()).groupBy(F.col(day_col).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double(F.col(value_col).cast("double"), SKETCH_SIZE).alias("sketch"))
+
+
+def rolling_quantiles(sketches: DataFrame, days: int, quantiles: dict[str, float]) -> DataFrame:
+    """Quantiles over each stored day and the ``days`` - 1 calendar days before it.
+
+    Returns ``day``, ``n`` (values in the span) and a column per entry of
+    ``quantiles``, each an observed value.  Days without a sketch have no row
+    but count as empty days of the spans they lie in.
+    """
+    spans = sketches.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "n", "sketch")
+    merged = spans.join(sketches.select("day"), "day", "left_semi").groupBy("day").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("_all"))
+    return merged.select("day", "n", *[F.kll_sketch_get_quantile_double("_all", F.lit(q)).alias(name) for name, q in quantiles.items()])

@@ -24,6 +24,8 @@ from riskflow.plans.context import IngestJob
 
 FIRST_MONDAY = "2026-01-05"
 LAST_MONDAY = "2026-07-20"
+#: The last Monday whose following four weeks are over.
+LAST_TESTED_MONDAY = "2026-06-22"
 
 
 def _next_monday_after(d):
@@ -116,3 +118,32 @@ def category_drift(kept: DataFrame, step_days: int = 7) -> DataFrame:
 def company_category_drift(spark: SparkSession, root: str) -> DataFrame:
     """Companies whose top category changed from one weekly snapshot to the next."""
     return category_drift(kept_as_of_dates(IngestJob.from_root(spark, root).valid))
+
+
+def level_hits(levels: DataFrame, events: DataFrame, days: int = 28, severity: int = 4) -> DataFrame:
+    """Per date and risk level, how many companies had a severe event in the days that followed.
+
+    ``levels`` has ``as_of_date``, ``company_name`` and ``risk_level`` on
+    Mondays.  An event of at least ``severity`` counts for the dates up to
+    ``days`` - 1 days before it, its own included.  Names are compared in
+    lower case.
+    """
+    day = utc_date(F.col("published_at"))
+    # The Mondays that an event follows: the one of its week and those before it.
+    monday = F.date_sub(day, ((F.dayofweek(day) + 5) % 7).cast("int"))
+    severe = events.filter(F.col("severity") >= severity).select(F.lower("company_name").alias("_name"), day.alias("_day"), monday.alias("_monday")).distinct()
+    earlier = F.sequence(F.lit(0), F.lit(days - 1), F.lit(7))
+    hits = severe.select("_name", "_day", F.explode(F.transform(earlier, lambda n: F.date_sub("_monday", n))).alias("as_of_date")).filter(
+        F.date_diff("_day", "as_of_date") < days).select("_name", "as_of_date", F.lit(1).alias("_hit")).distinct()
+    named = levels.select("as_of_date", "risk_level", F.lower("company_name").alias("_name"))
+    return named.join(hits, ["as_of_date", "_name"], "left").groupBy("as_of_date", "risk_level").agg(
+        F.count(F.lit(1)).alias("companies"), F.count("_hit").alias("hit_companies")).withColumn("hit_rate", F.col("hit_companies") / F.col("companies"))
+
+
+def backtest_risk_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Whether risk levels foretell trouble: companies of each level with a severe event in the four weeks after.
+
+    Only dates are taken whose four weeks lie within the recorded events.
+    """
+    job = IngestJob.from_root(spark, root)
+    return level_hits(weekly_profiles(job, last=LAST_TESTED_MONDAY), job.kept)

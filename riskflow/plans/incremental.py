@@ -6,6 +6,7 @@ State lives in a folder:
   clean/batch=<n>             the kept rows that run n added or replaced
   rejects/batch=<n>           run n's quarantined records
   profiles/batch=<n>          the profiles republished after run n
+  profile_changes/batch=<n>   the profiles that run n added, changed or removed
 
 The clean table is the latest row per duplicate key over the change batches.
 A run's rows replace a kept row only when they rank higher.  Every batch
@@ -28,7 +29,7 @@ from riskflow.operators.scoring import score_events
 from riskflow.plans.context import IngestJob
 from riskflow.schemas import PROFILE, PROFILE_COLUMNS, RAW_COLUMNS
 from riskflow.session import work_dir
-from riskflow.streaming.common import idempotent_batches
+from riskflow.streaming.common import idempotent_batches, read_batches
 from riskflow.streaming.records import current_kept, current_profiles
 
 
@@ -45,6 +46,18 @@ def _profiles_batch(spark: SparkSession, state_root: str, pos: int) -> DataFrame
     return spark.read.schema(PROFILE).parquet(f"{state_root}/profiles/batch={pos}")
 
 
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Profiles that differ between two states: ``change`` and the profile afterwards.
+
+    ``change`` is 'added', 'removed' (all values but the name are null) or
+    'changed'.  A different order of categories is a change.
+    """
+    values = F.struct(*[c for c in PROFILE_COLUMNS if c != "company_name"])
+    both = before.select("company_name", values.alias("_old")).join(after.select("company_name", values.alias("_new")), "company_name", "full")
+    kind = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("company_name", kind.alias("change"), "_new.*")
+
+
 def run_order(job: IngestJob) -> list[tuple[int, int]]:
     """(position, run_id) of every run, by request time then run id.
 
@@ -65,6 +78,7 @@ def ingest_incrementally(job: IngestJob, state_root: str, stop_after: int | None
     write_clean = idempotent_batches(f"{state_root}/clean")
     write_rejects = idempotent_batches(f"{state_root}/rejects", fmt="json")
     write_profiles = idempotent_batches(f"{state_root}/profiles")
+    write_changes = idempotent_batches(f"{state_root}/profile_changes")
     done = 0
     for pos, run_id in run_order(job):
         marker, fs = _fs(spark, f"{state_root}/progress/run-{pos:08d}-{run_id}")
@@ -94,10 +108,12 @@ def ingest_incrementally(job: IngestJob, state_root: str, stop_after: int | None
             kept = keyed_before.join(changes.select(*D.KEY), list(D.KEY), "left_anti").unionByName(
                 changes.select(*keyed_before.columns)).drop("company_key", "desc_key")
             fresh = build_profiles(score_events(kept.join(touched, "company_name", "left_semi"), job.as_of),
-                                   job.rules.scoring)
+                                   job.rules.scoring).select(*PROFILE_COLUMNS)
             previous = _profiles_batch(spark, state_root, pos - 1)
-            write_profiles(previous.join(touched, "company_name", "left_anti").unionByName(
-                fresh.select(*PROFILE_COLUMNS)), pos)
+            write_profiles(previous.join(touched, "company_name", "left_anti").unionByName(fresh), pos)
+            written = _profiles_batch(spark, state_root, pos)
+            changed = profile_changes(*[p.join(touched, "company_name", "left_semi") for p in (previous, written)])
+            write_changes(changed.withColumn("run_id", F.lit(run_id).cast("long")), pos)
         finally:
             before.unpersist()
             if changes is not None:
@@ -113,3 +129,18 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     job = IngestJob.from_root(spark, root)
     state_root = f"{work_dir(spark)}/riskflow/incremental/{job.fingerprint}-{uuid.uuid4().hex[:8]}"
     return ingest_incrementally(job, state_root)
+
+
+def published_changes(spark: SparkSession, state_root: str) -> DataFrame:
+    """The profiles that each ingested run added, changed or removed."""
+    schema = "run_id long, company_name string, change string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in PROFILE.fields if f.name != "company_name")
+    return read_batches(spark, f"{state_root}/profile_changes", schema).drop("batch")
+
+
+def publish_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each run changed in the company profiles, for systems that follow them without reloading all."""
+    job = IngestJob.from_root(spark, root)
+    state_root = f"{work_dir(spark)}/riskflow/incremental/{job.fingerprint}-{uuid.uuid4().hex[:8]}"
+    ingest_incrementally(job, state_root)
+    return published_changes(spark, state_root)

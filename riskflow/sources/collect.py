@@ -28,6 +28,12 @@ def _with_origin_default(df: DataFrame, origin: str) -> DataFrame:
     return df.withColumn("origin", F.lit(origin)).withColumn("source", src)
 
 
+def pages_in_use(pages: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The first usable attempts that runs with a complete feed take their records from."""
+    complete = decisions.filter("feed_used").select("run_id", "last_page")
+    return pages.join(complete, "run_id").filter(F.col("page") <= F.col("last_page")).drop("last_page")
+
+
 def api_records(pages: DataFrame, decisions: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Feed or snapshot records of the decided runs, numbered from 1 per run.
 
@@ -37,11 +43,7 @@ def api_records(pages: DataFrame, decisions: DataFrame, snapshots: DataFrame) ->
     the number of such records per run (run_id, api_count).
     """
     # Feed records of runs whose feed is complete: seq = records on earlier pages + position.
-    used_pages = (
-        pages.join(decisions.filter("feed_used").select("run_id", "last_page"), "run_id")
-        .filter(F.col("page") <= F.col("last_page"))
-        .drop("last_page")
-    )
+    used_pages = pages_in_use(pages, decisions)
     page_offsets = exclusive_prefix_sum(
         used_pages.select("run_id", "page", "n_records"), ["run_id"], "page", "n_records", "page_offset"
     ).select("run_id", "page", "page_offset")
