@@ -116,7 +116,7 @@ def test_rolling_quantiles(spark):
 
 def test_events_after_a_risk_level(spark, small):
     job = IngestJob.from_root(spark, small)
-    levels = weekly_profiles(job, "2026-03-02", "2026-03-30")
+    levels = weekly_profiles(job, "2026-05-18", "2026-06-22")
     severe = defaultdict(set)
     for r in job.kept.filter("severity >= 4").select(F.lower("company_name").alias("name"), utc_date(F.col("published_at")).alias("day")).collect():
         severe[r.name].add(r.day)
