@@ -1,8 +1,8 @@
 """Benchmark passages in a corpus, found with SimHash fingerprints of item-sized windows.
 
 A window of a text as long as a benchmark item can only be similar to it if
-the two share a shingle, so windows are laid where they do.  Every window and
-item gets a 64-bit SimHash of its shingles, each weighted by how often it
+the two share a shingle, so windows are laid where they do, and compared with
+the items that they were laid for.  Every window and item gets a 64-bit SimHash of its shingles, each weighted by how often it
 occurs.  Fingerprints are joined on blocks of bits: with one block more than
 the radius, two fingerprints within the radius agree in a block at least.
 The pairs are then verified with the exact weighted similarity of the shingles.
@@ -72,26 +72,29 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     """
     text = F.col(item_text_col)
     items = benchmark.select(F.col(item_col).alias("item"), F.size(_words(text)).alias("length"), _shingles(text, size).alias("own")).filter("length > 0")
-    items = land(items.withColumn("print", simhash("own")), "benchmark-items")
-    anchors = land(items.select("length", F.posexplode("own").alias("offset", "shingle")).distinct(), "benchmark-shingles")
+    # Items of equal words share a passage, whatever their ids.
+    items = land(items.withColumn("print", simhash("own")).withColumn("passage", F.xxhash64("own")), "benchmark-items")
+    anchors = land(items.select("passage", "length", F.posexplode("own").alias("offset", "shingle")).distinct(), "benchmark-shingles")
     if anchors.count() <= BROADCAST_SHINGLES:
         anchors = F.broadcast(anchors)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("_text"))
     places = texts.select("doc", F.xxhash64("_text").alias("version"), F.posexplode(_shingles(F.col("_text"), size)).alias("at", "shingle"))
-    starts = places.join(anchors, "shingle").select("doc", "version", "length", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct()
+    starts = places.join(anchors, "shingle").groupBy("doc", "version", "length", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).agg(
+        F.collect_set("passage").alias("passages"))
     starts = land(starts, "window-starts")
 
-    per_text = starts.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "length")).alias("_windows"))
+    per_text = starts.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "length", "passages")).alias("_windows"))
     found = land(per_text, "window-lists")
     holders = texts.withColumn("version", F.xxhash64("_text")).join(found, ["doc", "version"]).dropDuplicates(["doc", "version"])
     cut = holders.select("doc", _shingles(F.col("_text"), size).alias("_all"), "_windows").select("doc", "_all", F.explode("_windows").alias("w"))
-    windows = cut.select("doc", "w.start", "w.length", F.slice("_all", F.col("w.start") + 1, F.greatest(F.col("w.length") - (size - 1), F.lit(1))).alias("_shingles"))
+    windows = cut.select("doc", "w.start", "w.length", "w.passages", F.slice("_all", F.col("w.start") + 1, F.greatest(F.col("w.length") - (size - 1), F.lit(1))).alias("_shingles"))
     windows = land(windows.withColumn("print", simhash("_shingles")), "windows")
 
     blocks = [F.posexplode(_blocks("print")).alias("block", "bits")]
-    theirs = items.select("item", "length", F.col("print").alias("_print"), "own", *blocks)
-    near = windows.select("*", *blocks).join(theirs, ["length", "block", "bits"]).filter(F.bit_count(F.col("print").bitwiseXOR(F.col("_print"))) <= RADIUS)
+    theirs = items.select("item", "passage", F.col("print").alias("_print"), "own", *blocks)
+    laid = windows.withColumn("passage", F.explode("passages")).drop("passages")
+    near = laid.select("*", *blocks).join(theirs, ["passage", "block", "bits"]).filter(F.bit_count(F.col("print").bitwiseXOR(F.col("_print"))) <= RADIUS)
     # A pair may agree in several blocks; the first of them speaks for it.
     agreeing = F.array_position(_blocks("print ^ _print"), 0) - 1
     verified = near.filter(F.col("block") == agreeing).withColumn("similarity", _similarity(F.col("_shingles"), F.col("own"))).filter(F.col("similarity") >= threshold)

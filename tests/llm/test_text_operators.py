@@ -3,10 +3,12 @@
 All texts are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -319,6 +321,69 @@ def test_rare_words_have_their_own_successors(spark, monkeypatch, broadcast):
     assert got[1][1] > got[2][1] + 2 and got[1][1] == pytest.approx(got[3][1])
 
 
+def katz_by_hand(train):
+    """Count-by-count Katz model of word pairs: a function from a text to its two log10 probabilities."""
+    def tokens(text):
+        return [*(text or "").lower().split(), None]
+
+    def keep(counts):
+        of, kept = Counter(counts.values()), {}
+        last = 6 * of[6] / max(1, of[1])
+        for r in range(1, 6):
+            usable = of[r] and of[r + 1] and last < 1
+            d = ((r + 1) * of[r + 1] / (r * of[r]) - last) / (1 - last) if usable else 0
+            kept[r] = d if 0 < d < 1 else r / (r + 0.5)
+        return {k: n * kept.get(n, 1) for k, n in counts.items()}
+
+    ones = Counter(w for t in train for w in tokens(t))
+    twos = Counter(p for t in train for p in zip([None, *tokens(t)], tokens(t)))
+    total, left = sum(ones.values()), 1 - sum(keep(ones).values()) / sum(ones.values())
+    unseen = max(left, 1 / (total + 1))
+    own = {w: k / total * (1 - unseen) / (1 - left) for w, k in keep(ones).items()}
+    kept_twos, after, backoff = keep(twos), {}, {}
+    for h in ones:
+        mine = {w: k for (g, w), k in kept_twos.items() if g == h}
+        n = sum(c for (g, _), c in twos.items() if g == h)
+        scale = 1 - 1e-6 if sum(mine.values()) > (1 - 1e-6) * n else 1
+        after |= {(h, w): scale * k / n for w, k in mine.items()}
+        backoff[h] = (1 - scale * sum(mine.values()) / n) / max(1 - sum(own[w] for w in mine), unseen)
+
+    def scores(text):
+        words = tokens(text)
+        pairs = zip([None, *words], words)
+        return (sum(math.log10((ones[w] + 0.1) / (total + 0.1 * (len(ones) + 1))) for w in words),
+                sum(math.log10(after.get((h, w)) or backoff.get(h, 1) * own.get(w, unseen)) for h, w in pairs))
+
+    return scores
+
+
+@pytest.mark.parametrize("broadcast", [1 << 19, 20])
+def test_scores_equal_a_model_counted_by_hand(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(katz, "BROADCAST_WORDS", broadcast)
+    monkeypatch.setattr(katz, "BROADCAST_PAIRS", broadcast)
+    draw = random.Random(8)
+    texts = [" ".join(f"W{int(draw.paretovariate(0.7)) % 150}" for _ in range(draw.randrange(25))) for _ in range(120)] + [None, "", "w1 w1"]
+    train, by_hand = texts[:90], katz_by_hand(texts[:90])
+    path = fresh_path(spark, "test-katz")
+    model = katz.fit_katz(spark.createDataFrame([(i, t) for i, t in enumerate(train)], "doc_id long, text string"), path)
+    rows = [*enumerate(texts), (None, "w2 w3 unheard w2")]
+    got = {r.doc_id: (r.base_score, r.score) for r in katz.score_katz(spark.createDataFrame(rows, "doc_id long, text string"), model, path).collect()}
+    assert len(got) == len(rows)
+    for i, text in rows:
+        assert got[i] == pytest.approx(by_hand(text), abs=1e-6)
+
+
+def test_items_meet_the_windows_laid_for_them(spark):
+    """Items of one length that share a phrase are told apart; equal items and items without an id are all found."""
+    phrase = words(30, 8)
+    first, second = phrase + words(31, 42), phrase + words(32, 42)
+    text = " ".join(words(33, 300) + first + words(34, 300))
+    items = [(1, " ".join(first)), (2, " ".join(second)), (3, " ".join(first)), (None, " ".join(first)), (4, " ".join(first[::-1]))]
+    got = decontaminate.find_benchmark_passages(
+        spark.createDataFrame([(9, text)], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.item_id, r.start_word, r.similarity) for r in got} == {(1, 300, 1.0), (3, 300, 1.0), (None, 300, 1.0)}
+
+
 def test_benchmark_passages(spark):
     item = words(20, 50)
     near = item[:49] + ["other"]
