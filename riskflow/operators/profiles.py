@@ -44,6 +44,11 @@ def company_scores(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scorin
     sums = top.groupBy(*scope, "company_name").agg(
         F.sum("score_cents").alias("_s"), F.count(F.lit(1)).alias("_n")
     )
+    return mean_scores(sums, rules, scope)
+
+
+def mean_scores(sums: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring, scope: Sequence[str] = ()) -> DataFrame:
+    """Risk score and level of each company from the sum ``_s`` and number ``_n`` of its highest scores in hundredths."""
     # round half up of s / n for non-negative s: floor((2s + n) / 2n)
     cents = F.floor((2 * F.col("_s") + F.col("_n")) / (2 * F.col("_n"))).cast("long")
     return sums.select(
@@ -68,15 +73,9 @@ def ranked_categories(counts: DataFrame, n: int = DEFAULT_RULES.scoring.top_cate
     )
 
 
-def build_profiles(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring,
-                   keep_cents: bool = False, scope: Sequence[str] = ()) -> DataFrame:
-    """One profile per company: company_name, risk_score, risk_level, event_count, top_categories.
-
-    ``scope`` names extra columns that separate independent ingests; the
-    profile is then one per (scope, company_name).
-    """
+def categories_and_total(counts: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring, scope: Sequence[str] = ()) -> DataFrame:
+    """event_count and top_categories of each company from its events per category."""
     keys = [*scope, "company_name"]
-    counts = category_counts(scored.select(*keys, "category"), scope)
     # One pass over the (company, category) counts - at most six rows per
     # company - gives both the event total and the ranked categories.
     per_company = Window.partitionBy(*keys)
@@ -86,10 +85,22 @@ def build_profiles(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scorin
         F.sum("events").over(per_company).alias("_total"),
     )
     n = rules.top_categories
-    summary = ranked.groupBy(*keys).agg(
+    return ranked.groupBy(*keys).agg(
         F.max("_total").cast("long").alias("event_count"),
         F.array_sort(F.collect_list(F.when(F.col("rank") <= n, F.struct("rank", "category")))).alias("_tc"),
     ).select(*keys, "event_count", F.transform("_tc", lambda x: x["category"]).alias("top_categories"))
+
+
+def build_profiles(scored: DataFrame, rules: ScoringRules = DEFAULT_RULES.scoring,
+                   keep_cents: bool = False, scope: Sequence[str] = ()) -> DataFrame:
+    """One profile per company: company_name, risk_score, risk_level, event_count, top_categories.
+
+    ``scope`` names extra columns that separate independent ingests; the
+    profile is then one per (scope, company_name).
+    """
+    keys = [*scope, "company_name"]
+    counts = category_counts(scored.select(*keys, "category"), scope)
+    summary = categories_and_total(counts, rules, scope)
     scores = company_scores(scored, rules, scope)
     cols = [*keys, "risk_score", "risk_level", "event_count", "top_categories"]
     if keep_cents:

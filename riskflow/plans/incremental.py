@@ -5,14 +5,17 @@ State lives in a folder:
   progress/run-<n>-<run_id>   marker written when run n is complete
   clean/batch=<n>             the kept rows that run n added or replaced
   rejects/batch=<n>           run n's quarantined records
-  profiles/batch=<n>          the profiles republished after run n
   profile_changes/batch=<n>   the profiles that run n added, changed or removed
 
-The clean table is the latest row per duplicate key over the change batches.
-A run's rows replace a kept row only when they rank higher.  Every batch
-folder is written once (a replayed run finds it complete and skips it), so a
-restart after any stop resumes at the first run without a marker and no
-record is counted twice.
+The clean table after a run is the latest row per duplicate key up to its
+batch, and the profiles are the latest ones per company.  A run's rows
+replace a kept row only when they rank higher.
+
+Runs that wait are worked out together, a few times per call, so that the
+clean table is not read again for each of them.  What each run changes is
+still written to its own batches and completed in the order of the runs.  It
+depends on no later run, so a restart after any stop resumes at the first run
+without a marker, leaves the batches that are there, and counts no record twice.
 """
 
 from __future__ import annotations
@@ -21,16 +24,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskflow.operators import dedup as D
-from riskflow.operators.profiles import build_profiles
-from riskflow.operators.quality import rejected_records, valid_records
+from riskflow.operators.run_states import FIGURES, profile_changes, standing_records
 from riskflow.operators.scoring import score_events
 from riskflow.plans.context import IngestJob
 from riskflow.schemas import PROFILE, PROFILE_COLUMNS, RAW_COLUMNS
-from riskflow.session import work_dir
-from riskflow.streaming.common import idempotent_batches, read_batches
-from riskflow.streaming.records import current_kept, current_profiles
+from riskflow.session import land, work_dir
+from riskflow.streaming.common import publish_batch, read_batches, write_attempt
+from riskflow.streaming.records import current_kept
+
+#: In how many parts the runs that wait are worked out; a stop loses at most one part's work.
+PARTS = 4
+_CHANGES = "run_id long, company_name string, change string, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in PROFILE.fields if f.name != "company_name")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,25 +47,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _profiles_batch(spark: SparkSession, state_root: str, pos: int) -> DataFrame:
-    """The profiles written after run ``pos`` (empty before the first run)."""
-    if pos < 0:
-        return spark.createDataFrame([], PROFILE)
-    return spark.read.schema(PROFILE).parquet(f"{state_root}/profiles/batch={pos}")
-
-
-def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Profiles that differ between two states: ``change`` and the profile afterwards.
-
-    ``change`` is 'added', 'removed' (all values but the name are null) or
-    'changed'.  A different order of categories is a change.
-    """
-    values = F.struct(*[c for c in PROFILE_COLUMNS if c != "company_name"])
-    both = before.select("company_name", values.alias("_old")).join(after.select("company_name", values.alias("_new")), "company_name", "full")
-    kind = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
-    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("company_name", kind.alias("change"), "_new.*")
-
-
 def run_order(job: IngestJob) -> list[tuple[int, int]]:
     """(position, run_id) of every run, by request time then run id.
 
@@ -67,61 +56,53 @@ def run_order(job: IngestJob) -> list[tuple[int, int]]:
     return [(i, r.run_id) for i, r in enumerate(rows)]
 
 
+def profiles_after(spark: SparkSession, state_root: str, upto: int | None = None) -> DataFrame:
+    """The company profiles as published after the last run, or after the run at position ``upto``."""
+    changes = read_batches(spark, f"{state_root}/profile_changes", _CHANGES)
+    if upto is not None:
+        changes = changes.filter(F.col("batch") <= upto)
+    latest = changes.groupBy("company_name").agg(F.max_by(F.struct("change", *[c for c in PROFILE_COLUMNS if c != "company_name"]), "batch").alias("_last"))
+    return latest.filter("_last.change != 'removed'").select("company_name", "_last.*").select(*PROFILE_COLUMNS)
+
+
+def _ingest_runs(job: IngestJob, state_root: str, runs: list[tuple[int, int]]) -> None:
+    """Work out what each of ``runs`` changes, and publish it run by run."""
+    spark, first = job.spark, runs[0][0]
+    schema = job.valid.schema
+    schedule = F.broadcast(spark.createDataFrame([(pos - first + 1, run_id) for pos, run_id in runs], "position int, run_id long"))
+    batch = (F.col("position") + F.lit(first - 1)).alias("batch")
+
+    compared = T.StructType([T.StructField(k, T.StringType()) for k in D.KEY] + [schema[c] for c in FIGURES])
+    before = current_kept(spark, f"{state_root}/clean", compared, upto=first - 1)
+    records = land(standing_records(before, job.valid.join(schedule, "run_id")), "standing-records")
+    scored = score_events(records.drop("record"), job.as_of, job.rules.scoring)
+    changes = profile_changes(scored, profiles_after(spark, state_root, first - 1), len(runs), job.rules.scoring)
+    parts = {
+        "clean": (records.filter("since > 0").select((F.col("since") + F.lit(first - 1)).alias("batch"), "company_key", "desc_key", "record.*"), "parquet"),
+        "rejects": (job.rejects.join(schedule, "run_id").select(batch, *RAW_COLUMNS, "rejection_reason"), "json"),
+        "profile_changes": (changes.join(schedule, "position").select(batch, "run_id", "company_name", "change", *[c for c in PROFILE_COLUMNS if c != "company_name"]), "parquet"),
+    }
+    attempts = {name: write_attempt(rows, f"{state_root}/{name}", fmt) for name, (rows, fmt) in parts.items()}
+    for pos, run_id in runs:
+        for name, attempt in attempts.items():
+            publish_batch(spark, attempt, f"{state_root}/{name}", pos)
+        marker, fs = _fs(spark, f"{state_root}/progress/run-{pos:08d}-{run_id}")
+        fs.create(marker, True).close()
+
+
 def ingest_incrementally(job: IngestJob, state_root: str, stop_after: int | None = None) -> DataFrame:
     """Process the runs not yet marked complete, in order; return the current profiles.
 
     ``stop_after`` stops after that many runs of this call, as an operator
     stopping the job would.
     """
-    spark = job.spark
-    valid_schema = job.valid.schema
-    write_clean = idempotent_batches(f"{state_root}/clean")
-    write_rejects = idempotent_batches(f"{state_root}/rejects", fmt="json")
-    write_profiles = idempotent_batches(f"{state_root}/profiles")
-    write_changes = idempotent_batches(f"{state_root}/profile_changes")
-    done = 0
-    for pos, run_id in run_order(job):
-        marker, fs = _fs(spark, f"{state_root}/progress/run-{pos:08d}-{run_id}")
-        if fs.exists(marker):
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        std = job.standardized.filter(F.col("run_id") == F.lit(run_id))
-        write_rejects(rejected_records(std).select(*RAW_COLUMNS, "rejection_reason"), pos)
-
-        run_best = D.deduplicate(valid_records(std))
-        # The clean table before this run, read once and reused below.
-        before = current_kept(spark, f"{state_root}/clean", valid_schema, upto=pos - 1).persist()
-        changes = None
-        try:
-            contenders = D.with_duplicate_key(before).join(
-                D.with_duplicate_key(run_best).select(*D.KEY), list(D.KEY), "left_semi"
-            ).drop("company_key", "desc_key")
-            winners = D.with_duplicate_key(D.deduplicate(contenders.unionByName(run_best)))
-            changes = winners.filter(F.col("run_id") == F.lit(run_id)).select(
-                "company_key", "desc_key", *valid_schema.fieldNames()).persist()
-            write_clean(changes, pos)
-            keyed_before = D.with_duplicate_key(before)
-            replaced = keyed_before.join(changes.select(*D.KEY), list(D.KEY), "left_semi")
-            touched = changes.select("company_name").unionByName(replaced.select("company_name")).distinct()
-            # The clean table after this run: the rows before it, minus replaced keys, plus the changes.
-            kept = keyed_before.join(changes.select(*D.KEY), list(D.KEY), "left_anti").unionByName(
-                changes.select(*keyed_before.columns)).drop("company_key", "desc_key")
-            fresh = build_profiles(score_events(kept.join(touched, "company_name", "left_semi"), job.as_of),
-                                   job.rules.scoring).select(*PROFILE_COLUMNS)
-            previous = _profiles_batch(spark, state_root, pos - 1)
-            write_profiles(previous.join(touched, "company_name", "left_anti").unionByName(fresh), pos)
-            written = _profiles_batch(spark, state_root, pos)
-            changed = profile_changes(*[p.join(touched, "company_name", "left_semi") for p in (previous, written)])
-            write_changes(changed.withColumn("run_id", F.lit(run_id).cast("long")), pos)
-        finally:
-            before.unpersist()
-            if changes is not None:
-                changes.unpersist()
-        out = fs.create(marker, True)
-        out.close()
-        done += 1
-    return current_profiles(spark, f"{state_root}/profiles")
+    progress, fs = _fs(job.spark, f"{state_root}/progress")
+    complete = {st.getPath().getName() for st in fs.listStatus(progress)} if fs.exists(progress) else set()
+    waiting = [(pos, run_id) for pos, run_id in run_order(job) if f"run-{pos:08d}-{run_id}" not in complete][:stop_after]
+    size = max(1, -(-len(waiting) // PARTS))
+    for start in range(0, len(waiting), size):
+        _ingest_runs(job, state_root, waiting[start : start + size])
+    return profiles_after(job.spark, state_root)
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +114,7 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def published_changes(spark: SparkSession, state_root: str) -> DataFrame:
     """The profiles that each ingested run added, changed or removed."""
-    schema = "run_id long, company_name string, change string, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in PROFILE.fields if f.name != "company_name")
-    return read_batches(spark, f"{state_root}/profile_changes", schema).drop("batch")
+    return read_batches(spark, f"{state_root}/profile_changes", _CHANGES).drop("batch")
 
 
 def publish_profile_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -17,13 +17,13 @@ from riskflow.operators import dedup as D
 from riskflow.operators.profiles import build_profiles
 from riskflow.operators.scoring import score_events
 from riskflow.plans.context import IngestJob
-from riskflow.plans.incremental import ingest_incrementally
+from riskflow.plans.incremental import ingest_incrementally, profiles_after
 from riskflow.plans.runs import PerRunIngest
 from riskflow.schemas import CLEAN_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, RAW_RECORD
 from riskflow.session import fresh_path, land, work_dir
 from riskflow.sources import published
 from riskflow.streaming.common import read_batches
-from riskflow.streaming.records import current_kept, current_profiles
+from riskflow.streaming.records import current_kept
 
 _WITHDRAWN = "run_id long"
 _REJECTS = f"run_id long, seq long, origin string, {', '.join(f'{f} string' for f in RAW_RECORD.names)}, rejection_reason string"
@@ -35,7 +35,7 @@ def publish_cumulative(job: IngestJob, state_root: str, out_root: str) -> str:
     version = published.new_version_path(out_root)
     current_kept(spark, f"{state_root}/clean", job.valid.schema).select(*CLEAN_COLUMNS).write.parquet(f"{version}/clean_events")
     published.write_rejects(read_batches(spark, f"{state_root}/rejects", _REJECTS, fmt="json").drop("batch"), version)
-    published.write_profiles(current_profiles(spark, f"{state_root}/profiles").select(*PROFILE_COLUMNS), version)
+    published.write_profiles(profiles_after(spark, state_root), version)
     spark.createDataFrame([], _WITHDRAWN).write.parquet(f"{version}/withdrawn_runs")
     published.point_current(spark, out_root, version)
     return version

@@ -7,12 +7,17 @@ import tempfile
 import uuid
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskflow.functions import utc_date
+from riskflow.operators.dedup import deduplicate
+from riskflow.operators.profiles import build_profiles
+from riskflow.operators.scoring import score_events
 from riskflow.plans import core, incremental, ingest, live, scans
 from riskflow.plans.context import IngestJob
 from riskflow.rules import RAW_FIELDS
+from riskflow.schemas import PROFILE_COLUMNS
 from riskflow.sources import collect, live_feed, published
 from riskflow.sources.tables import load_tables
 from riskflow.streaming import feed
@@ -103,6 +108,33 @@ def test_incremental_ingest_survives_stops(spark, odd):
     assert rejects.count() == core.quarantine_events(spark, odd).count()
 
 
+def test_each_run_leaves_the_profiles_of_the_runs_so_far(spark, odd, monkeypatch):
+    """However many runs are worked out together, also when a stop left one half published."""
+    job = IngestJob.from_root(spark, odd)
+    order = incremental.run_order(job)
+    monkeypatch.setattr(incremental, "PARTS", 1)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish, calls = incremental.publish_batch, []
+
+    def stopped(*args):
+        calls.append(args)
+        if len(calls) == 5:
+            raise InterruptedError
+        publish(*args)
+
+    monkeypatch.setattr(incremental, "publish_batch", stopped)
+    with pytest.raises(InterruptedError):
+        incremental.ingest_incrementally(job, state)
+    assert os.listdir(f"{state}/progress") and len([f for f in os.listdir(f"{state}/progress") if f.startswith("run-")]) == 1
+    monkeypatch.setattr(incremental, "publish_batch", publish)
+    incremental.ingest_incrementally(job, state)
+    for pos, _ in order:
+        so_far = deduplicate(job.valid.filter(F.col("run_id").isin([run_id for p, run_id in order if p <= pos])))
+        want = build_profiles(score_events(so_far, job.as_of)).select(*PROFILE_COLUMNS)
+        assert rows(incremental.profiles_after(spark, state, pos)) == rows(want)
+    assert spark.read.json(f"{state}/rejects").count() == job.rejects.count()
+
+
 class FlakyTransport:
     """Made-up responses for the test: page 1 answers 503 then 200, page 2 times out twice, page 3 always fails."""
 
