@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
-from riskflow.llm.collocations import collocations
+import numpy as np
+import pyarrow as pa
+
+from riskflow.llm.collocations import _relation, _stored, collocations
 
 
 def ranked(rows, top, min_count):
@@ -48,3 +51,15 @@ def test_collocations(spark):
 def test_nothing_to_count(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
     assert collocations(spark.createDataFrame([("en", "too few words")], "lang string, text string")).count() == 0
+
+
+def test_stored_places_come_in_small_rows():
+    """However long the run of documents, and without new or lost neighbours, also between rows of different runs."""
+    places = np.cumsum(np.random.default_rng(3).integers(1, 4, 700_000)).astype(np.int32)
+    hashes = np.arange(len(places), dtype=np.uint64)
+    relation = pa.Table.from_batches([_relation(places, hashes), _relation(places + places[-1] + 1, hashes)]).combine_chunks().to_batches()[0]
+    assert max(len(row) for row in relation.column(0)) < 600
+    parts = list(_stored(relation))
+    assert len(parts) > 2 and (np.concatenate([h for _, h in parts]) == np.tile(hashes, 2)).all()
+    pairs = np.concatenate([h[1:][np.diff(p) == 1] for p, h in parts])
+    assert (pairs == np.tile(hashes[1:][np.diff(places) == 1], 2)).all()
