@@ -146,3 +146,11 @@ def test_profile_changes_lead_to_the_profiles(spark, small):
             profiles[r.company_name] = new
     want = {r.company_name: tuple(r) for r in job.profiles.select(*PROFILE_COLUMNS).collect()}
     assert profiles == want
+
+
+def test_words_are_compared_by_short_numbers(spark, small, monkeypatch):
+    """Words and pairs are many, so they do not carry the order and the names of their events."""
+    seen, search = [], stories.alike_pairs
+    monkeypatch.setattr(stories, "alike_pairs", lambda events, threshold: seen.append(events.dtypes) or search(events, threshold))
+    stories.merge_reworded(IngestJob.from_root(spark, small).kept)
+    assert seen == [[("event", "bigint"), ("scope", "bigint"), ("text", "string")]]
