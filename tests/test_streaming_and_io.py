@@ -135,6 +135,16 @@ def test_each_run_leaves_the_profiles_of_the_runs_so_far(spark, odd, monkeypatch
     assert spark.read.json(f"{state}/rejects").count() == job.rejects.count()
 
 
+@pytest.mark.parametrize("query", [incremental.publish_profile_changes])
+def test_waiting_runs_are_written_together(spark, small, monkeypatch, query):
+    """Three tables for each part of the runs that wait, not for each run."""
+    written, write = [], incremental.write_attempt
+    monkeypatch.setattr(incremental, "PARTS", 1)
+    monkeypatch.setattr(incremental, "write_attempt", lambda rows, path, fmt: written.append(path) or write(rows, path, fmt))
+    assert query(spark, small).count()
+    assert [path.rsplit("/", 1)[1] for path in written] == ["clean", "rejects", "profile_changes"]
+
+
 class FlakyTransport:
     """Made-up responses for the test: page 1 answers 503 then 200, page 2 times out twice, page 3 always fails."""
 
