@@ -14,7 +14,7 @@ from riskflow.functions import utc_date
 from riskflow.operators.dedup import deduplicate
 from riskflow.operators.profiles import build_profiles
 from riskflow.operators.scoring import score_events
-from riskflow.plans import core, incremental, ingest, live, scans
+from riskflow.plans import core, incremental, ingest, live, scans, withdrawal
 from riskflow.plans.context import IngestJob
 from riskflow.rules import RAW_FIELDS
 from riskflow.schemas import PROFILE_COLUMNS
@@ -135,7 +135,7 @@ def test_each_run_leaves_the_profiles_of_the_runs_so_far(spark, odd, monkeypatch
     assert spark.read.json(f"{state}/rejects").count() == job.rejects.count()
 
 
-@pytest.mark.parametrize("query", [incremental.publish_profile_changes])
+@pytest.mark.parametrize("query", [incremental.publish_profile_changes, withdrawal.withdraw_runs])
 def test_waiting_runs_are_written_together(spark, small, monkeypatch, query):
     """Three tables for each part of the runs that wait, not for each run."""
     written, write = [], incremental.write_attempt
