@@ -53,13 +53,13 @@ def answer_company_lookups(requests: DataFrame, profiles: DataFrame, scope: Sequ
     )
 
 
-def _profile_threshold_counts(profiles: DataFrame, scored: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """For every (level key, country key, threshold t): profiles with score >= t.
+def _profile_threshold_counts(profiles: DataFrame, scored: DataFrame, asked: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """For every (level key, country key, threshold t) in ``asked``: profiles with score >= t.
 
     Each profile is counted under its level and under 'any level' (null), and
-    under each of its countries and 'any country' (null).  Thresholds run over
-    the bounded range of hundredths, so the table is bounded by the number of
-    levels and countries, not by the number of profiles.
+    under each of its countries and 'any country' (null).  The thresholds asked for
+    join the running sum over scores with no profiles of their own, so the table
+    has at most a row per score that occurs and per threshold asked for.
     """
     idx = company_country_index(scored, scope).select(*scope, "company_name", "countries")
     p = profiles.select(*scope, "company_name", F.upper("risk_level").alias("level"),
@@ -74,15 +74,10 @@ def _profile_threshold_counts(profiles: DataFrame, scored: DataFrame, scope: Seq
     expanded = by_level.select(*scope, "level_key", F.explode("_countries").alias("country_key"), "cents")
     keys = [*scope, "level_key", "country_key"]
     hist = expanded.groupBy(*keys, "cents").agg(F.count(F.lit(1)).alias("n"))
+    thresholds = asked.select(*keys, F.col("t").alias("cents")).filter("cents >= 0").distinct().withColumn("n", F.lit(0).cast("long"))
+    points = hist.unionByName(thresholds).groupBy(*keys, "cents").agg(F.sum("n").alias("n"))
     down = Window.partitionBy(*keys).orderBy(F.col("cents").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    up = Window.partitionBy(*keys).orderBy(F.col("cents").asc())
-    cum = hist.select(*keys, "cents", F.sum("n").over(down).alias("at_least"),
-                      F.lag("cents").over(up).alias("_prev"))
-    return cum.select(
-        *keys,
-        F.explode(F.sequence(F.coalesce(F.col("_prev") + 1, F.lit(0)), F.col("cents"))).alias("t"),
-        "at_least",
-    )
+    return points.select(*keys, F.col("cents").alias("t"), F.sum("n").over(down).alias("at_least"))
 
 
 def answer_company_filters(requests: DataFrame, profiles: DataFrame, scored: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +97,7 @@ def answer_company_filters(requests: DataFrame, profiles: DataFrame, scored: Dat
         F.coalesce(_threshold_cents(F.col("minimum_score")), F.lit(0)).alias("t"),
         F.when(F.col("row_limit").isNull(), F.lit(DEFAULT_LIMIT).cast("long")).otherwise(limit).alias("_limit"),
     )
-    counts = _profile_threshold_counts(profiles, scored, scope)
+    counts = _profile_threshold_counts(profiles, scored, shaped, scope)
     cond = (
         shaped["level_key"].eqNullSafe(counts["level_key"])
         & shaped["country_key"].eqNullSafe(counts["country_key"])
@@ -227,15 +222,12 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame, scope: Sequenc
         *[pairs[k] for k in keys], pairs["t"], days["day"]).agg(F.sum(days["n"]).alias("n")).checkpoint(eager=True)
     pair_cols = keys + ["t"]
     by_day = Window.partitionBy(*pair_cols).orderBy("day")
-    running = per_day.select(
-        *pair_cols, "day",
+    # The days that requests ask for join the sum with no events of their own.
+    asked_days = asked.select(*pair_cols, F.explode(F.array("hi", F.date_sub("lo", 1))).alias("day")).filter("day IS NOT NULL")
+    summed = per_day.unionByName(asked_days.distinct().withColumn("n", F.lit(0).cast("long"))).groupBy(*pair_cols, "day").agg(F.sum("n").alias("n"))
+    running = summed.select(
+        *pair_cols, F.col("day").alias("d"),
         F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        F.lead("day").over(by_day).alias("_next"),
-    )
-    dense = running.select(
-        *pair_cols,
-        F.explode(F.sequence(F.col("day"), F.coalesce(F.date_sub("_next", 1), F.col("day")))).alias("d"),
-        "upto",
     ).checkpoint(eager=True)
     span = per_day.groupBy(*pair_cols).agg(
         F.sum("n").alias("total"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
@@ -244,7 +236,7 @@ def answer_event_searches(requests: DataFrame, scored: DataFrame, scope: Sequenc
         """Events of the pair up to and including ``day_col`` (null day = all days)."""
         # Fresh column names per lookup keep the two lookups apart.
         sp = span.select(*[F.col(c).alias(f"_{name}_{c}") for c in span.columns])
-        dn = dense.select(*[F.col(c).alias(f"_{name}_{c}") for c in dense.columns])
+        dn = running.select(*[F.col(c).alias(f"_{name}_{c}") for c in running.columns])
 
         def pair_match(other):
             return [frame[k].eqNullSafe(other[f"_{name}_{k}"]) for k in keys] + [frame["t"] == other[f"_{name}_t"]]

@@ -158,3 +158,13 @@ def test_huge_thresholds_match_nothing(spark):
     from pyspark.sql import functions as F
 
     assert [r[0] for r in df.select(Q._threshold_cents(F.col("v"))).collect()] == [10_001, 0, 4000, 10_000, 0]
+
+
+def test_filter_thresholds_are_those_that_occur(spark):
+    profiles = spark.createDataFrame([("Aba", "HIGH", 91.5), ("Bel", "LOW", 12.0)], "company_name string, risk_level string, risk_score double")
+    scored = spark.createDataFrame([("Aba", "France"), ("Bel", "Peru")], "company_name string, country string")
+    asked = spark.createDataFrame([(None, None, 5000), (None, "peru", 1200), ("HIGH", None, 9151)], "level_key string, country_key string, t int")
+    counts = Q._profile_threshold_counts(profiles, scored, asked, ()).collect()
+    assert len(counts) <= 12
+    found = {(r.level_key, r.country_key, r.t): r.at_least for r in counts}
+    assert [found[tuple(r)] for r in asked.collect()] == [1, 1, 0]
