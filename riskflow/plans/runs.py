@@ -59,7 +59,7 @@ class PerRunIngest:
         """run_id and source_used: 'feed', 'snapshot' (a parseable fallback body) or 'none'."""
         t = self.job.tables
         decisions = run_feed_decisions(t.runs, first_usable_pages(t.pages))
-        snaps = latest_snapshots(parse_bodies(t.snapshots)).select(
+        snaps = parse_bodies(latest_snapshots(t.snapshots)).select(
             "run_id", F.col("records").isNotNull().alias("_parsed"))
         return decisions.join(snaps, "run_id", "left").select(
             "run_id",

@@ -44,8 +44,8 @@ def csv_file_audit(spark: SparkSession, root: str) -> DataFrame:
 def feed_fetch_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per ingest run: attempts, failures, retried and dead pages, fallback."""
     t = load_tables(spark, root)
-    parsed = snapshots.parse_bodies(t.snapshots)
-    counts = snapshots.latest_snapshots(parsed).select(
+    latest = snapshots.latest_snapshots(t.snapshots)
+    counts = snapshots.parse_bodies(latest).select(
         "run_id", F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("snapshot_records")
     )
     return feed.fetch_outcomes(t.runs, t.pages, counts)

@@ -60,7 +60,7 @@ def backup_comparison(tables: InputTables) -> tuple[DataFrame, DataFrame]:
     decisions = run_feed_decisions(tables.runs, pages)
     runs = decisions.filter("feed_used").select("run_id")
     feed = flatten_pages(pages_in_use(pages, decisions))
-    latest = latest_snapshots(parse_bodies(tables.snapshots)).join(runs, "run_id", "left_semi").select("run_id", "records").checkpoint(eager=True)
+    latest = parse_bodies(latest_snapshots(tables.snapshots).join(runs, "run_id", "left_semi")).select("run_id", "records").checkpoint(eager=True)
     backup = latest.select("run_id", F.explode("records").alias("_r")).select("run_id", "_r.*")
 
     records = land(compare_records(feed, backup), "backup-comparison")

@@ -53,7 +53,7 @@ def api_records(pages: DataFrame, decisions: DataFrame, snapshots: DataFrame) ->
 
     # Snapshot records of runs that fall back: seq = position in the array.
     fallback_runs = decisions.filter(~F.col("feed_used")).select("run_id")
-    latest = latest_snapshots(parse_bodies(snapshots)).join(fallback_runs, "run_id")
+    latest = parse_bodies(latest_snapshots(snapshots).join(fallback_runs, "run_id"))
     snap = latest.select("run_id", F.posexplode("records").alias("_pos", "_r")).select(
         "run_id", (F.col("_pos") + 1).cast("long").alias("seq"), *[F.col("_r")[f].alias(f) for f in RAW_FIELDS]
     )

@@ -22,12 +22,14 @@ def first_usable_pages(pages: DataFrame, rules: FeedRules = DEFAULT_RULES.feed)
     """One row per (run_id, page) that has a usable attempt: the first such attempt.
 
     Columns: run_id, page, attempt, has_more, results, n_records.  A page has
-    at most a few attempts, so the window groups are small.
+    at most a few attempts, so the window groups are small.  Pages are dealt
+    out before they are sorted, so no task sorts the records of a whole file.
     """
     first = Window.partitionBy("run_id", "page").orderBy("attempt", "fetch_id")
     return (
         pages.filter(is_usable(rules))
         .select("run_id", "page", "attempt", "fetch_id", "has_more", "results")
+        .repartition("run_id", "page")
         .withColumn("_rn", F.row_number().over(first))
         .filter(F.col("_rn") == 1)
         .select("run_id", "page", "attempt", "has_more", "results",

@@ -118,7 +118,7 @@ def latest_tracking(spark: SparkSession, tracking_out: str) -> DataFrame:
 
 def outcomes_from_tracking(runs: DataFrame, tracking: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The fetch outcome of every run from its latest tracking row (runs without pages: zeros)."""
-    counts = latest_snapshots(parse_bodies(snapshots)).select(
+    counts = parse_bodies(latest_snapshots(snapshots)).select(
         "run_id", F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("snapshot_records"))
     health_ok = F.coalesce(F.col("health_status") == DEFAULT_RULES.feed.healthy_status, F.lit(False))
     zero = F.lit(0).cast("long")
@@ -145,13 +145,11 @@ def _healthy(runs: DataFrame) -> DataFrame:
 
 def _release(decisions: DataFrame, pages: DataFrame, snapshots: DataFrame, out: str, batch_id: int) -> None:
     """Write the records of the decided runs, after the decisions themselves."""
-    decisions = decisions.persist()
-    try:
-        idempotent_batches(f"{out}/decisions")(decisions, batch_id)
-        records, _ = api_records(first_usable_pages(pages.join(decisions.select("run_id"), "run_id", "left_semi")), decisions, snapshots)
-        idempotent_batches(f"{out}/records")(records.select("run_id", "seq", "origin", *RAW_FIELDS), batch_id)
-    finally:
-        decisions.unpersist()
+    idempotent_batches(f"{out}/decisions")(decisions, batch_id)
+    # Read back in the caller's session: the stream's own one does not adapt its plans, and would track the runs again.
+    decided = pages.sparkSession.read.schema(DECISION_SCHEMA).parquet(f"{out}/decisions/batch={batch_id}")
+    records, _ = api_records(first_usable_pages(pages.join(decided.select("run_id"), "run_id", "left_semi")), decided, snapshots)
+    idempotent_batches(f"{out}/records")(records.select("run_id", "seq", "origin", *RAW_FIELDS), batch_id)
 
 
 def feed_records_stream(spark: SparkSession, pages_folder: str, pages_schema, runs: DataFrame,
@@ -168,7 +166,7 @@ def feed_records_stream(spark: SparkSession, pages_folder: str, pages_schema, ru
         decisions = batch.filter("newly_decided").join(probe.filter("_ok"), "run_id").select("run_id", F.col("complete").alias("feed_used"), "last_page")
         if batch_id == 0:
             decisions = decisions.unionByName(probe.filter("NOT _ok").select("run_id", F.lit(False).alias("feed_used"), F.lit(None).cast("int").alias("last_page")))
-        _release(decisions, batch.sparkSession.read.schema(pages_schema).parquet(pages_folder), snapshots, out, batch_id)
+        _release(decisions, spark.read.schema(pages_schema).parquet(pages_folder), snapshots, out, batch_id)
 
     run_available(track_runs(stream).writeStream.outputMode("update").foreachBatch(each_batch)
                   .option("checkpointLocation", checkpoint))

@@ -21,3 +21,9 @@ def test_arrivals_fill_the_tasks_of_a_micro_batch(spark):
 def test_streams_do_without_the_batch_stages(spark, small, monkeypatch, stream, stage):
     monkeypatch.setattr(IngestJob, stage, property(lambda job: pytest.fail(f"{stage} was built")))
     assert stream(spark, small).count() > 0
+
+
+@pytest.mark.parametrize("rows", [lambda t: latest_snapshots(t.snapshots), lambda t: first_usable_pages(t.pages)])
+def test_large_rows_are_dealt_out_before_they_are_sorted(spark, small, rows):
+    plan = rows(load_tables(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and plan.rfind("Sort") < plan.rfind("Exchange") and plan.rfind("WindowGroupLimit") < plan.rfind("Exchange")
