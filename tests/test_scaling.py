@@ -27,3 +27,10 @@ def test_streams_do_without_the_batch_stages(spark, small, monkeypatch, stream,
 def test_large_rows_are_dealt_out_before_they_are_sorted(spark, small, rows):
     plan = rows(load_tables(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and plan.rfind("Sort") < plan.rfind("Exchange") and plan.rfind("WindowGroupLimit") < plan.rfind("Exchange")
+
+
+def test_profile_stream_reads_its_changes_once_a_batch(spark, small, monkeypatch):
+    read = []
+    monkeypatch.setattr(records, "read_batches", lambda spark, path, schema: read.append(path) or read_batches(spark, path, schema))
+    assert jobs.stream_company_profiles(spark, small).count() > 0
+    assert sum("profile-changes" in path for path in read) <= MICRO_BATCHES + 1
