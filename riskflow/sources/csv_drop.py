@@ -58,7 +58,7 @@ def parse_record_lines(records: DataFrame, csv_lines: DataFrame, keep=()) -> Dat
         "run_id", "file_name", "line_no", *keep,
         F.array(*[parsed[f"c{i}"] for i in range(width)]).alias("_cells"),
     )
-    with_header = cells.join(file_headers(csv_lines), "file_name", "left")
+    with_header = cells.join(F.broadcast(file_headers(csv_lines)), "file_name", "left")
 
     def field(name: str):
         pos = F.coalesce(F.col(f"_pos_{name}"), F.lit(0))

@@ -1,10 +1,13 @@
 """Jobs over much data share their work among tasks and do each step once."""
 
+import re
 import uuid
 
 import pytest
 
+from riskflow.plans import incremental
 from riskflow.plans.context import IngestJob
+from riskflow.sources.collect import collect_records
 from riskflow.sources.feed import first_usable_pages
 from riskflow.sources.snapshots import latest_snapshots
 from riskflow.sources.tables import load_tables
@@ -34,3 +37,22 @@ def test_profile_stream_reads_its_changes_once_a_batch(spark, small, monkeypatch
     monkeypatch.setattr(records, "read_batches", lambda spark, path, schema: read.append(path) or read_batches(spark, path, schema))
     assert jobs.stream_company_profiles(spark, small).count() > 0
     assert sum("profile-changes" in path for path in read) <= MICRO_BATCHES + 1
+
+
+def test_records_are_numbered_where_they_are_read(spark, small):
+    """Joins with a row per page or file leave the records in place, whatever Spark thinks of the tables' sizes; bodies are parsed once."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = collect_records(load_tables(spark, small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not re.search(r"SortMergeJoin \[run_id#\d+L?(, (page|file_name)#\d+L?)?\]", plan)
+    assert "from_json" not in plan
+
+
+def test_few_runs_are_one_part(spark, small, monkeypatch):
+    parts, work_out = [], incremental._ingest_runs
+    monkeypatch.setattr(incremental, "_ingest_runs", lambda job, state, runs: parts.append(len(runs)) or work_out(job, state, runs))
+    assert incremental.publish_profile_changes(spark, small).count()
+    assert parts == [load_tables(spark, small).runs.count()] and parts[0] > 1
