@@ -35,8 +35,10 @@ from riskflow.session import land, work_dir
 from riskflow.streaming.common import publish_batch, read_batches, write_attempt
 from riskflow.streaming.records import current_kept
 
-#: In how many parts the runs that wait are worked out; a stop loses at most one part's work.
+#: In how many parts at most the runs that wait are worked out; a stop loses at most one part's work.
 PARTS = 4
+#: Runs that are worked out together before there is another part: each part reads the kept records again.
+PART_RUNS = 500
 _CHANGES = "run_id long, company_name string, change string, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in PROFILE.fields if f.name != "company_name")
 
@@ -99,7 +101,7 @@ def ingest_incrementally(job: IngestJob, state_root: str, stop_after: int | None
     progress, fs = _fs(job.spark, f"{state_root}/progress")
     complete = {st.getPath().getName() for st in fs.listStatus(progress)} if fs.exists(progress) else set()
     waiting = [(pos, run_id) for pos, run_id in run_order(job) if f"run-{pos:08d}-{run_id}" not in complete][:stop_after]
-    size = max(1, -(-len(waiting) // PARTS))
+    size = max(PART_RUNS, -(-len(waiting) // PARTS))
     for start in range(0, len(waiting), size):
         _ingest_runs(job, state_root, waiting[start : start + size])
     return profiles_after(job.spark, state_root)
