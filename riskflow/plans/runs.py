@@ -18,7 +18,7 @@ from riskflow.operators.scoring import score_events
 from riskflow.plans.context import IngestJob
 from riskflow.rules import DEFAULT_AS_OF
 from riskflow.schemas import CLEAN_COLUMNS, PROFILE_COLUMNS, RAW_COLUMNS, SCORED_COLUMNS
-from riskflow.session import work_dir
+from riskflow.session import land, work_dir
 from riskflow.sources import published
 from riskflow.sources.feed import first_usable_pages, run_feed_decisions
 from riskflow.sources.snapshots import latest_snapshots, parse_bodies
@@ -58,8 +58,9 @@ class PerRunIngest:
     def source_used(self) -> DataFrame:
         """run_id and source_used: 'feed', 'snapshot' (a parseable fallback body) or 'none'."""
         t = self.job.tables
-        decisions = run_feed_decisions(t.runs, first_usable_pages(t.pages))
-        snaps = parse_bodies(latest_snapshots(t.snapshots)).select(
+        decisions = land(run_feed_decisions(t.runs, first_usable_pages(t.pages)), "feed-decisions")
+        fallback = F.broadcast(decisions.filter(~F.col("feed_used")).select("run_id"))
+        snaps = parse_bodies(latest_snapshots(t.snapshots.join(fallback, "run_id", "left_semi"))).select(
             "run_id", F.col("records").isNotNull().alias("_parsed"))
         return decisions.join(snaps, "run_id", "left").select(
             "run_id",

@@ -24,16 +24,16 @@ def first_usable_pages(pages: DataFrame, rules: FeedRules = DEFAULT_RULES.feed)
     Columns: run_id, page, attempt, has_more, results, n_records.  A page has
     at most a few attempts, so the window groups are small.  Pages are dealt
     out before they are sorted, so no task sorts the records of a whole file.
+    Records are counted before that, so a caller that needs no ``results`` moves none.
     """
     first = Window.partitionBy("run_id", "page").orderBy("attempt", "fetch_id")
     return (
         pages.filter(is_usable(rules))
-        .select("run_id", "page", "attempt", "fetch_id", "has_more", "results")
+        .select("run_id", "page", "attempt", "fetch_id", "has_more", "results", F.size("results").cast("long").alias("n_records"))
         .repartition("run_id", "page")
         .withColumn("_rn", F.row_number().over(first))
         .filter(F.col("_rn") == 1)
-        .select("run_id", "page", "attempt", "has_more", "results",
-                F.size("results").cast("long").alias("n_records"))
+        .select("run_id", "page", "attempt", "has_more", "results", "n_records")
     )
 
 

@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from riskflow.plans import incremental
+from riskflow.plans import incremental, runs
 from riskflow.plans.context import IngestJob
 from riskflow.sources.collect import collect_records
 from riskflow.sources.feed import first_usable_pages
@@ -56,3 +56,15 @@ def test_few_runs_are_one_part(spark, small, monkeypatch):
     monkeypatch.setattr(incremental, "_ingest_runs", lambda job, state, runs: parts.append(len(runs)) or work_out(job, state, runs))
     assert incremental.publish_profile_changes(spark, small).count()
     assert parts == [load_tables(spark, small).runs.count()] and parts[0] > 1
+
+
+def test_only_backups_of_runs_without_a_feed_are_parsed(spark, small, monkeypatch):
+    parsed, parse = [], runs.parse_bodies
+    monkeypatch.setattr(runs, "parse_bodies", lambda bodies: parsed.extend(r.run_id for r in bodies.select("run_id").collect()) or parse(bodies))
+    used = {r.run_id: r.source_used for r in runs.PerRunIngest(IngestJob.from_root(spark, small)).source_used().collect()}
+    assert "feed" in used.values() and not [run_id for run_id in parsed if used[run_id] == "feed"]
+
+
+def test_page_choice_moves_no_records_that_nobody_needs(spark, small):
+    plan = first_usable_pages(load_tables(spark, small).pages).select("run_id", "page", "n_records")._jdf.queryExecution().optimizedPlan().toString()
+    assert "results" not in plan[: plan.index("RepartitionByExpression")]
