@@ -282,6 +282,24 @@ def test_held_out_languages(spark, data_dir):
     assert right >= 0.9 * found.filter("lang IS NOT NULL").count()
 
 
+def test_rare_pairs_are_looked_up_in_shares(spark, monkeypatch):
+    """Their shuffles are gone before the next share, and the scores are those of a model whose pairs are all broadcast."""
+    texts = [" ".join(f"w{(i * k) % 23}" for k in range(40)) for i in range(30)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def scores():
+        path = fresh_path(spark, "test-katz")
+        return {r.doc_id: r.score for r in katz.score_katz(docs, katz.fit_katz(docs, path), path).collect()}
+
+    want = scores()
+    setting, during, land = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], katz.land
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(katz, "BROADCAST_PAIRS", 5)
+    monkeypatch.setattr(katz, "land", lambda rows, name: during.append((name, spark.conf.get(setting))) or land(rows, name))
+    assert scores() == pytest.approx(want)
+    assert during.count(("pair-gains", "true")) == katz.SHARES and spark.conf.get(setting) == before
+
+
 def test_katz_scores(spark, data_dir):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", "text")
     train, test = table.filter("doc_id % 5 > 0"), table.filter("doc_id % 5 = 0")
