@@ -242,6 +242,22 @@ def test_token_files(spark, docs, tokenizer):
         start += len(ids)
 
 
+def test_each_piece_is_merged_once(tokenizer, monkeypatch):
+    """The library merges a piece when it is first met, or again after the memory for pieces was full."""
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(tokenizer)
+    texts = [t or "" for t in TEXTS] + ["caf\u00e9 \u4e2d\u6587 \U0001f642\n\n  it's 12 \u00bd\x1cx"] * 2
+    texts = [t for t in texts if "<|" not in t]
+    for limit in (800_000, 3):
+        monkeypatch.setattr(token_files, "HELD_PIECES", limit)
+        encoder, merged = token_files._Encoder(tokenizer), []
+        tokenize = encoder._ids._tokenize
+        encoder._ids._tokenize = lambda piece: merged.append(piece) or tokenize(piece)
+        assert [np.frombuffer(encoder(t), "<u4").tolist() for t in texts] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(encoder._ids) <= limit and (len(merged) == len(set(merged))) == (limit > 3)
+
+
 def test_languages(spark, docs):
     samples = {"xx": "lorem ipsum dolor sit amet " * 20, "yy": "kuka mita missa milloin " * 20}
     df = spark.createDataFrame([(1, "dolor amet lorem"), (2, "MISSA mita kuka"), (3, "12 !"), (4, None), (5, "sit amet dolor " * 2000)], "doc_id long, text string")
