@@ -298,6 +298,16 @@ def test_held_out_languages(spark, data_dir):
     assert right >= 0.9 * found.filter("lang IS NOT NULL").count()
 
 
+def test_near_duplicates_leave_no_shuffles_behind(spark, docs, monkeypatch):
+    """Spark removes the shuffle files of every step as it ends."""
+    setting, during, land = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], near_text.land
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(near_text, "land", lambda rows, name: during.append((name, spark.conf.get(setting))) or land(rows, name))
+    near_text.near_duplicates(docs)
+    assert {s for _, s in during} == {"true"} and spark.conf.get(setting) == before
+    assert during.count(("near-text-links", "true")) == 2 * near_text.SHARES  # two comparisons
+
+
 def test_rare_pairs_are_looked_up_in_shares(spark, monkeypatch):
     """Their shuffles are gone before the next share, and the scores are those of a model whose pairs are all broadcast."""
     texts = [" ".join(f"w{(i * k) % 23}" for k in range(40)) for i in range(30)]  # made up for the test
